@@ -130,6 +130,8 @@ def fit_preprocessing(fit_rows: DataFrame) -> list:
     then ln(1 + x), centred and scaled the same way; IsWeekend with null as
     0, unscaled.
     """
+    # The indexer keeps an extra "unknown" index after the fitted levels; the
+    # encoder drops that last index, so an unseen value encodes as all zeros.
     keys = SQLTransformer(statement="SELECT *, " + ", ".join(_key(c) for c in CATEGORICAL) + " FROM __THIS__")
     indexer = StringIndexer(
         inputCols=[f"_{c}_key" for c in CATEGORICAL], outputCols=[f"_{c}_idx" for c in CATEGORICAL],
@@ -139,7 +141,7 @@ def fit_preprocessing(fit_rows: DataFrame) -> list:
     indexer_model = indexer.fit(keyed)
     encoder_model = OneHotEncoder(
         inputCols=[f"_{c}_idx" for c in CATEGORICAL], outputCols=[f"_{c}_vec" for c in CATEGORICAL],
-        dropLast=True, handleInvalid="keep",
+        dropLast=True,
     ).fit(indexer_model.transform(keyed))
 
     # One pass: mean, population variance and count of each column's

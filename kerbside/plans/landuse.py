@@ -12,6 +12,22 @@ from kerbside.schemas import SHARE_COLUMNS
 from kerbside.sources import tables
 
 RADIUS = SP.DEFAULT_RADIUS
+
+# Reference SQL (DuckDB dialect, tables as views) for the category jobs.
+_KNOWN_CODES_SQL = "('01', '02', '03', '04', '05', '06', '07', '08', '09', '10', '11')"
+
+NORMALIZE_LANDUSE_SQL = f"""
+SELECT parcel_id,
+       CASE WHEN LandUse IN {_KNOWN_CODES_SQL} THEN 'LandUse_' || LandUse ELSE 'LandUse_NULL' END AS landuse_column
+FROM parcels
+"""
+
+LABEL_LANDUSE_SQL = f"""
+WITH coded AS (
+  SELECT parcel_id, CASE WHEN LandUse IN {_KNOWN_CODES_SQL} THEN LandUse ELSE '00' END AS code FROM parcels)
+SELECT coded.parcel_id, coded.code, c.name, c.color
+FROM coded LEFT JOIN landuse_codes c ON c.code = coded.code
+"""
 PAIR_COLUMNS = ["record_no", "Segment_ID", "parcel_id", "LandUse"]
 
 

@@ -21,6 +21,25 @@ SNAP_LIMIT_FT = 50.0
 CENTRE_TOLERANCE_FT = 5.0
 MESSAGE_PREFIX = "Predicted Traffic Volume Level: "
 
+# Reference SQL (DuckDB dialect, tables as views) for request parsing.
+_SHARES_SQL = ",\n       ".join(
+    f"TRY_CAST(trim(LandUse_{c}) AS DOUBLE) AS LandUse_{c}" for c in ["01", "02", "03", "04", "05", "06",
+                                                                        "07", "08", "09", "10", "11"])
+PARSE_REQUESTS_SQL = f"""
+SELECT DISTINCT request_id,
+       TRY_CAST(trim(Season) AS INTEGER) AS Season,
+       TRY_CAST(trim(split_part(trim(Hour), ':', 1)) AS INTEGER) AS HH,
+       CASE WHEN IsWeekend IS NOT NULL THEN 1 ELSE 0 END AS IsWeekend,
+       TRY_CAST(trim(StreetWidt) AS DOUBLE) AS StreetWidt,
+       TRY_CAST(trim(Number_Tra) AS DOUBLE) AS Number_Tra,
+       TRY_CAST(trim(SHAPE_Leng) AS DOUBLE) AS SHAPE_Leng,
+       {_SHARES_SQL},
+       TRY_CAST(trim(LandUse_00) AS DOUBLE) AS LandUse_NULL,
+       TRY_CAST(trim(latitude) AS DOUBLE) AS latitude,
+       TRY_CAST(trim(longitude) AS DOUBLE) AS longitude
+FROM requests
+"""
+
 
 def _points(spark: SparkSession, data_dir: str, srid: int) -> DataFrame:
     pts = R.request_points(tables.requests(spark, data_dir))

@@ -13,6 +13,39 @@ from kerbside.functions import projection as P
 from kerbside.operators import streets as S
 from kerbside.sources import tables
 
+# Reference SQL (DuckDB dialect, tables as views) for jobs whose result SQL states plainly.
+CLEAN_STREETS_SQL = """
+WITH typed AS (
+  SELECT record_no, Segment_ID,
+         CASE WHEN StreetWidt::VARCHAR ILIKE '%nan%' THEN NULL ELSE StreetWidt END AS StreetWidt,
+         CASE WHEN TRY_CAST(trim(Number_Tra) AS DOUBLE)::VARCHAR ILIKE '%nan%' THEN NULL
+              ELSE TRY_CAST(trim(Number_Tra) AS DOUBLE) END AS Number_Tra,
+         SHAPE_Leng,
+         coalesce(RW_TYPE, 'NULL') AS RW_TYPE, coalesce(FeatureTyp, 'NULL') AS FeatureTyp,
+         coalesce(TrafDir, 'NULL') AS TrafDir, coalesce(Status, 'NULL') AS Status
+  FROM street_segments)
+SELECT * FROM typed
+WHERE Segment_ID IS NOT NULL AND StreetWidt >= 8 AND Number_Tra >= 1
+  AND RW_TYPE IN ('1', '2', '3', '4', '9', '11', '13', 'NULL')
+  AND FeatureTyp NOT IN ('F', 'A', 'W', '9', '8', '2', '5')
+  AND TrafDir NOT IN ('P', 'NULL')
+  AND Status IN ('2', 'NULL')
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT record_no, Segment_ID, StreetWidt, Number_Tra FROM street_segments ORDER BY record_no LIMIT 3
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'street_segments' AS table_name, count(*) AS row_count FROM street_segments
+UNION ALL SELECT 'parcels', count(*) FROM parcels
+UNION ALL SELECT 'traffic_counts', count(*) FROM traffic_counts
+UNION ALL SELECT 'requests', count(*) FROM requests
+UNION ALL SELECT 'feature_lines', count(*) FROM feature_lines
+UNION ALL SELECT 'count_csv_lines', count(*) FROM count_csv_lines
+UNION ALL SELECT 'landuse_codes', count(*) FROM landuse_codes
+"""
+
 LOADED_TABLES = [
     "street_segments", "parcels", "traffic_counts", "requests",
     "feature_lines", "count_csv_lines", "landuse_codes",

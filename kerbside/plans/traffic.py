@@ -6,8 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import streets as S
 from kerbside.operators import traffic as T
+from kerbside.plans.streets import CLEAN_STREETS_SQL
 from kerbside.sources import tables
 
+# Reference SQL (DuckDB dialect, tables as views) for the count jobs.
+CALENDAR_FEATURES_SQL = """
+SELECT RequestID, SegmentID, Yr, M, D, HH, MM, Vol, Direction,
+       CAST(M // 3 AS INTEGER) AS Season,
+       CAST(isodow(TRY_CAST(printf('%04d-%02d-%02d', Yr, M, D) AS DATE)) AS INTEGER) AS DayOfWeek,
+       CAST(isodow(TRY_CAST(printf('%04d-%02d-%02d', Yr, M, D) AS DATE)) >= 6 AS INTEGER) AS IsWeekend
+FROM traffic_counts
+WHERE SegmentID IS NOT NULL
+"""
+
+VOLUME_PROFILE_SQL = f"""
+WITH cal AS ({CALENDAR_FEATURES_SQL})
+SELECT SegmentID, Season, IsWeekend, HH, avg(Vol) AS Vol
+FROM cal GROUP BY SegmentID, Season, IsWeekend, HH
+"""
+
+VOLUME_ALL_DIRECTIONS_SQL = """
+SELECT SegmentID, Yr, M, D, HH, MM, CAST(sum(Vol) AS BIGINT) AS Vol
+FROM traffic_counts WHERE SegmentID IS NOT NULL
+GROUP BY SegmentID, Yr, M, D, HH, MM
+"""
+
+VOLUME_PROFILE_SUMMED_SQL = f"""
+WITH summed AS ({VOLUME_ALL_DIRECTIONS_SQL}),
+cal AS (
+  SELECT *, CAST(M // 3 AS INTEGER) AS Season,
+         CAST(isodow(TRY_CAST(printf('%04d-%02d-%02d', Yr, M, D) AS DATE)) >= 6 AS INTEGER) AS IsWeekend
+  FROM summed)
+SELECT SegmentID, Season, IsWeekend, HH, avg(Vol) AS Vol
+FROM cal GROUP BY SegmentID, Season, IsWeekend, HH
+"""
+
+COUNTED_SEGMENTS_SQL = """
+SELECT DISTINCT SegmentID FROM traffic_counts WHERE SegmentID IS NOT NULL
+"""
+
+PRUNE_UNCOUNTED_STREETS_SQL = f"""
+WITH clean AS ({CLEAN_STREETS_SQL})
+SELECT * FROM clean WHERE Segment_ID IN (SELECT SegmentID FROM traffic_counts WHERE SegmentID IS NOT NULL)
+"""
+
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts with a segment, plus Season, ISO DayOfWeek and IsWeekend."""

@@ -1,0 +1,31 @@
+"""Jobs whose result plain SQL states, compared with that SQL run by DuckDB."""
+
+import pytest
+
+from kerbside.plans import landuse, scoring, streets, traffic
+from tests.helpers import assert_same_bag, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    ("clean_streets", streets.clean_streets, streets.CLEAN_STREETS_SQL),
+    ("preview_rows", streets.preview_rows, streets.PREVIEW_ROWS_SQL),
+    ("table_row_counts", streets.table_row_counts, streets.TABLE_ROW_COUNTS_SQL),
+    ("calendar_features", traffic.calendar_features, traffic.CALENDAR_FEATURES_SQL),
+    ("volume_profile", traffic.volume_profile, traffic.VOLUME_PROFILE_SQL),
+    ("volume_all_directions", traffic.volume_all_directions, traffic.VOLUME_ALL_DIRECTIONS_SQL),
+    ("volume_profile_summed", traffic.volume_profile_summed, traffic.VOLUME_PROFILE_SUMMED_SQL),
+    ("counted_segments", traffic.counted_segments, traffic.COUNTED_SEGMENTS_SQL),
+    ("prune_uncounted_streets", traffic.prune_uncounted_streets, traffic.PRUNE_UNCOUNTED_STREETS_SQL),
+    ("normalize_landuse", landuse.normalize_landuse, landuse.NORMALIZE_LANDUSE_SQL),
+    ("label_landuse", landuse.label_landuse, landuse.LABEL_LANDUSE_SQL),
+    ("parse_requests", scoring.parse_requests, scoring.PARSE_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
+    d = f"{data_root}/{folder}"
+    got = rows_of_spark(job(spark, d))
+    want = rows_of_duck(duck(d), sql)
+    assert sum(want.values()) > 0
+    assert_same_bag(got, want)
