@@ -152,40 +152,59 @@ def spherical_area(geom: Column, src: int) -> Column:
 
 
 # --- distances -------------------------------------------------------------
+#
+# Distances are compared squared, and the point-segment case analysis avoids
+# division, since higher-order functions evaluate their expression trees
+# node by node and every node saved counts once per vertex pair.
 
 
-def point_segment_distance(px: Column, py: Column, e: Column) -> Column:
-    """Distance from (px, py) to the segment ``e`` (struct ax, ay, bx, by)."""
+def point_segment_distance2(px: Column, py: Column, e: Column) -> Column:
+    """Squared distance from (px, py) to the segment ``e`` (struct ax, ay, bx, by)."""
     dx = e["bx"] - e["ax"]
     dy = e["by"] - e["ay"]
-    t = F.coalesce(F.try_divide((px - e["ax"]) * dx + (py - e["ay"]) * dy, dx * dx + dy * dy), F.lit(0.0))
-    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(px - (e["ax"] + t * dx), py - (e["ay"] + t * dy))
+    wx = px - e["ax"]
+    wy = py - e["ay"]
+    c1 = wx * dx + wy * dy
+    c2 = dx * dx + dy * dy
+    to_a = wx * wx + wy * wy
+    to_b = (px - e["bx"]) * (px - e["bx"]) + (py - e["by"]) * (py - e["by"])
+    # Beyond either end the nearest point is that end; otherwise the foot of the perpendicular.
+    inner = F.greatest(to_a - F.try_divide(c1 * c1, c2), F.lit(0.0))
+    return F.when(c1 <= 0, to_a).when(c1 >= c2, to_b).otherwise(inner)
+
+
+def point_segment_distance(px: Column, py: Column, e: Column) -> Column:
+    """Distance from (px, py) to the segment ``e`` (struct ax, ay, bx, by)."""
+    return F.sqrt(point_segment_distance2(px, py, e))
 
 
 def point_line_distance(px: Column, py: Column, line_edges: Column) -> Column:
     """Least distance from a point to any edge; null when there are no edges."""
-    return F.array_min(F.transform(line_edges, lambda e: point_segment_distance(px, py, e)))
+    return F.sqrt(F.array_min(F.transform(line_edges, lambda e: point_segment_distance2(px, py, e))))
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def segment_distance(e: Column, f: Column) -> Column:
-    """Distance between two segments: 0 when they cross, else the least endpoint distance."""
+def segments_cross(e: Column, f: Column) -> Column:
+    """True when the two segments cross at a point interior to both."""
     o1 = _orient(e["ax"], e["ay"], e["bx"], e["by"], f["ax"], f["ay"])
     o2 = _orient(e["ax"], e["ay"], e["bx"], e["by"], f["bx"], f["by"])
     o3 = _orient(f["ax"], f["ay"], f["bx"], f["by"], e["ax"], e["ay"])
     o4 = _orient(f["ax"], f["ay"], f["bx"], f["by"], e["bx"], e["by"])
-    crossing = ((o1 * o2) < 0) & ((o3 * o4) < 0)
+    return ((o1 * o2) < 0) & ((o3 * o4) < 0)
+
+
+def segment_distance(e: Column, f: Column) -> Column:
+    """Distance between two segments: 0 when they cross, else the least endpoint distance."""
     nearest_ends = F.least(
-        point_segment_distance(f["ax"], f["ay"], e),
-        point_segment_distance(f["bx"], f["by"], e),
-        point_segment_distance(e["ax"], e["ay"], f),
-        point_segment_distance(e["bx"], e["by"], f),
+        point_segment_distance2(f["ax"], f["ay"], e),
+        point_segment_distance2(f["bx"], f["by"], e),
+        point_segment_distance2(e["ax"], e["ay"], f),
+        point_segment_distance2(e["bx"], e["by"], f),
     )
-    return F.when(crossing, F.lit(0.0)).otherwise(nearest_ends)
+    return F.when(segments_cross(e, f), F.lit(0.0)).otherwise(F.sqrt(nearest_ends))
 
 
 def point_in_rings(px: Column, py: Column, ring_edges: Column) -> Column:
@@ -200,15 +219,34 @@ def point_in_rings(px: Column, py: Column, ring_edges: Column) -> Column:
     return (n % 2) == 1
 
 
+def _ring_vertex_near(line_edges: Column, ring_edges: Column, r2: float, strict: bool) -> Column:
+    # Rings are closed, so the edge starts are all ring vertices.
+    def near(f):
+        return F.exists(line_edges, lambda e: (point_segment_distance2(f["ax"], f["ay"], e) < r2) if strict
+                        else (point_segment_distance2(f["ax"], f["ay"], e) <= r2))
+    return F.exists(ring_edges, near)
+
+
+def _line_vertex_near(line: Column, ring_edges: Column, r2: float, strict: bool) -> Column:
+    def near(v):
+        return F.exists(ring_edges, lambda f: (point_segment_distance2(v["x"], v["y"], f) < r2) if strict
+                        else (point_segment_distance2(v["x"], v["y"], f) <= r2))
+    return F.exists(vertices(line), near)
+
+
+def _any_crossing(line_edges: Column, ring_edges: Column) -> Column:
+    return F.exists(line_edges, lambda e: F.exists(ring_edges, lambda f: segments_cross(e, f)))
+
+
 def line_polygon_distance(line: Column, line_edges: Column, ring_edges: Column) -> Column:
     """Distance between a polyline and a polygon region (0 when they meet)."""
     inside = F.exists(vertices(line), lambda v: point_in_rings(v["x"], v["y"], ring_edges))
     least_gap = F.aggregate(
         line_edges,
-        F.lit(INF),
+        F.lit(float("inf")),
         lambda acc, e: F.least(
             acc,
-            F.aggregate(ring_edges, F.lit(INF), lambda acc2, f: F.least(acc2, segment_distance(e, f))),
+            F.aggregate(ring_edges, F.lit(float("inf")), lambda acc2, f: F.least(acc2, segment_distance(e, f))),
         ),
     )
     return F.when(inside, F.lit(0.0)).otherwise(least_gap)
@@ -217,35 +255,40 @@ def line_polygon_distance(line: Column, line_edges: Column, ring_edges: Column)
 def line_meets_polygon_within(line: Column, line_edges: Column, ring_edges: Column, radius: float) -> Column:
     """True when the polyline comes within ``radius`` of the polygon region.
 
-    Same answer as ``line_polygon_distance <= radius`` but stops at the first
-    edge pair in range.
+    The least distance between two segment sets is 0 at a crossing and
+    otherwise taken at an endpoint of one of them, so the test is: a ring
+    vertex near the line, a line vertex near a ring, a line vertex inside
+    the region, or a crossing - cheapest and likeliest first, each stopping
+    at the first hit.
     """
-    inside = F.exists(vertices(line), lambda v: point_in_rings(v["x"], v["y"], ring_edges))
-    near = F.exists(
-        line_edges, lambda e: F.exists(ring_edges, lambda f: segment_distance(e, f) <= radius)
+    r2 = radius * radius
+    return (
+        _ring_vertex_near(line_edges, ring_edges, r2, strict=False)
+        | _line_vertex_near(line, ring_edges, r2, strict=False)
+        | F.exists(vertices(line), lambda v: point_in_rings(v["x"], v["y"], ring_edges))
+        | _any_crossing(line_edges, ring_edges)
     )
-    return inside | near
 
 
 def polygon_contains_buffer(line: Column, line_edges: Column, ring_edges: Column, radius: float) -> Column:
     """True when the polygon region holds the whole ``radius`` buffer of the line.
 
-    Every line vertex must be inside the region and no ring edge may come
-    closer than ``radius`` to any line edge (which also rules out crossings).
+    Every line vertex must be inside the region and no ring may come closer
+    than ``radius`` to the line (which also rules out crossings).
     """
+    r2 = radius * radius
     all_inside = F.forall(vertices(line), lambda v: point_in_rings(v["x"], v["y"], ring_edges))
-    too_close = F.exists(
-        line_edges, lambda e: F.exists(ring_edges, lambda f: segment_distance(e, f) < radius)
+    too_close = (
+        _ring_vertex_near(line_edges, ring_edges, r2, strict=True)
+        | _line_vertex_near(line, ring_edges, r2, strict=True)
+        | _any_crossing(line_edges, ring_edges)
     )
     return all_inside & ~too_close
 
 
-def polygon_vertex_within(polygon: Column, line_edges: Column, radius: float) -> Column:
+def polygon_vertex_within(ring_edges: Column, line_edges: Column, radius: float) -> Column:
     """True when some polygon vertex lies strictly closer than ``radius`` to the line."""
-    return F.exists(
-        vertices(polygon),
-        lambda v: F.exists(line_edges, lambda e: point_segment_distance(v["x"], v["y"], e) < radius),
-    )
+    return _ring_vertex_near(line_edges, ring_edges, radius * radius, strict=True)
 
 
 def to_wkt(geom: Column) -> Column:

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.common import let
+
 WGS84 = 4326
 WEB_MERCATOR = 3857
 NY_LONG_ISLAND_FT = 2263
@@ -96,13 +98,13 @@ def lcc_inverse(x: Column, y: Column) -> tuple[Column, Column]:
     theta = F.atan2(dx, dy)
     t = F.pow(rho / c["aF"], 1 / c["n"])
     chi = F.lit(math.pi / 2) - F.atan(t) * 2
-    phi = (
-        chi
-        + F.sin(chi * 2) * c["c2"]
-        + F.sin(chi * 4) * c["c4"]
-        + F.sin(chi * 6) * c["c6"]
-        + F.sin(chi * 8) * c["c8"]
-    )
+    phi = let(chi, lambda x: (
+        x
+        + F.sin(x * 2) * c["c2"]
+        + F.sin(x * 4) * c["c4"]
+        + F.sin(x * 6) * c["c6"]
+        + F.sin(x * 8) * c["c8"]
+    ))
     lon = F.degrees(theta / c["n"]) + LCC_CENTRAL_MERIDIAN
     return lon, F.degrees(phi)
 

@@ -21,20 +21,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
+from kerbside.functions.common import let
 
 DEFAULT_RADIUS = 150.0
 MATCH_MODES = ("intersects", "contains", "vertex")
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Used so an edge array built from a geometry is not rebuilt inside every
-    iteration of an enclosing higher-order function.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _with_cells(df: DataFrame, env: str, cell: float, prefix: str) -> DataFrame:
     e = F.col(env)
     cx = F.explode(F.sequence(F.floor(e["minx"] / cell), F.floor(e["maxx"] / cell)))
@@ -65,6 +57,13 @@ def grid_candidates(left: DataFrame, right: DataFrame, cell: float,
     return joined.filter(overlap & owner).drop("_lcx", "_lcy", "_rcx", "_rcy")
 
 
+def _non_null(env: Column, keys=("minx", "miny", "maxx", "maxy")) -> Column:
+    """The struct with fields declared non-null (rows with a null geometry are filtered out
+    beforehand).  Non-null fields stop the optimizer from inferring not-null filters on
+    them and pushing copies of the whole geometry expression below the projection."""
+    return F.struct(*[F.coalesce(env[k], F.lit(0.0)).alias(k) for k in keys])
+
+
 def _pad(env: Column, r: float) -> Column:
     return F.struct(
         (env["minx"] - r).alias("minx"), (env["miny"] - r).alias("miny"),
@@ -72,6 +71,45 @@ def _pad(env: Column, r: float) -> Column:
     )
 
 
+def bounding_circle(geom: Column) -> Column:
+    """Circle around all vertices: centre at the vertex mean, radius to the farthest vertex."""
+    c = G.vertex_mean(geom)
+    circle = let(c, lambda cc: F.struct(
+        cc["x"].alias("cx"), cc["y"].alias("cy"),
+        F.array_max(F.transform(G.vertices(geom), lambda v: F.hypot(v["x"] - cc["x"], v["y"] - cc["y"]))).alias("cr"),
+    ))
+    return _non_null(circle, ("cx", "cy", "cr"))
+
+
+def _exact_match(mode: str, line: Column, le: Column, re: Column, radius: float) -> Column:
+    if mode == "intersects":
+        return G.line_meets_polygon_within(line, le, re, radius)
+    if mode == "contains":
+        return G.polygon_contains_buffer(line, le, re, radius)
+    return G.polygon_vertex_within(re, le, radius)
+
+
+def match_predicate(mode: str, line: Column, le: Column, re: Column, circle: Column, radius: float) -> Column:
+    """Exact match test, decided first from the parcel's bounding circle where it can be.
+
+    With d the distance from the circle centre to the line and rho the
+    circle radius, every parcel point lies between d - rho and d + rho from
+    the line.  Most candidate pairs are settled by that one point-to-line
+    distance; only pairs straddling the radius run the edge-by-edge test.
+    """
+    d = G.point_line_distance(circle["cx"], circle["cy"], le)
+    exact = _exact_match(mode, line, le, re, radius)
+    if mode == "contains":
+        # A region holding a disk of the radius needs a bounding circle at least that big.
+        return F.when(circle["cr"] < radius, F.lit(False)).otherwise(exact)
+
+    def decide(dist: Column) -> Column:
+        near_all = (dist + circle["cr"] <= radius) if mode == "intersects" else (dist + circle["cr"] < radius)
+        return F.when(dist - circle["cr"] > radius, F.lit(False)).when(near_all, F.lit(True)).otherwise(exact)
+
+    return let(d, decide)
+
+
 def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float = DEFAULT_RADIUS,
                         mode: str = "intersects", srid: int = P.WEB_MERCATOR,
                         cell: float | None = None) -> DataFrame:
@@ -82,6 +120,8 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     Modes: ``intersects`` - the parcel region comes within the radius of the
     line; ``contains`` - the region holds the line's whole buffer;
     ``vertex`` - some parcel vertex lies strictly within the radius.
+    Edges, envelopes and bounding circles are built once per row before the
+    join, not once per candidate pair.
     """
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}")
@@ -89,20 +129,19 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     lines = streets.filter(F.col("geometry").isNotNull()).select(
         F.col("record_no"), F.col("Segment_ID"),
         G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_line"),
-    ).withColumn("_lenv", _pad(G.envelope(F.col("_line")), radius))
+    ).select(
+        "record_no", "Segment_ID", "_line", G.edges(F.col("_line")).alias("_le"),
+        _non_null(_pad(G.envelope(F.col("_line")), radius)).alias("_lenv"),
+    )
     polys = parcels.filter(F.col("geometry").isNotNull()).select(
         F.col("parcel_id"), F.col("LandUse"),
         G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_poly"),
-    ).withColumn("_renv", G.envelope(F.col("_poly")))
+    ).select(
+        "parcel_id", "LandUse", G.edges(F.col("_poly")).alias("_re"),
+        _non_null(G.envelope(F.col("_poly"))).alias("_renv"), bounding_circle(F.col("_poly")).alias("_circle"),
+    )
     cand = grid_candidates(lines, polys, cell)
-    line, poly = F.col("_line"), F.col("_poly")
-    both = F.struct(G.edges(line).alias("le"), G.edges(poly).alias("re"))
-    if mode == "intersects":
-        keep = let(both, lambda b: G.line_meets_polygon_within(line, b["le"], b["re"], radius))
-    elif mode == "contains":
-        keep = let(both, lambda b: G.polygon_contains_buffer(line, b["le"], b["re"], radius))
-    else:
-        keep = let(both, lambda b: G.polygon_vertex_within(poly, b["le"], radius))
+    keep = match_predicate(mode, F.col("_line"), F.col("_le"), F.col("_re"), F.col("_circle"), radius)
     return cand.filter(keep).select("record_no", "Segment_ID", "parcel_id", "LandUse")
 
 
@@ -120,7 +159,7 @@ def points_near_lines(points: DataFrame, lines: DataFrame, radius: float,
         F.struct((F.col("px") - radius).alias("minx"), (F.col("py") - radius).alias("miny"),
                  (F.col("px") + radius).alias("maxx"), (F.col("py") + radius).alias("maxy")),
     )
-    lns = lines.withColumn("_renv", G.envelope(F.col("_line")))
+    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", _non_null(G.envelope(F.col("_line"))))
     cand = grid_candidates(pts, lns, cell)
     dist = G.point_line_distance(F.col("px"), F.col("py"), G.edges(F.col("_line")))
     return cand.withColumn("distance", dist).filter(F.col("distance") <= radius).drop("_lenv", "_renv")
