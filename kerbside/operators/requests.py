@@ -22,7 +22,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     parsed after trimming (null when unparseable) and the unknown share
     ``LandUse_00`` is renamed ``LandUse_NULL``.
     """
-    r = distinct_requests(requests)
+    return parse_request_fields(distinct_requests(requests))
+
+
+def parse_request_fields(r: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed fields of every request row (no de-duplication); ``keep`` columns pass through."""
     shares = [to_double(F.col(f"LandUse_{c}")).alias(f"LandUse_{c}") for c in LANDUSE_CODES]
     return r.select(
         "request_id",
@@ -36,6 +40,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         to_double(F.col(f"LandUse_{UNKNOWN_CODE}")).alias("LandUse_NULL"),
         to_double(F.col("latitude")).alias("latitude"),
         to_double(F.col("longitude")).alias("longitude"),
+        *keep,
     )
 
 

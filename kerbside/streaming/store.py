@@ -1,0 +1,69 @@
+"""A keyed table kept as immutable versions plus a commit log.
+
+Each merge writes the whole new version to a fresh folder and then appends
+one row (batch key, version folder, sequence number) to the commit log; the
+current table is the version of the latest log row.  A merge whose batch
+key is already in the log is skipped, so a retried batch is a no-op, and a
+merge that died before logging leaves only an unreferenced folder.  Nothing
+is ever deleted or overwritten, and each version's lineage starts at a
+Parquet scan.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "batch_key string, version string, seq bigint"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.log_path = f"{self.root}/_commits"
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _latest(self):
+        return self.log().orderBy(F.desc("seq")).first()
+
+    def committed(self, batch_key: str) -> bool:
+        return not self.log().filter(F.col("batch_key") == batch_key).isEmpty()
+
+    def current(self) -> DataFrame:
+        last = self._latest()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{last['version']}")
+
+    def commit(self, batch_key: str, new_table: DataFrame) -> bool:
+        """Write ``new_table`` as the next version under ``batch_key``; False if already committed."""
+        if self.committed(batch_key):
+            return False
+        last = self._latest()
+        seq = 0 if last is None else last["seq"] + 1
+        version = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
+        new_table.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        self.spark.createDataFrame([(batch_key, version, seq)], LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.log_path)
+        return True
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``updates`` replace rows of ``current`` with the same key (nulls equal)."""
+    kept = current.join(updates, null_safe_keys(current, updates, keys), "left_anti")
+    return kept.unionByName(updates.select(*current.columns))
