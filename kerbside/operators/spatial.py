@@ -112,7 +112,7 @@ def match_predicate(mode: str, line: Column, le: Column, re: Column, circle: Col
 
 def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float = DEFAULT_RADIUS,
                         mode: str = "intersects", srid: int = P.WEB_MERCATOR,
-                        cell: float | None = None) -> DataFrame:
+                        cell: float | None = None, keep_geometry: bool = False) -> DataFrame:
     """Pairs of street records and parcels matched within ``radius`` in srid ``srid``.
 
     ``streets`` carries record_no, Segment_ID and geometry (srid 2263);
@@ -121,7 +121,8 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     line; ``contains`` - the region holds the line's whole buffer;
     ``vertex`` - some parcel vertex lies strictly within the radius.
     Edges, envelopes and bounding circles are built once per row before the
-    join, not once per candidate pair.
+    join, not once per candidate pair.  ``keep_geometry`` also returns the
+    edge arrays ``_le``, ``_re`` and the parcel's bounding circle ``_circle``.
     """
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}")
@@ -142,7 +143,8 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     )
     cand = grid_candidates(lines, polys, cell)
     keep = match_predicate(mode, F.col("_line"), F.col("_le"), F.col("_re"), F.col("_circle"), radius)
-    return cand.filter(keep).select("record_no", "Segment_ID", "parcel_id", "LandUse")
+    extra = ["_le", "_re", "_circle"] if keep_geometry else []
+    return cand.filter(keep).select("record_no", "Segment_ID", "parcel_id", "LandUse", *extra)
 
 
 def points_near_lines(points: DataFrame, lines: DataFrame, radius: float,

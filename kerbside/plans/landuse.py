@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.operators import areas as A
 from kerbside.operators import landuse as L
 from kerbside.operators import spatial as SP
 from kerbside.operators import streets as S
@@ -108,3 +109,28 @@ def enrich_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched(spark, data_dir).select(
         "record_no", "Segment_ID", "StreetWidt", "Number_Tra", "SHAPE_Leng", *SHARE_COLUMNS
     )
+
+
+def street_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area of the 150-unit (srid 3857) buffer of each cleaned street with a geometry."""
+    return A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS).select(
+        "record_no", "Segment_ID", "buffer_area")
+
+
+def street_buffer_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buffer of each cleaned street as a Polygon geometry (srid 3857), with its area."""
+    return A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS)
+
+
+def clipped_parcel_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area of each matched parcel inside each street's buffer (square srid 3857 units)."""
+    clipped = A.clipped_parcel_areas(S.clean_streets(tables.streets(spark, data_dir)),
+                                     tables.parcels(spark, data_dir), RADIUS)
+    return clipped.select("record_no", "parcel_id", "LandUse", "clipped_area")
+
+
+def landuse_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land-use mix around each Segment_ID weighted by parcel area inside the buffer."""
+    clipped = A.clipped_parcel_areas(S.clean_streets(tables.streets(spark, data_dir)),
+                                     tables.parcels(spark, data_dir), RADIUS)
+    return A.landuse_area_shares(clipped)
