@@ -10,12 +10,12 @@ checkpointed, keeping lineage short should an executor be lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
-from kerbside.operators.spatial import points_near_lines
+from kerbside.operators.spatial import _non_null, grid_candidates, points_near_lines
 from kerbside.session import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["record_no", "Segment_ID"]
@@ -42,8 +42,36 @@ def _pick_nearest(pairs: DataFrame) -> DataFrame:
 
 
 def nearest_within(points: DataFrame, lines: DataFrame, max_distance: float) -> DataFrame:
-    """Nearest line within ``max_distance`` per point; points with none are absent."""
-    return _pick_nearest(lines_within(points, lines, max_distance))
+    """Nearest line within ``max_distance`` per point; points with none are absent.
+
+    Each candidate line's envelope gives two plain-arithmetic bounds on its
+    distance: no nearer than the envelope, no farther than the envelope's
+    farthest corner.  A point's answer is at most the least such upper
+    bound over its candidates, so only candidates whose lower bound is
+    within it go on to the exact point-to-edge distance.
+    """
+    r = max_distance
+    pts = points.select("point_id", "px", "py").withColumn(
+        "_lenv",
+        F.struct((F.col("px") - r).alias("minx"), (F.col("py") - r).alias("miny"),
+                 (F.col("px") + r).alias("maxx"), (F.col("py") + r).alias("maxy")),
+    )
+    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", _non_null(G.envelope(F.col("_line"))))
+    cand = grid_candidates(pts, lns, max(r, 1.0))
+    e = F.col("_renv")
+    px, py = F.col("px"), F.col("py")
+    gap_x = F.greatest(e["minx"] - px, px - e["maxx"], F.lit(0.0))
+    gap_y = F.greatest(e["miny"] - py, py - e["maxy"], F.lit(0.0))
+    reach_x = F.greatest(F.abs(px - e["minx"]), F.abs(px - e["maxx"]))
+    reach_y = F.greatest(F.abs(py - e["miny"]), F.abs(py - e["maxy"]))
+    bounded = (
+        cand.withColumn("_low", F.hypot(gap_x, gap_y))
+        .withColumn("_best_high", F.min(F.hypot(reach_x, reach_y)).over(Window.partitionBy("point_id")))
+        .filter((F.col("_low") <= F.col("_best_high")) & (F.col("_low") <= r))
+    )
+    dist = G.point_line_distance(px, py, G.edges(F.col("_line")))
+    pairs = bounded.withColumn("distance", dist).filter(F.col("distance") <= r)
+    return _pick_nearest(pairs.select("point_id", *LINE_COLUMNS, "distance"))
 
 
 def nearest(points: DataFrame, lines: DataFrame, start_radius: float = 500.0,
