@@ -291,8 +291,21 @@ def polygon_vertex_within(ring_edges: Column, line_edges: Column, radius: float)
     return _ring_vertex_near(line_edges, ring_edges, radius * radius, strict=True)
 
 
+def polygon_groups(parts: Column) -> Column:
+    """Rings grouped into polygons: each clockwise ring (a shell) starts a new polygon,
+    and the counter-clockwise rings after it are its holes."""
+    n = F.size(parts)
+    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+
+    def is_shell(i: Column) -> Column:
+        return signed_ring_area_sum(F.struct(F.array(F.get(parts, i)).alias("parts"))) <= 0
+
+    shells = F.filter(idx, is_shell)
+    return F.transform(shells, lambda s, k: F.slice(parts, s + 1, F.coalesce(F.get(shells, k + 1), n) - s))
+
+
 def to_wkt(geom: Column) -> Column:
-    """Well-known text of a line or polygon geometry, vertices in stored order."""
+    """Well-known text of a geometry, vertices in stored order; null for null."""
 
     def coords(p: Column) -> Column:
         return F.array_join(
@@ -309,6 +322,8 @@ def to_wkt(geom: Column) -> Column:
         .when(kind == "LineString", F.concat(F.lit("LINESTRING ("), coords(F.get(parts, 0)), F.lit(")")))
         .when(kind == "MultiLineString", F.concat(F.lit("MULTILINESTRING ("), rings(parts), F.lit(")")))
         .when(kind == "Polygon", F.concat(F.lit("POLYGON ("), rings(parts), F.lit(")")))
+        .when(kind == "MultiPolygon", F.concat(F.lit("MULTIPOLYGON ("), F.array_join(F.transform(
+            polygon_groups(parts), lambda poly: F.concat(F.lit("("), rings(poly), F.lit(")"))), ", "), F.lit(")")))
     )
     return body
 

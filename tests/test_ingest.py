@@ -98,3 +98,18 @@ def test_map_layers_round_trip(spark, small_dir):
     lon, lat = RG.lcc_inverse(v0.x, v0.y)
     g0 = parsed.geometry.parts[0][0]
     assert g0.x == pytest.approx(lon, abs=1e-9) and g0.y == pytest.approx(lat, abs=1e-9)
+
+
+def test_wkt_keeps_rings_and_grouping(spark):
+    from kerbside.functions import geometry as G
+    from kerbside.schemas import GEOMETRY
+    shell = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]
+    hole = [(1.0, 1.0), (2.0, 1.0), (2.0, 2.0), (1.0, 1.0)]
+    far = [(20.0, 0.0), (20.0, 5.0), (25.0, 5.0), (20.0, 0.0)]
+    ring = lambda pts: [{"x": x, "y": y} for x, y in pts]
+    g = {"kind": "MultiPolygon", "srid": 2263, "parts": [ring(shell), ring(hole), ring(far)]}
+    df = spark.createDataFrame([(g,), (None,)], f"g {GEOMETRY.simpleString()}")
+    got = [r.w for r in df.select(G.to_wkt(F.col("g")).alias("w")).collect()]
+    assert got[1] is None
+    assert got[0] == ("MULTIPOLYGON (((0.0 0.0, 0.0 10.0, 10.0 10.0, 10.0 0.0, 0.0 0.0), "
+                      "(1.0 1.0, 2.0 1.0, 2.0 2.0, 1.0 1.0)), ((20.0 0.0, 20.0 5.0, 25.0 5.0, 20.0 0.0)))")
