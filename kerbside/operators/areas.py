@@ -32,11 +32,6 @@ def flat_edges(edges: Column) -> Column:
     return F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
 
 
-def ring_area(ring_edges: Column) -> Column:
-    """Even-odd polygon area from its ring edges (shells minus holes)."""
-    return F.abs(F.aggregate(ring_edges, F.lit(0.0), lambda acc, e: acc + (e["ax"] * e["by"] - e["bx"] * e["ay"])) / 2)
-
-
 def _buffer_batches(radius: float, n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in batches:
@@ -83,11 +78,12 @@ def _clip_batches(radius: float, n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in batches:
             areas = [
-                SL.clipped_area(np.asarray(le, dtype=float).reshape(-1, 4),
-                                np.asarray(re, dtype=float).reshape(-1, 4), radius, n)
-                for le, re in zip(df["_lf"], df["_rf"])
+                a if whole else SL.clipped_area(np.asarray(le, dtype=float).reshape(-1, 4),
+                                                np.asarray(re, dtype=float).reshape(-1, 4), radius, n)
+                for whole, a, le, re in zip(df["_whole"], df["_area"], df["_lf"], df["_rf"])
             ]
-            yield pd.DataFrame({"record_no": df["record_no"], "parcel_id": df["parcel_id"], "clipped_area": areas})
+            yield pd.DataFrame({"record_no": df["record_no"], "Segment_ID": df["Segment_ID"],
+                                "parcel_id": df["parcel_id"], "LandUse": df["LandUse"], "clipped_area": areas})
     return run
 
 
@@ -95,17 +91,9 @@ def clipped_parcel_areas(streets: DataFrame, parcels: DataFrame, radius: float =
                          srid: int = P.WEB_MERCATOR, scanlines: int = CLIP_SCANLINES) -> DataFrame:
     """Each intersecting street-parcel pair with the parcel area inside the street's buffer."""
     pairs = SP.street_parcel_pairs(streets, parcels, radius, "intersects", srid, keep_geometry=True)
-    c = F.col("_circle")
-    centre = G.point_line_distance(c["cx"], c["cy"], F.col("_le"))
-    pairs = pairs.withColumn("_whole", centre + c["cr"] <= radius)
-    ids = pairs.select("record_no", "Segment_ID", "parcel_id", "LandUse", "_whole")
-    whole = pairs.filter("_whole").select("record_no", "parcel_id", ring_area(F.col("_re")).alias("clipped_area"))
-    part = pairs.filter(~F.col("_whole")).select(
-        "record_no", "parcel_id", flat_edges(F.col("_le")).alias("_lf"), flat_edges(F.col("_re")).alias("_rf"),
-    ).mapInPandas(_clip_batches(radius, scanlines), "record_no bigint, parcel_id bigint, clipped_area double")
-    areas = whole.unionByName(part)
-    return ids.join(areas, ["record_no", "parcel_id"]).select(
-        "record_no", "Segment_ID", "parcel_id", "LandUse", "clipped_area")
+    return pairs.mapInPandas(
+        _clip_batches(radius, scanlines),
+        "record_no bigint, Segment_ID bigint, parcel_id bigint, LandUse string, clipped_area double")
 
 
 def landuse_area_shares(clipped: DataFrame, key: str = "Segment_ID") -> DataFrame:

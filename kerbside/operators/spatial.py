@@ -16,11 +16,14 @@ adaptive query execution splits skewed join partitions at run time.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
+from kerbside.functions import segments
 from kerbside.functions.common import let
 
 DEFAULT_RADIUS = 150.0
@@ -81,35 +84,45 @@ def bounding_circle(geom: Column) -> Column:
     return _non_null(circle, ("cx", "cy", "cr"))
 
 
-def _exact_match(mode: str, line: Column, le: Column, re: Column, radius: float) -> Column:
-    if mode == "intersects":
-        return G.line_meets_polygon_within(line, le, re, radius)
-    if mode == "contains":
-        return G.polygon_contains_buffer(line, le, re, radius)
-    return G.polygon_vertex_within(re, le, radius)
-
-
-def match_predicate(mode: str, line: Column, le: Column, re: Column, circle: Column, radius: float) -> Column:
-    """Exact match test, decided first from the parcel's bounding circle where it can be.
+def circle_decision(mode: str, le: Column, circle: Column, radius: float) -> Column:
+    """True or False when the parcel's bounding circle settles the pair, else null.
 
     With d the distance from the circle centre to the line and rho the
     circle radius, every parcel point lies between d - rho and d + rho from
-    the line.  Most candidate pairs are settled by that one point-to-line
-    distance; only pairs straddling the radius run the edge-by-edge test.
+    the line, which settles most candidate pairs with one point-to-line
+    distance.  A region holding a disk of the radius needs a bounding
+    circle at least that big, which settles most pairs for ``contains``.
     """
-    d = G.point_line_distance(circle["cx"], circle["cy"], le)
-    exact = _exact_match(mode, line, le, re, radius)
     if mode == "contains":
-        # A region holding a disk of the radius needs a bounding circle at least that big.
-        return F.when(circle["cr"] < radius, F.lit(False)).otherwise(exact)
+        return F.when(circle["cr"] < radius, F.lit(False))
+    d = G.point_line_distance(circle["cx"], circle["cy"], le)
 
     def decide(dist: Column) -> Column:
         near_all = (dist + circle["cr"] <= radius) if mode == "intersects" else (dist + circle["cr"] < radius)
-        return F.when(dist - circle["cr"] > radius, F.lit(False)).when(near_all, F.lit(True)).otherwise(exact)
+        return F.when(dist - circle["cr"] > radius, F.lit(False)).when(near_all, F.lit(True))
 
     return let(d, decide)
 
 
+def _flat(edges: Column) -> Column:
+    return F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
+
+
+def _exact_batches(radius: float, mode: str, columns: list[str]):
+    """Settle the open pairs of each Arrow batch with the numpy kernel; keep matching rows."""
+    def run(batches):
+        for df in batches:
+            keep = df["_decided"].to_numpy(dtype=object)
+            open_rows = np.flatnonzero(pd.isna(keep))
+            if len(open_rows):
+                le = [np.asarray(df["_lf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
+                re = [np.asarray(df["_rf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
+                keep[open_rows] = segments.match(le, re, radius, mode)
+            mask = keep.astype(bool)
+            yield df.loc[mask, columns]
+    return run
+
+
 def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float = DEFAULT_RADIUS,
                         mode: str = "intersects", srid: int = P.WEB_MERCATOR,
                         cell: float | None = None, keep_geometry: bool = False) -> DataFrame:
@@ -121,8 +134,9 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     line; ``contains`` - the region holds the line's whole buffer;
     ``vertex`` - some parcel vertex lies strictly within the radius.
     Edges, envelopes and bounding circles are built once per row before the
-    join, not once per candidate pair.  ``keep_geometry`` also returns the
-    edge arrays ``_le``, ``_re`` and the parcel's bounding circle ``_circle``.
+    join, not once per candidate pair.  ``keep_geometry`` also returns
+    ``_whole`` (the parcel lies wholly inside the buffer), ``_area`` (its
+    area then) and the flat edge arrays ``_lf``, ``_rf``.
     """
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}")
@@ -142,9 +156,34 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
         _non_null(G.envelope(F.col("_poly"))).alias("_renv"), bounding_circle(F.col("_poly")).alias("_circle"),
     )
     cand = grid_candidates(lines, polys, cell)
-    keep = match_predicate(mode, F.col("_line"), F.col("_le"), F.col("_re"), F.col("_circle"), radius)
-    extra = ["_le", "_re", "_circle"] if keep_geometry else []
-    return cand.filter(keep).select("record_no", "Segment_ID", "parcel_id", "LandUse", *extra)
+    decided = circle_decision(mode, F.col("_le"), F.col("_circle"), radius)
+    # Pairs the circle cannot settle get the exact edge-by-edge test, vectorised in numpy over
+    # Arrow batches; only their edges travel to Python.
+    ids = ["record_no", "Segment_ID", "parcel_id", "LandUse"]
+    schema = "record_no bigint, Segment_ID bigint, parcel_id bigint, LandUse string"
+    ship = decided.isNull() | F.lit(keep_geometry)
+    staged = cand.select(
+        *ids, decided.alias("_decided"),
+        F.when(ship, _flat(F.col("_le"))).alias("_lf"),
+        F.when(ship, _flat(F.col("_re"))).alias("_rf"),
+    )
+    if keep_geometry:
+        # A pair the circle accepts lies wholly inside the buffer; its area is the parcel's.
+        whole = F.coalesce(F.col("_decided"), F.lit(False))
+        staged = staged.withColumn("_whole", whole).withColumn(
+            "_area", F.when(whole, ring_area_of_flat(F.col("_rf"))))
+        ids = ids + ["_whole", "_area", "_lf", "_rf"]
+        schema += ", _whole boolean, _area double, _lf array<double>, _rf array<double>"
+    staged = staged.filter(F.coalesce(F.col("_decided"), F.lit(True)))
+    return staged.mapInPandas(_exact_batches(radius, mode, ids), schema)
+
+
+def ring_area_of_flat(flat: Column) -> Column:
+    """Even-odd area (shells minus holes) from flat ring edges ax, ay, bx, by, ..."""
+    idx = F.sequence(F.lit(0), F.greatest(F.size(flat) / 4 - 1, F.lit(0)).cast("int"))
+    twice = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + (
+        F.get(flat, i * 4) * F.get(flat, i * 4 + 3) - F.get(flat, i * 4 + 2) * F.get(flat, i * 4 + 1)))
+    return F.abs(twice) / 2
 
 
 def points_near_lines(points: DataFrame, lines: DataFrame, radius: float,

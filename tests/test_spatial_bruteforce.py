@@ -81,3 +81,34 @@ def test_near_and_nearest_equal_brute_force(spark, folder, geoms):
     assert within == within_want
     nearest = {r.request_id: r.record_no for r in SC.nearest_street(spark, folder).collect()}
     assert nearest == nearest_want
+
+
+def test_column_predicates_agree_with_the_numpy_kernel(spark, folder):
+    """The JVM expression forms of the three match rules give the kernel's answers."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from kerbside.functions import geometry as G
+    from kerbside.functions import segments
+    from kerbside.functions import projection as P
+    from kerbside.operators import spatial as SP
+
+    streets = S.clean_streets(tables.streets(spark, folder)).filter("geometry is not null").limit(40)
+    parcels = tables.parcels(spark, folder).filter("geometry is not null")
+    lines = streets.select("record_no", G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, P.WEB_MERCATOR).alias("l"))
+    polys = parcels.select("parcel_id", G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, P.WEB_MERCATOR).alias("p"))
+    le, re = G.edges(F.col("l")), G.edges(F.col("p"))
+    near = SP.grid_candidates(
+        lines.withColumn("_lenv", SP._non_null(SP._pad(G.envelope(F.col("l")), 400.0))),
+        polys.withColumn("_renv", SP._non_null(G.envelope(F.col("p")))), 800.0)
+    rows = near.select(
+        SP._flat(le).alias("lf"), SP._flat(re).alias("rf"),
+        G.line_meets_polygon_within(F.col("l"), le, re, RADIUS).alias("i"),
+        G.polygon_contains_buffer(F.col("l"), le, re, RADIUS).alias("c"),
+        G.polygon_vertex_within(re, le, RADIUS).alias("v"),
+    ).collect()
+    assert rows
+    lfs = [np.array(r.lf).reshape(-1, 4) for r in rows]
+    rfs = [np.array(r.rf).reshape(-1, 4) for r in rows]
+    for mode, col in (("intersects", "i"), ("contains", "c"), ("vertex", "v")):
+        assert list(segments.match(lfs, rfs, RADIUS, mode)) == [r[col] for r in rows]
