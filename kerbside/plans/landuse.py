@@ -14,7 +14,7 @@ from kerbside.sources import tables
 
 RADIUS = SP.DEFAULT_RADIUS
 
-# Reference SQL (DuckDB dialect, tables as views) for the category jobs.
+# Equivalent SQL (DuckDB dialect, tables as views) for the category jobs.
 _KNOWN_CODES_SQL = "('01', '02', '03', '04', '05', '06', '07', '08', '09', '10', '11')"
 
 NORMALIZE_LANDUSE_SQL = f"""

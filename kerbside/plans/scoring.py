@@ -21,7 +21,7 @@ SNAP_LIMIT_FT = 50.0
 CENTRE_TOLERANCE_FT = 5.0
 MESSAGE_PREFIX = "Predicted Traffic Volume Level: "
 
-# Reference SQL (DuckDB dialect, tables as views) for request parsing.
+# Equivalent SQL (DuckDB dialect, tables as views) for request parsing.
 _SHARES_SQL = ",\n       ".join(
     f"TRY_CAST(trim(LandUse_{c}) AS DOUBLE) AS LandUse_{c}" for c in ["01", "02", "03", "04", "05", "06",
                                                                         "07", "08", "09", "10", "11"])

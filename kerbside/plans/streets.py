@@ -13,7 +13,7 @@ from kerbside.functions import projection as P
 from kerbside.operators import streets as S
 from kerbside.sources import tables
 
-# Reference SQL (DuckDB dialect, tables as views) for jobs whose result SQL states plainly.
+# Equivalent SQL (DuckDB dialect, tables as views) for jobs whose result SQL states plainly.
 CLEAN_STREETS_SQL = """
 WITH typed AS (
   SELECT record_no, Segment_ID,

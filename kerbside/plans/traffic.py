@@ -9,7 +9,7 @@ from kerbside.operators import traffic as T
 from kerbside.plans.streets import CLEAN_STREETS_SQL
 from kerbside.sources import tables
 
-# Reference SQL (DuckDB dialect, tables as views) for the count jobs.
+# Equivalent SQL (DuckDB dialect, tables as views) for the count jobs.
 CALENDAR_FEATURES_SQL = """
 SELECT RequestID, SegmentID, Yr, M, D, HH, MM, Vol, Direction,
        CAST(M // 3 AS INTEGER) AS Season,

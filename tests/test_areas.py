@@ -11,7 +11,7 @@ from kerbside.operators import streets as S
 from kerbside.plans import landuse as PL
 from kerbside.schemas import PARCELS
 from kerbside.sources import tables
-from tests import reference_geometry as RG
+from tests import plain_geometry as RG
 from tests.test_hand_cases import LOTS, line, street_rows
 
 

@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_equals_equivalent_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     got = rows_of_spark(job(spark, d))
     want = rows_of_duck(duck(d), sql)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import projection as P
 from kerbside.plans import ingest, layers
 from kerbside.sources import count_csv, geojson, tables
-from tests import reference_geometry as RG
+from tests import plain_geometry as RG
 
 HEADER = count_csv.HEADER
 

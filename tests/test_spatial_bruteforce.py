@@ -6,7 +6,7 @@ from kerbside.operators import streets as S
 from kerbside.plans import landuse as PL
 from kerbside.plans import scoring as SC
 from kerbside.sources import tables
-from tests import reference_geometry as RG
+from tests import plain_geometry as RG
 
 RADIUS = 150.0
 
