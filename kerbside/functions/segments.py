@@ -52,8 +52,12 @@ def _chunks(n: np.ndarray):
 
 
 def match(line_edges: list[np.ndarray], ring_edges: list[np.ndarray], radius: float, mode: str) -> np.ndarray:
-    """Boolean per pair: ``intersects`` (within radius), ``contains`` (holds the whole
-    buffer) or ``vertex`` (a ring vertex strictly within radius)."""
+    """Per pair: ``intersects`` (within radius), ``contains`` (holds the whole buffer) or
+    ``vertex`` (a ring vertex strictly within radius) as booleans; ``union`` as the
+    number of copies in the bag union of containing and intersecting pairs (0, 1 or 2)."""
+    if mode == "union":
+        return match(line_edges, ring_edges, radius, "intersects").astype(int) + \
+            match(line_edges, ring_edges, radius, "contains").astype(int)
     n_pairs = len(line_edges)
     out = np.zeros(n_pairs, dtype=bool)
     L = np.array([len(e) for e in line_edges], dtype=np.int64)

@@ -27,7 +27,7 @@ from kerbside.functions import segments
 from kerbside.functions.common import let
 
 DEFAULT_RADIUS = 150.0
-MATCH_MODES = ("intersects", "contains", "vertex")
+MATCH_MODES = ("intersects", "contains", "vertex", "union")
 
 
 def _with_cells(df: DataFrame, env: str, cell: float, prefix: str) -> DataFrame:
@@ -95,6 +95,10 @@ def circle_decision(mode: str, le: Column, circle: Column, radius: float) -> Col
     """
     if mode == "contains":
         return F.when(circle["cr"] < radius, F.lit(False))
+    if mode == "union":
+        # Settled only when containing is impossible; the count is then the intersects answer.
+        inter = circle_decision("intersects", le, circle, radius)
+        return F.when(inter == F.lit(False), F.lit(0)).when(inter & (circle["cr"] < radius), F.lit(1))
     d = G.point_line_distance(circle["cx"], circle["cy"], le)
 
     def decide(dist: Column) -> Column:
@@ -118,8 +122,9 @@ def _exact_batches(radius: float, mode: str, columns: list[str]):
                 le = [np.asarray(df["_lf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
                 re = [np.asarray(df["_rf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
                 keep[open_rows] = segments.match(le, re, radius, mode)
-            mask = keep.astype(bool)
-            yield df.loc[mask, columns]
+            copies = keep.astype(int)
+            # A pair is emitted once per copy (twice for a containing pair in the union).
+            yield df.loc[np.repeat(df.index.to_numpy(), copies), columns]
     return run
 
 
@@ -132,7 +137,9 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     ``parcels`` carries parcel_id, LandUse and geometry (srid 2263).
     Modes: ``intersects`` - the parcel region comes within the radius of the
     line; ``contains`` - the region holds the line's whole buffer;
-    ``vertex`` - some parcel vertex lies strictly within the radius.
+    ``vertex`` - some parcel vertex lies strictly within the radius;
+    ``union`` - the bag union of ``contains`` and ``intersects`` pairs from
+    one pass (a containing pair appears twice).
     Edges, envelopes and bounding circles are built once per row before the
     join, not once per candidate pair.  ``keep_geometry`` also returns
     ``_whole`` (the parcel lies wholly inside the buffer), ``_area`` (its
@@ -174,7 +181,7 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
             "_area", F.when(whole, ring_area_of_flat(F.col("_rf"))))
         ids = ids + ["_whole", "_area", "_lf", "_rf"]
         schema += ", _whole boolean, _area double, _lf array<double>, _rf array<double>"
-    staged = staged.filter(F.coalesce(F.col("_decided"), F.lit(True)))
+    staged = staged.filter(F.col("_decided").isNull() | (F.col("_decided").cast("int") > 0))
     return staged.mapInPandas(_exact_batches(radius, mode, ids), schema)
 
 

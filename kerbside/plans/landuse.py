@@ -55,7 +55,7 @@ def landuse_pairs_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_pairs(spark: SparkSession, data_dir: str, streets: DataFrame | None = None) -> DataFrame:
     """Bag union of containing and intersecting pairs: a containing parcel counts twice."""
-    return pairs(spark, data_dir, "contains", streets).unionByName(pairs(spark, data_dir, "intersects", streets))
+    return pairs(spark, data_dir, "union", streets)
 
 
 def landuse_pairs_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,7 @@ def build_stages(spark: SparkSession, data_dir: str, summed: bool = False,
     cleaned = spark.table(name["cleaned_streets"])
     _save(T.prune_uncounted(cleaned, counts), name["counted_streets"])
     parcels = tables.parcels(spark, data_dir)
-    if summed:
-        pair_rows = SP.street_parcel_pairs(cleaned, parcels, PL.RADIUS, "contains").unionByName(
-            SP.street_parcel_pairs(cleaned, parcels, PL.RADIUS, "intersects"))
-    else:
-        pair_rows = SP.street_parcel_pairs(cleaned, parcels, PL.RADIUS, "intersects")
+    pair_rows = SP.street_parcel_pairs(cleaned, parcels, PL.RADIUS, "union" if summed else "intersects")
     _save(pair_rows, name["landuse_pairs"])
     _save(L.landuse_shares(L.landuse_counts(spark.table(name["landuse_pairs"]))), name["landuse_shares"])
     enriched = L.enrich_segments(spark.table(name["cleaned_streets"]), spark.table(name["landuse_shares"]))

@@ -84,11 +84,18 @@ def write_raw_files(lines: DataFrame, path: str) -> None:
      .select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(path))
 
 
-def ingest(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write valid rows (Parquet partitioned by Yr), the quarantine and the raw CSV under ``out_dir``."""
+def ingest(lines: DataFrame, out_dir: str, writers_per_year: int = 8) -> dict[str, str]:
+    """Write valid rows (Parquet partitioned by Yr), the quarantine and the raw CSV under ``out_dir``.
+
+    Valid rows are shuffled on (Yr, a hash of their line) so each year is
+    written by ``writers_per_year`` tasks: a busy year is not left to one
+    task, and a task does not write a small file for every year.
+    """
     classified = parse_count_lines(lines)
     paths = {"valid": f"{out_dir}/counts", "quarantine": f"{out_dir}/quarantine", "raw": f"{out_dir}/raw_csv"}
-    valid_rows(classified).write.mode("overwrite").partitionBy("Yr").parquet(paths["valid"])
+    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(writers_per_year))
+    valid = valid_rows(classified)
+    valid.repartition(F.col("Yr"), salt).write.mode("overwrite").partitionBy("Yr").parquet(paths["valid"])
     quarantine_rows(classified).write.mode("overwrite").parquet(paths["quarantine"])
     write_raw_files(lines, paths["raw"])
     return paths

@@ -188,3 +188,9 @@ def test_percent_rounds_halves_up(spark):
     codes = spark.createDataFrame([(c, f"n{c}", "#000000") for c in L.CATEGORY_CODES], "code string, name string, color string")
     got = {r.code: (r.lots, r.percent) for r in L.landuse_summary(counts, codes).collect()}
     assert got["01"] == (1, 13) and got["02"] == (7, 88) and got["00"] == (0, 0) and len(got) == 12
+
+
+def test_union_mode_counts_containing_pairs_twice(spark, matching):
+    st, pa = matching
+    got = sorted(r.parcel_id for r in SP.street_parcel_pairs(st, pa, 150.0, "union", srid=2263).collect())
+    assert got == [1, 2, 4, 5, 5]

@@ -112,3 +112,11 @@ def test_column_predicates_agree_with_the_numpy_kernel(spark, folder):
     rfs = [np.array(r.rf).reshape(-1, 4) for r in rows]
     for mode, col in (("intersects", "i"), ("contains", "c"), ("vertex", "v")):
         assert list(segments.match(lfs, rfs, RADIUS, mode)) == [r[col] for r in rows]
+
+
+def test_union_pairs_are_contains_plus_intersects(spark, folder):
+    from collections import Counter
+    bag = Counter((r.record_no, r.parcel_id) for r in PL.union_pairs(spark, folder).collect())
+    inter = {(r.record_no, r.parcel_id) for r in PL.pairs(spark, folder, "intersects").collect()}
+    cont = {(r.record_no, r.parcel_id) for r in PL.pairs(spark, folder, "contains").collect()}
+    assert bag == Counter(list(inter) + list(cont))
