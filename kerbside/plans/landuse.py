@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions import geometry as G
 from kerbside.operators import areas as A
 from kerbside.operators import landuse as L
 from kerbside.operators import spatial as SP
@@ -118,8 +119,11 @@ def street_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_buffer_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buffer of each cleaned street as a Polygon geometry (srid 3857), with its area."""
-    return A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS)
+    """Buffer outline of each cleaned street (srid 3857) as WKT, with its vertex count and
+    the buffer area; the outline is null where it cannot be traced from scanlines."""
+    b = A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS)
+    return b.select("record_no", "Segment_ID", "buffer_area",
+                    G.vertex_count(F.col("buffer")).alias("n_vertices"), G.to_wkt(F.col("buffer")).alias("outline_wkt"))
 
 
 def clipped_parcel_areas(spark: SparkSession, data_dir: str) -> DataFrame:
