@@ -32,6 +32,35 @@ WHERE Segment_ID IS NOT NULL AND StreetWidt >= 8 AND Number_Tra >= 1
   AND Status IN ('2', 'NULL')
 """
 
+_LENGTH_SQL = """list_sum(list_transform(geometry.parts, lambda p: coalesce(list_sum(list_transform(
+           range(1, len(p)), lambda i: sqrt((p[i + 1].x - p[i].x) ** 2 + (p[i + 1].y - p[i].y) ** 2))), 0.0)))"""
+
+STREET_LENGTHS_SQL = f"""
+SELECT record_no, {_LENGTH_SQL} AS length_ft, SHAPE_Leng
+FROM street_segments
+"""
+
+SEGMENT_DEFAULTS_SQL = f"""
+WITH typed AS (
+  SELECT record_no, Segment_ID, TRY_CAST(trim(Number_Tra) AS DOUBLE) AS lanes, StreetWidt, SHAPE_Leng,
+         {_LENGTH_SQL} AS measured
+  FROM street_segments)
+SELECT record_no, Segment_ID,
+       coalesce(CASE WHEN lanes::VARCHAR ILIKE '%nan%' THEN NULL ELSE lanes END, 2.0) AS Number_Tra,
+       coalesce(CASE WHEN StreetWidt::VARCHAR ILIKE '%nan%' THEN NULL ELSE StreetWidt END, 30.0) AS StreetWidt,
+       coalesce(SHAPE_Leng, measured) AS SHAPE_Leng
+FROM typed
+"""
+
+PARCEL_VERTICES_SQL = """
+SELECT parcel_id, CAST(pi - 1 AS INTEGER) AS part_index, CAST(vi - 1 AS INTEGER) AS vertex_index,
+       geometry.parts[pi][vi].x AS x, geometry.parts[pi][vi].y AS y
+FROM parcels,
+     UNNEST(generate_series(1, len(geometry.parts))) AS t(pi),
+     UNNEST(generate_series(1, len(geometry.parts[pi]))) AS u(vi)
+WHERE geometry IS NOT NULL
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT record_no, Segment_ID, StreetWidt, Number_Tra FROM street_segments ORDER BY record_no LIMIT 3
 """

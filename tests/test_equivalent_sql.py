@@ -7,6 +7,9 @@ from tests.helpers import assert_same_bag, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     ("clean_streets", streets.clean_streets, streets.CLEAN_STREETS_SQL),
+    ("street_lengths", streets.street_lengths, streets.STREET_LENGTHS_SQL),
+    ("segment_defaults", streets.segment_defaults, streets.SEGMENT_DEFAULTS_SQL),
+    ("parcel_vertices", streets.parcel_vertices, streets.PARCEL_VERTICES_SQL),
     ("preview_rows", streets.preview_rows, streets.PREVIEW_ROWS_SQL),
     ("table_row_counts", streets.table_row_counts, streets.TABLE_ROW_COUNTS_SQL),
     ("calendar_features", traffic.calendar_features, traffic.CALENDAR_FEATURES_SQL),
