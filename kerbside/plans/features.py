@@ -51,9 +51,9 @@ def build_training_table(spark: SparkSession, data_dir: str, summed: bool = Fals
     return join_profile(profile, PL.enriched(spark, data_dir, streets, pair_rows))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header row, replacing this application's earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV with a header row; by default an existing ``path`` is an error."""
+    df.write.mode(mode).option("header", True).csv(path)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table, write it as CSV with a header, and return what was written."""
     path = f"{work_dir(spark)}/training_table.csv"
-    write_csv(build_training_table(spark, data_dir), path)
+    write_csv(build_training_table(spark, data_dir), path, mode="overwrite")
     return read_training_csv(spark, path)
 
 
@@ -71,7 +71,7 @@ def training_table_summed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction-summed, double-counting variant, each stage kept as a named table."""
     from kerbside.plans.stages import build_stages
 
-    stages = build_stages(spark, data_dir, summed=True, database="kerbside_stages_summed")
+    stages = build_stages(spark, data_dir, summed=True, database="kerbside_summed")
     path = f"{work_dir(spark)}/training_table_summed.csv"
-    write_csv(spark.table(stages["training_table"]), path)
+    write_csv(spark.table(stages["training_table"]), path, mode="overwrite")
     return read_training_csv(spark, path)

@@ -30,9 +30,16 @@ def _save(df: DataFrame, name: str) -> str:
     return name
 
 
+def stage_database(spark: SparkSession, prefix: str = "kerbside_stages") -> str:
+    """Database name for this application's stage tables, so no other run's tables are replaced."""
+    app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
+    return f"{prefix}_{app}".lower()
+
+
 def build_stages(spark: SparkSession, data_dir: str, summed: bool = False,
                  database: str = "kerbside_stages") -> dict[str, str]:
-    """Write the seven stage tables into ``database``; returns stage -> table name."""
+    """Write the seven stage tables into this application's ``database``; returns stage -> table name."""
+    database = stage_database(spark, database)
     location = f"{work_dir(spark)}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     name = {s: f"{database}.{s}" for s in STAGES}

@@ -78,24 +78,26 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == "invalid").select("file_name", "line_no", "line", "reason")
 
 
-def write_raw_files(lines: DataFrame, path: str) -> None:
+def write_raw_files(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Keep the raw CSV: each file's lines in line order, one folder per file name."""
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(path))
+     .select("file_name", "line").write.mode(mode).partitionBy("file_name").text(path))
 
 
-def ingest(lines: DataFrame, out_dir: str, writers_per_year: int = 8) -> dict[str, str]:
+def ingest(lines: DataFrame, out_dir: str, writers_per_year: int = 8, mode: str = "errorifexists") -> dict[str, str]:
     """Write valid rows (Parquet partitioned by Yr), the quarantine and the raw CSV under ``out_dir``.
 
     Valid rows are shuffled on (Yr, a hash of their line) so each year is
     written by ``writers_per_year`` tasks: a busy year is not left to one
-    task, and a task does not write a small file for every year.
+    task, and a task does not write a small file for every year.  ``mode``
+    is the save mode of all three outputs; by default an existing output is
+    an error, never replaced.
     """
     classified = parse_count_lines(lines)
     paths = {"valid": f"{out_dir}/counts", "quarantine": f"{out_dir}/quarantine", "raw": f"{out_dir}/raw_csv"}
     salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(writers_per_year))
     valid = valid_rows(classified)
-    valid.repartition(F.col("Yr"), salt).write.mode("overwrite").partitionBy("Yr").parquet(paths["valid"])
-    quarantine_rows(classified).write.mode("overwrite").parquet(paths["quarantine"])
-    write_raw_files(lines, paths["raw"])
+    valid.repartition(F.col("Yr"), salt).write.mode(mode).partitionBy("Yr").parquet(paths["valid"])
+    quarantine_rows(classified).write.mode(mode).parquet(paths["quarantine"])
+    write_raw_files(lines, paths["raw"], mode)
     return paths

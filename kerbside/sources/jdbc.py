@@ -52,8 +52,9 @@ def replace_layer(features: DataFrame, url: str, table: str, properties: dict[st
 
 
 def export_table_csv(spark: SparkSession, url: str, table: str, properties: dict[str, str], key: str,
-                     out: str, partitions: int = 64) -> None:
-    """Copy ``table`` to CSV with a header, reading ``partitions`` key ranges in parallel."""
+                     out: str, partitions: int = 64, mode: str = "errorifexists") -> None:
+    """Copy ``table`` to CSV with a header, reading ``partitions`` key ranges in parallel;
+    by default an existing ``out`` is an error."""
     bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
                              properties=properties).first()
     if bounds["lo"] is None:
@@ -62,4 +63,4 @@ def export_table_csv(spark: SparkSession, url: str, table: str, properties: dict
         reader = spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]),
                                  upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
                                  properties=properties)
-    reader.write.mode("overwrite").option("header", True).csv(out)
+    reader.write.mode(mode).option("header", True).csv(out)
