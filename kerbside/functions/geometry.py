@@ -126,11 +126,6 @@ def signed_ring_area_sum(geom: Column, fx=None, fy=None) -> Column:
     return F.aggregate(F.transform(geom["parts"], ring_area), F.lit(0.0), lambda acc, a: acc + a)
 
 
-def planar_area(geom: Column) -> Column:
-    """Area of a polygon: shells (clockwise) minus holes (counter-clockwise)."""
-    return F.abs(signed_ring_area_sum(geom))
-
-
 def spherical_area(geom: Column, src: int) -> Column:
     """Ground area in square metres on the web Mercator sphere.
 
@@ -173,11 +168,6 @@ def point_segment_distance2(px: Column, py: Column, e: Column) -> Column:
     return F.when(c1 <= 0, to_a).when(c1 >= c2, to_b).otherwise(inner)
 
 
-def point_segment_distance(px: Column, py: Column, e: Column) -> Column:
-    """Distance from (px, py) to the segment ``e`` (struct ax, ay, bx, by)."""
-    return F.sqrt(point_segment_distance2(px, py, e))
-
-
 def point_line_distance(px: Column, py: Column, line_edges: Column) -> Column:
     """Least distance from a point to any edge; null when there are no edges."""
     return F.sqrt(F.array_min(F.transform(line_edges, lambda e: point_segment_distance2(px, py, e))))
@@ -196,17 +186,6 @@ def segments_cross(e: Column, f: Column) -> Column:
     return ((o1 * o2) < 0) & ((o3 * o4) < 0)
 
 
-def segment_distance(e: Column, f: Column) -> Column:
-    """Distance between two segments: 0 when they cross, else the least endpoint distance."""
-    nearest_ends = F.least(
-        point_segment_distance2(f["ax"], f["ay"], e),
-        point_segment_distance2(f["bx"], f["by"], e),
-        point_segment_distance2(e["ax"], e["ay"], f),
-        point_segment_distance2(e["bx"], e["by"], f),
-    )
-    return F.when(segments_cross(e, f), F.lit(0.0)).otherwise(F.sqrt(nearest_ends))
-
-
 def point_in_rings(px: Column, py: Column, ring_edges: Column) -> Column:
     """Even-odd test over all ring edges: inside a shell and not inside a hole."""
 
@@ -238,20 +217,6 @@ def _any_crossing(line_edges: Column, ring_edges: Column) -> Column:
     return F.exists(line_edges, lambda e: F.exists(ring_edges, lambda f: segments_cross(e, f)))
 
 
-def line_polygon_distance(line: Column, line_edges: Column, ring_edges: Column) -> Column:
-    """Distance between a polyline and a polygon region (0 when they meet)."""
-    inside = F.exists(vertices(line), lambda v: point_in_rings(v["x"], v["y"], ring_edges))
-    least_gap = F.aggregate(
-        line_edges,
-        F.lit(float("inf")),
-        lambda acc, e: F.least(
-            acc,
-            F.aggregate(ring_edges, F.lit(float("inf")), lambda acc2, f: F.least(acc2, segment_distance(e, f))),
-        ),
-    )
-    return F.when(inside, F.lit(0.0)).otherwise(least_gap)
-
-
 def line_meets_polygon_within(line: Column, line_edges: Column, ring_edges: Column, radius: float) -> Column:
     """True when the polyline comes within ``radius`` of the polygon region.
 

@@ -52,13 +52,6 @@ def landuse_shares(counts: DataFrame, key: str = "Segment_ID") -> DataFrame:
     )
 
 
-def long_form(wide: DataFrame, value: str, key: str = "Segment_ID") -> DataFrame:
-    """Twelve rows per key, ``code`` 01..11 and 00, from the wide share-column layout."""
-    pairs = [F.struct(F.lit(code).alias("code"), F.col(col).alias(value))
-             for code, col in zip(CATEGORY_CODES, SHARE_COLUMNS)]
-    return wide.select(key, F.inline(F.array(*pairs)))
-
-
 def landuse_summary(counts: DataFrame, codes: DataFrame, key: str = "Segment_ID") -> DataFrame:
     """Long form per key: code, name, lots, share and whole percent (halves round up)."""
     total = sum((F.col(c) for c in SHARE_COLUMNS), F.lit(0)).alias("_total")

@@ -194,3 +194,10 @@ def test_union_mode_counts_containing_pairs_twice(spark, matching):
     st, pa = matching
     got = sorted(r.parcel_id for r in SP.street_parcel_pairs(st, pa, 150.0, "union", srid=2263).collect())
     assert got == [1, 2, 4, 5, 5]
+
+
+def test_point_geometry_and_wkt(spark):
+    df = spark.createDataFrame([(-74.0, 40.5)], "lon double, lat double")
+    g = G.make_point(F.col("lon"), F.col("lat"), 4326)
+    r = df.select(g.alias("g"), G.to_wkt(g).alias("w"), G.vertex_count(g).alias("n")).first()
+    assert (r.g.kind, r.g.srid, r.n, r.w) == ("Point", 4326, 1, "POINT (-74.0 40.5)")
