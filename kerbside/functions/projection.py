@@ -89,6 +89,30 @@ def lcc_forward(lon: Column, lat: Column) -> tuple[Column, Column]:
     return x, y
 
 
+def _lcc_inverse_radians(x: Column, y: Column) -> tuple[Column, Column]:
+    """srid 2263 x, y in US feet to longitude and latitude in radians."""
+    c = _LCC
+    dx = x * US_SURVEY_FOOT_M - LCC_FALSE_EASTING_M
+    dy = F.lit(c["rho0"] + LCC_FALSE_NORTHING_M) - y * US_SURVEY_FOOT_M
+    theta = F.atan2(dx, dy)
+    t = F.pow(F.hypot(dx, dy) / c["aF"], 1 / c["n"])
+    chi = F.lit(math.pi / 2) - F.atan(t) * 2
+    phi = let(chi, lambda x_: (
+        x_
+        + F.sin(x_ * 2) * c["c2"]
+        + F.sin(x_ * 4) * c["c4"]
+        + F.sin(x_ * 6) * c["c6"]
+        + F.sin(x_ * 8) * c["c8"]
+    ))
+    return theta / c["n"] + math.radians(LCC_CENTRAL_MERIDIAN), phi
+
+
+def lcc_to_mercator(x: Column, y: Column) -> tuple[Column, Column]:
+    """srid 2263 straight to srid 3857, without passing through degrees."""
+    lam, phi = _lcc_inverse_radians(x, y)
+    return lam * MERCATOR_RADIUS, F.log(F.tan(phi / 2 + math.pi / 4)) * MERCATOR_RADIUS
+
+
 def lcc_inverse(x: Column, y: Column) -> tuple[Column, Column]:
     """srid 2263 x, y in US feet to longitude, latitude in degrees."""
     c = _LCC
@@ -147,5 +171,7 @@ def project_xy(x: Column, y: Column, src: int, dst: int) -> tuple[Column, Column
     """Convert coordinates between any two of srid 4326, 3857 and 2263."""
     if src == dst:
         return x, y
+    if (src, dst) == (NY_LONG_ISLAND_FT, WEB_MERCATOR):
+        return lcc_to_mercator(x, y)
     lon, lat = to_lonlat(x, y, src)
     return from_lonlat(lon, lat, dst)

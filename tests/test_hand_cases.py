@@ -201,3 +201,12 @@ def test_point_geometry_and_wkt(spark):
     g = G.make_point(F.col("lon"), F.col("lat"), 4326)
     r = df.select(g.alias("g"), G.to_wkt(g).alias("w"), G.vertex_count(g).alias("n")).first()
     assert (r.g.kind, r.g.srid, r.n, r.w) == ("Point", 4326, 1, "POINT (-74.0 40.5)")
+
+
+def test_direct_state_plane_to_mercator_matches_the_two_step_path(spark):
+    df = spark.createDataFrame([(984250.0, 0.0), (982586.634, 198968.82), (1067000.0, 250000.0)], "x double, y double")
+    dx, dy = P.lcc_to_mercator(F.col("x"), F.col("y"))
+    lon, lat = P.lcc_inverse(F.col("x"), F.col("y"))
+    mx, my = P.mercator_forward(lon, lat)
+    for r in df.select(dx.alias("a"), dy.alias("b"), mx.alias("c"), my.alias("d")).collect():
+        assert r.a == pytest.approx(r.c, abs=1e-6) and r.b == pytest.approx(r.d, abs=1e-6)
