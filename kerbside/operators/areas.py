@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
@@ -28,10 +28,6 @@ BUFFER_SCANLINES = 512
 CLIP_SCANLINES = 256
 
 
-def flat_edges(edges: Column) -> Column:
-    return F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
-
-
 def _buffer_batches(radius: float, n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in batches:
@@ -61,7 +57,7 @@ def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid:
     """
     lines = streets.filter(F.col("geometry").isNotNull()).select(
         "record_no", "Segment_ID",
-        flat_edges(G.edges(G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid))).alias("_edges"),
+        SP.flat_edges(G.edges(G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid))).alias("_edges"),
     )
     out = lines.mapInPandas(
         _buffer_batches(radius, scanlines),

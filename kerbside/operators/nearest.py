@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
-from kerbside.operators.spatial import _non_null, grid_candidates, points_near_lines
+from kerbside.operators.spatial import non_null_envelope, grid_candidates, points_near_lines
 from kerbside.session import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["record_no", "Segment_ID"]
@@ -56,7 +56,7 @@ def nearest_within(points: DataFrame, lines: DataFrame, max_distance: float) ->
         F.struct((F.col("px") - r).alias("minx"), (F.col("py") - r).alias("miny"),
                  (F.col("px") + r).alias("maxx"), (F.col("py") + r).alias("maxy")),
     )
-    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", _non_null(G.envelope(F.col("_line"))))
+    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", non_null_envelope(G.envelope(F.col("_line"))))
     cand = grid_candidates(pts, lns, max(r, 1.0))
     e = F.col("_renv")
     px, py = F.col("px"), F.col("py")

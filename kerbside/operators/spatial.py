@@ -6,9 +6,13 @@ cells their (padded) envelopes cover and joined on the cell key, an
 ordinary shuffled or broadcast equi-join that Catalyst and AQE plan like
 any other.  A candidate pair is kept only in the cell holding the
 lower-left corner of the overlap of the two envelopes, so each pair is
-emitted exactly once without a second shuffle to deduplicate.  The exact
-geometric predicate then runs on the surviving candidates as JVM
-higher-order-function expressions.
+emitted exactly once without a second shuffle to deduplicate.
+
+Most street-parcel candidates are then settled by the parcel's bounding
+circle with one point-to-line distance (a column expression); the rest
+get the exact edge-by-edge test in a vectorised numpy kernel over Arrow
+batches (``kerbside.functions.segments``).  Point-line search computes
+exact distances as column expressions after an envelope-bound filter.
 
 Large parcels span many cells and dense cells make uneven partitions;
 adaptive query execution splits skewed join partitions at run time.
@@ -60,14 +64,14 @@ def grid_candidates(left: DataFrame, right: DataFrame, cell: float,
     return joined.filter(overlap & owner).drop("_lcx", "_lcy", "_rcx", "_rcy")
 
 
-def _non_null(env: Column, keys=("minx", "miny", "maxx", "maxy")) -> Column:
+def non_null_envelope(env: Column, keys=("minx", "miny", "maxx", "maxy")) -> Column:
     """The struct with fields declared non-null (rows with a null geometry are filtered out
     beforehand).  Non-null fields stop the optimizer from inferring not-null filters on
     them and pushing copies of the whole geometry expression below the projection."""
     return F.struct(*[F.coalesce(env[k], F.lit(0.0)).alias(k) for k in keys])
 
 
-def _pad(env: Column, r: float) -> Column:
+def pad_envelope(env: Column, r: float) -> Column:
     return F.struct(
         (env["minx"] - r).alias("minx"), (env["miny"] - r).alias("miny"),
         (env["maxx"] + r).alias("maxx"), (env["maxy"] + r).alias("maxy"),
@@ -81,7 +85,7 @@ def bounding_circle(geom: Column) -> Column:
         cc["x"].alias("cx"), cc["y"].alias("cy"),
         F.array_max(F.transform(G.vertices(geom), lambda v: F.hypot(v["x"] - cc["x"], v["y"] - cc["y"]))).alias("cr"),
     ))
-    return _non_null(circle, ("cx", "cy", "cr"))
+    return non_null_envelope(circle, ("cx", "cy", "cr"))
 
 
 def circle_decision(mode: str, le: Column, circle: Column, radius: float) -> Column:
@@ -108,7 +112,7 @@ def circle_decision(mode: str, le: Column, circle: Column, radius: float) -> Col
     return let(d, decide)
 
 
-def _flat(edges: Column) -> Column:
+def flat_edges(edges: Column) -> Column:
     return F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
 
 
@@ -153,14 +157,14 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
         G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_line"),
     ).select(
         "record_no", "Segment_ID", "_line", G.edges(F.col("_line")).alias("_le"),
-        _non_null(_pad(G.envelope(F.col("_line")), radius)).alias("_lenv"),
+        non_null_envelope(pad_envelope(G.envelope(F.col("_line")), radius)).alias("_lenv"),
     )
     polys = parcels.filter(F.col("geometry").isNotNull()).select(
         F.col("parcel_id"), F.col("LandUse"),
         G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_poly"),
     ).select(
         "parcel_id", "LandUse", G.edges(F.col("_poly")).alias("_re"),
-        _non_null(G.envelope(F.col("_poly"))).alias("_renv"), bounding_circle(F.col("_poly")).alias("_circle"),
+        non_null_envelope(G.envelope(F.col("_poly"))).alias("_renv"), bounding_circle(F.col("_poly")).alias("_circle"),
     )
     cand = grid_candidates(lines, polys, cell)
     decided = circle_decision(mode, F.col("_le"), F.col("_circle"), radius)
@@ -171,8 +175,8 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     ship = decided.isNull() | F.lit(keep_geometry)
     staged = cand.select(
         *ids, decided.alias("_decided"),
-        F.when(ship, _flat(F.col("_le"))).alias("_lf"),
-        F.when(ship, _flat(F.col("_re"))).alias("_rf"),
+        F.when(ship, flat_edges(F.col("_le"))).alias("_lf"),
+        F.when(ship, flat_edges(F.col("_re"))).alias("_rf"),
     )
     if keep_geometry:
         # A pair the circle accepts lies wholly inside the buffer; its area is the parcel's.
@@ -207,7 +211,7 @@ def points_near_lines(points: DataFrame, lines: DataFrame, radius: float,
         F.struct((F.col("px") - radius).alias("minx"), (F.col("py") - radius).alias("miny"),
                  (F.col("px") + radius).alias("maxx"), (F.col("py") + radius).alias("maxy")),
     )
-    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", _non_null(G.envelope(F.col("_line"))))
+    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", non_null_envelope(G.envelope(F.col("_line"))))
     cand = grid_candidates(pts, lns, cell)
     dist = G.point_line_distance(F.col("px"), F.col("py"), G.edges(F.col("_line")))
     return cand.withColumn("distance", dist).filter(F.col("distance") <= radius).drop("_lenv", "_renv")

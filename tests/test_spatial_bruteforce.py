@@ -99,10 +99,10 @@ def test_column_predicates_agree_with_the_numpy_kernel(spark, folder):
     polys = parcels.select("parcel_id", G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, P.WEB_MERCATOR).alias("p"))
     le, re = G.edges(F.col("l")), G.edges(F.col("p"))
     near = SP.grid_candidates(
-        lines.withColumn("_lenv", SP._non_null(SP._pad(G.envelope(F.col("l")), 400.0))),
-        polys.withColumn("_renv", SP._non_null(G.envelope(F.col("p")))), 800.0)
+        lines.withColumn("_lenv", SP.non_null_envelope(SP.pad_envelope(G.envelope(F.col("l")), 400.0))),
+        polys.withColumn("_renv", SP.non_null_envelope(G.envelope(F.col("p")))), 800.0)
     rows = near.select(
-        SP._flat(le).alias("lf"), SP._flat(re).alias("rf"),
+        SP.flat_edges(le).alias("lf"), SP.flat_edges(re).alias("rf"),
         G.line_meets_polygon_within(F.col("l"), le, re, RADIUS).alias("i"),
         G.polygon_contains_buffer(F.col("l"), le, re, RADIUS).alias("c"),
         G.polygon_vertex_within(re, le, RADIUS).alias("v"),
