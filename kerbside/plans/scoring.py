@@ -102,9 +102,19 @@ def segment_by_id(spark: SparkSession, data_dir: str, tolerance_ft: float = CENT
     return _segment_matches(spark, data_dir, tolerance_ft)
 
 
-def street_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model street inputs of every cleaned record: enriched shares and scoring defaults."""
-    enriched = PL.enriched(spark, data_dir)
+def street_inputs(spark: SparkSession, data_dir: str, segment_ids: DataFrame | None = None) -> DataFrame:
+    """Model street inputs of cleaned records: enriched shares and scoring defaults.
+
+    With ``segment_ids`` (a Segment_ID column), only records of those
+    segments are described, so the spatial join runs for the streets that
+    requests actually landed on; shares pool by Segment_ID, so the rows
+    are the same as without the restriction.
+    """
+    streets = S.clean_streets(tables.streets(spark, data_dir))
+    if segment_ids is not None:
+        streets = streets.join(segment_ids.select("Segment_ID").filter(F.col("Segment_ID").isNotNull()),
+                               "Segment_ID", "left_semi")
+    enriched = PL.enriched(spark, data_dir, streets)
     filled = S.segment_defaults(enriched).select("record_no", "Number_Tra", "StreetWidt", "SHAPE_Leng")
     return enriched.select("record_no", *SHARE_COLUMNS).join(filled, "record_no")
 
@@ -112,7 +122,10 @@ def street_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_located(spark: SparkSession, data_dir: str, located: DataFrame) -> DataFrame:
     """Score requests that have a ``record_no`` (or null) chosen; adds ``predicted_level``."""
     parsed = R.parse_requests(tables.requests(spark, data_dir)).select("request_id", "Season", "HH", "IsWeekend")
-    inputs = located.join(parsed, "request_id", "left").join(street_inputs(spark, data_dir), "record_no", "left")
+    chosen = located.filter(F.col("record_no").isNotNull()).select("record_no")
+    ids = S.clean_streets(tables.streets(spark, data_dir)).join(chosen, "record_no", "left_semi").select("Segment_ID")
+    streets = street_inputs(spark, data_dir, ids)
+    inputs = located.join(parsed, "request_id", "left").join(streets, "record_no", "left")
     found = inputs.filter(F.col("record_no").isNotNull())
     scored = M.predict(saved_model(spark, data_dir), found).select("request_id", M.PREDICTION)
     return located.join(scored, "request_id", "left")

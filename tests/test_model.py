@@ -88,3 +88,14 @@ def test_train_roundtrip_and_scoring(spark, small_dir):
     assert ready and all(r.level in M.LEVELS and r.message.endswith(r.level) for r in ready)
     loc = SC.score_locations(spark, small_dir).collect()
     assert all((r.status == "ok") == (r.level is not None) for r in loc)
+
+
+def test_scoring_restricted_to_chosen_streets_matches_full_enrichment(spark, small_dir):
+    from kerbside.operators import requests as R
+    from kerbside.sources import tables
+    got = {r.request_id: r.level for r in SC.score_locations(spark, small_dir).collect()}
+    located = SC.nearest_street(spark, small_dir).select("request_id", "record_no")
+    parsed = R.parse_requests(tables.requests(spark, small_dir)).select("request_id", "Season", "HH", "IsWeekend")
+    inputs = located.join(parsed, "request_id").join(SC.street_inputs(spark, small_dir), "record_no")
+    want = {r.request_id: r[M.PREDICTION] for r in M.predict(PM.saved_model(spark, small_dir), inputs).collect()}
+    assert got == want
