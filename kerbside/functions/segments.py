@@ -108,3 +108,16 @@ def _match_chunk(line_edges, ring_edges, L, R, radius, mode):
     inside_all = np.bincount(line_pair, weights=start_in & end_in, minlength=k) == L
     too_close = any_per_pair((ring_vertex < r2) | (line_vertex < r2) | cross)
     return inside_all & ~too_close & (L > 0)
+
+
+def point_line_distances(px: np.ndarray, py: np.ndarray, line_edges: list[np.ndarray]) -> np.ndarray:
+    """Distance from each point to its own line (all edges of all parts); inf for no edges."""
+    counts = np.array([len(e) for e in line_edges], dtype=np.int64)
+    out = np.full(len(line_edges), np.inf)
+    if counts.sum() == 0:
+        return out
+    edges = np.concatenate([e for e in line_edges if len(e)])
+    owner = np.repeat(np.arange(len(line_edges)), counts)
+    d2 = _pt_seg_d2(px[owner], py[owner], edges[:, 0], edges[:, 1], edges[:, 2], edges[:, 3])
+    np.minimum.at(out, owner, d2)
+    return np.sqrt(out)

@@ -10,12 +10,15 @@ checkpointed, keeping lineage short should an executor be lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
-from kerbside.operators.spatial import non_null_envelope, grid_candidates, points_near_lines
+from kerbside.functions import segments
+from kerbside.operators.spatial import flat_edges, grid_candidates, non_null_envelope
 from kerbside.session import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["record_no", "Segment_ID"]
@@ -28,10 +31,45 @@ def street_lines(streets: DataFrame, srid: int) -> DataFrame:
     )
 
 
+PAIR_SCHEMA = "point_id bigint, record_no bigint, Segment_ID bigint, distance double"
+
+
+def _distance_batches(radius: float):
+    """Exact point-to-line distances of each Arrow batch of candidates, kept when within radius."""
+    def run(batches):
+        for df in batches:
+            edges = [np.asarray(f, dtype=float).reshape(-1, 4) for f in df["_lf"]]
+            d = segments.point_line_distances(df["px"].to_numpy(float), df["py"].to_numpy(float), edges)
+            keep = d <= radius
+            yield pd.DataFrame({"point_id": df["point_id"][keep], "record_no": df["record_no"][keep],
+                                "Segment_ID": df["Segment_ID"][keep], "distance": d[keep]})
+    return run
+
+
+def _candidates(points: DataFrame, lines: DataFrame, radius: float) -> DataFrame:
+    """(point, line) pairs whose padded point box meets the line's envelope, with flat line edges."""
+    r = radius
+    pts = points.select("point_id", "px", "py").withColumn(
+        "_lenv",
+        F.struct((F.col("px") - r).alias("minx"), (F.col("py") - r).alias("miny"),
+                 (F.col("px") + r).alias("maxx"), (F.col("py") + r).alias("maxy")),
+    )
+    lns = lines.filter(F.col("_line").isNotNull()).select(
+        *LINE_COLUMNS, non_null_envelope(G.envelope(F.col("_line"))).alias("_renv"),
+        flat_edges(G.edges(F.col("_line"))).alias("_lf"),
+    )
+    return grid_candidates(pts, lns, max(r, 1.0))
+
+
 def lines_within(points: DataFrame, lines: DataFrame, radius: float) -> DataFrame:
-    """All (point, line) pairs within ``radius``: point_id, record_no, Segment_ID, distance."""
-    pairs = points_near_lines(points.select("point_id", "px", "py"), lines, radius)
-    return pairs.select("point_id", *LINE_COLUMNS, "distance")
+    """All (point, line) pairs within ``radius``: point_id, record_no, Segment_ID, distance.
+
+    Line edges are flattened once per line before the grid join; exact
+    distances for a whole Arrow batch of candidates are computed together
+    in numpy.
+    """
+    cand = _candidates(points, lines, radius).select("point_id", "px", "py", *LINE_COLUMNS, "_lf")
+    return cand.mapInPandas(_distance_batches(radius), PAIR_SCHEMA)
 
 
 def _pick_nearest(pairs: DataFrame) -> DataFrame:
@@ -42,36 +80,8 @@ def _pick_nearest(pairs: DataFrame) -> DataFrame:
 
 
 def nearest_within(points: DataFrame, lines: DataFrame, max_distance: float) -> DataFrame:
-    """Nearest line within ``max_distance`` per point; points with none are absent.
-
-    Each candidate line's envelope gives two plain-arithmetic bounds on its
-    distance: no nearer than the envelope, no farther than the envelope's
-    farthest corner.  A point's answer is at most the least such upper
-    bound over its candidates, so only candidates whose lower bound is
-    within it go on to the exact point-to-edge distance.
-    """
-    r = max_distance
-    pts = points.select("point_id", "px", "py").withColumn(
-        "_lenv",
-        F.struct((F.col("px") - r).alias("minx"), (F.col("py") - r).alias("miny"),
-                 (F.col("px") + r).alias("maxx"), (F.col("py") + r).alias("maxy")),
-    )
-    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", non_null_envelope(G.envelope(F.col("_line"))))
-    cand = grid_candidates(pts, lns, max(r, 1.0))
-    e = F.col("_renv")
-    px, py = F.col("px"), F.col("py")
-    gap_x = F.greatest(e["minx"] - px, px - e["maxx"], F.lit(0.0))
-    gap_y = F.greatest(e["miny"] - py, py - e["maxy"], F.lit(0.0))
-    reach_x = F.greatest(F.abs(px - e["minx"]), F.abs(px - e["maxx"]))
-    reach_y = F.greatest(F.abs(py - e["miny"]), F.abs(py - e["maxy"]))
-    bounded = (
-        cand.withColumn("_low", F.hypot(gap_x, gap_y))
-        .withColumn("_best_high", F.min(F.hypot(reach_x, reach_y)).over(Window.partitionBy("point_id")))
-        .filter((F.col("_low") <= F.col("_best_high")) & (F.col("_low") <= r))
-    )
-    dist = G.point_line_distance(px, py, G.edges(F.col("_line")))
-    pairs = bounded.withColumn("distance", dist).filter(F.col("distance") <= r)
-    return _pick_nearest(pairs.select("point_id", *LINE_COLUMNS, "distance"))
+    """Nearest line within ``max_distance`` per point; points with none are absent."""
+    return _pick_nearest(lines_within(points, lines, max_distance))
 
 
 def nearest(points: DataFrame, lines: DataFrame, start_radius: float = 500.0,

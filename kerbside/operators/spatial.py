@@ -11,8 +11,8 @@ emitted exactly once without a second shuffle to deduplicate.
 Most street-parcel candidates are then settled by the parcel's bounding
 circle with one point-to-line distance (a column expression); the rest
 get the exact edge-by-edge test in a vectorised numpy kernel over Arrow
-batches (``kerbside.functions.segments``).  Point-line search computes
-exact distances as column expressions after an envelope-bound filter.
+batches (``kerbside.functions.segments``); point-line search
+(``kerbside.operators.nearest``) computes its exact distances the same way.
 
 Large parcels span many cells and dense cells make uneven partitions;
 adaptive query execution splits skewed join partitions at run time.
@@ -195,23 +195,3 @@ def ring_area_of_flat(flat: Column) -> Column:
     twice = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + (
         F.get(flat, i * 4) * F.get(flat, i * 4 + 3) - F.get(flat, i * 4 + 2) * F.get(flat, i * 4 + 1)))
     return F.abs(twice) / 2
-
-
-def points_near_lines(points: DataFrame, lines: DataFrame, radius: float,
-                      cell: float | None = None) -> DataFrame:
-    """Every (point, line) pair within ``radius``, with ``distance``.
-
-    ``points`` has an id column ``point_id`` and coordinates ``px``, ``py``;
-    ``lines`` has ``line_id`` columns of its own and a geometry ``_line``
-    already in the points' coordinate system.
-    """
-    cell = cell or max(radius, 1.0)
-    pts = points.withColumn(
-        "_lenv",
-        F.struct((F.col("px") - radius).alias("minx"), (F.col("py") - radius).alias("miny"),
-                 (F.col("px") + radius).alias("maxx"), (F.col("py") + radius).alias("maxy")),
-    )
-    lns = lines.filter(F.col("_line").isNotNull()).withColumn("_renv", non_null_envelope(G.envelope(F.col("_line"))))
-    cand = grid_candidates(pts, lns, cell)
-    dist = G.point_line_distance(F.col("px"), F.col("py"), G.edges(F.col("_line")))
-    return cand.withColumn("distance", dist).filter(F.col("distance") <= radius).drop("_lenv", "_renv")
