@@ -33,3 +33,35 @@ def test_pairs_do_not_depend_on_shuffle_partitions(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_landuse_aggregates_follow_the_pairs(spark, odd_dir):
+    from kerbside.schemas import LANDUSE_CODES
+
+    pairs = PL.landuse_pairs_intersects(spark, odd_dir).collect()
+    counts = {}
+    for p in pairs:
+        code = p.LandUse if p.LandUse in LANDUSE_CODES else "00"
+        counts.setdefault(p.Segment_ID, Counter())[code] += 1
+    wide = {r.Segment_ID: r for r in PL.landuse_counts(spark, odd_dir).collect()}
+    assert set(wide) == set(counts)
+    for seg, c in counts.items():
+        assert [wide[seg][f"LandUse_{k}"] for k in LANDUSE_CODES] + [wide[seg]["LandUse_NULL"]] == \
+            [c[k] for k in LANDUSE_CODES] + [c["00"]]
+    summary = PL.landuse_summary(spark, odd_dir).collect()
+    assert len(summary) == 12 * len(counts)
+    for r in summary:
+        total = sum(counts[r.Segment_ID].values())
+        assert r.lots == counts[r.Segment_ID][r.code]
+        assert abs(r.share - r.lots / total) < 1e-12
+        assert r.percent == (200 * r.lots + total) // (2 * total)
+    enriched = {r.record_no: r for r in PL.enrich_segments(spark, odd_dir).collect()}
+    clean = {r.record_no: r.Segment_ID for r in S.clean_streets(tables.streets(spark, odd_dir)).collect()}
+    assert set(enriched) == set(clean)
+    for rec, seg in clean.items():
+        e = enriched[rec]
+        if seg in counts:
+            total = sum(counts[seg].values())
+            assert abs(e.LandUse_01 - counts[seg]["01"] / total) < 1e-12
+        else:
+            assert e.LandUse_01 is None and e.LandUse_NULL is None
