@@ -1,60 +1,84 @@
-"""A keyed table kept as immutable versions plus a commit log.
-
-Each merge writes the whole new version to a fresh folder and then appends
-one row (batch key, version folder, sequence number) to the commit log; the
-current table is the version of the latest log row.  A merge whose batch
-key is already in the log is skipped, so a retried batch is a no-op, and a
-merge that died before logging leaves only an unreferenced folder.  Nothing
-is ever deleted or overwritten, and each version's lineage starts at a
-Parquet scan.
+"""A keyed table kept as immutable, hash-bucketed versions plus a commit log.
+
+Rows are spread over ``buckets`` by a hash of the key column.  A merge
+rewrites only the buckets its updates touch: it reads their current
+contents, merges, and writes them (partitioned by bucket) to a fresh
+version folder; then it appends one row to the commit log (batch key,
+version folder, sequence number, buckets written).  The current table is,
+for every bucket, the latest version that wrote it.  A merge whose batch
+key is already in the log is skipped, so a retried batch is a no-op, and
+a merge that died before logging leaves only an unreferenced folder.
+Nothing is ever deleted or overwritten, and each version's lineage starts
+at a Parquet scan.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "batch_key string, version string, seq bigint"
+LOG_SCHEMA = "batch_key string, version string, seq bigint, buckets array<int>"
+BUCKET = "bucket"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.buckets = buckets
         self.log_path = f"{self.root}/_commits"
 
+    def bucket_of(self, df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(df[self.key]), F.lit(self.buckets)).cast("int")
+
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _latest(self):
-        return self.log().orderBy(F.desc("seq")).first()
-
     def committed(self, batch_key: str) -> bool:
         return not self.log().filter(F.col("batch_key") == batch_key).isEmpty()
 
-    def current(self) -> DataFrame:
-        last = self._latest()
-        if last is None:
+    def _latest(self) -> tuple[dict[int, str], int]:
+        """Latest version folder of every bucket, and the next sequence number."""
+        rows = self.log().orderBy("seq").collect()
+        latest = {}
+        for r in rows:
+            for b in r["buckets"]:
+                latest[b] = r["version"]
+        return latest, (rows[-1]["seq"] + 1 if rows else 0)
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        latest, _ = self._latest()
+        paths = [f"{self.root}/{v}/{BUCKET}={b}" for b, v in sorted(latest.items())
+                 if buckets is None or b in buckets]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{last['version']}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, batch_key: str, new_table: DataFrame) -> bool:
-        """Write ``new_table`` as the next version under ``batch_key``; False if already committed."""
+    def commit(self, batch_key: str, updates: DataFrame,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``updates`` into the buckets they touch as ``merge(current, updates)``;
+        False (and nothing written) if ``batch_key`` was already committed."""
         if self.committed(batch_key):
             return False
-        last = self._latest()
-        seq = 0 if last is None else last["seq"] + 1
+        touched = sorted(r[0] for r in updates.select(self.bucket_of(updates)).distinct().collect())
+        if not touched:
+            return False
+        _, seq = self._latest()
         version = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
-        new_table.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self.spark.createDataFrame([(batch_key, version, seq)], LOG_SCHEMA).coalesce(1).write.mode(
+        merged = merge(self.current(touched), updates)
+        merged.withColumn(BUCKET, self.bucket_of(merged)).write.mode("errorifexists").partitionBy(BUCKET).parquet(
+            f"{self.root}/{version}")
+        self.spark.createDataFrame([(batch_key, version, seq, touched)], LOG_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self.log_path)
         return True
 

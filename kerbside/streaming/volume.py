@@ -43,14 +43,14 @@ def merge_batches(spark: SparkSession, counts: DataFrame, store_root: str, batch
 
     A batch already recorded in the store's commit log is skipped.
     """
-    store = VersionedTable(spark, store_root, PROFILE_SCHEMA)
+    store = VersionedTable(spark, store_root, PROFILE_SCHEMA, key="SegmentID")
     values = [r[0] for r in counts.select(batch_column).distinct().orderBy(batch_column).collect()]
     for v in values:
         key = f"{batch_column}={v}"
         if store.committed(key):
             continue
         batch = partial_profile(counts.filter(F.col(batch_column) == v))
-        store.commit(key, add_profiles(store.current(), batch))
+        store.commit(key, batch, add_profiles)
     return store
 
 
@@ -69,12 +69,13 @@ def profile_stream(spark: SparkSession, source_dir: str, store_root: str, checkp
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counts = reader.parquet(source_dir)
-    store = VersionedTable(spark, store_root, PROFILE_SCHEMA)
+    store = VersionedTable(spark, store_root, PROFILE_SCHEMA, key="SegmentID")
+
+    def replace(current: DataFrame, updates: DataFrame) -> DataFrame:
+        return replace_rows(current, updates, PROFILE_KEYS)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        key = f"batch={batch_id}"
-        if not store.committed(key):
-            store.commit(key, replace_rows(store.current(), updates.select(*PROFILE_COLUMNS), PROFILE_KEYS))
+        store.commit(f"batch={batch_id}", updates.select(*PROFILE_COLUMNS), replace)
 
     writer = (partial_profile(counts).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

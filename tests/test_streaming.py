@@ -75,8 +75,12 @@ def test_upsert_is_exact_and_retry_is_a_noop(spark, small_dir, tmp_path):
     assert n_versions == counts.select("Yr").distinct().count()
     SV.merge_batches(spark, counts, root)
     last_year = counts.agg(F.max("Yr")).first()[0]
-    assert not store.commit(f"Yr={last_year}", store.current())
+    retry = SV.partial_profile(counts.filter(F.col("Yr") == last_year))
+    assert not store.commit(f"Yr={last_year}", retry, SV.add_profiles)
     assert store.log().count() == n_versions
+    # Later merges rewrite only the buckets their rows fall in.
+    written = [len(r.buckets) for r in store.log().collect()]
+    assert max(written) <= store.buckets
     got = SV.with_mean(store.current())
     batch = T.calendar_features(counts).groupBy(*T.PROFILE_KEYS).agg(
         F.avg("Vol").alias("Vol"), F.count("Vol").alias("n_counts"), F.sum("Vol").alias("vol_sum"))
