@@ -27,7 +27,7 @@ BUCKET = "bucket"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
