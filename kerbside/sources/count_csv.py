@@ -44,7 +44,7 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
     """Classify lines: adds ``status`` (valid / invalid), ``reason`` and typed count columns."""
     text = F.regexp_replace(F.col("line"), f"^{BOM}", "")
     kept = lines.withColumn("_text", text).filter(
-        (F.trim(F.col("_text")) != "") & (F.col("_text") != HEADER)
+        ~F.col("_text").rlike(r"^\s*$") & (F.col("_text") != HEADER)
     )
     parsed = kept.withColumn("_f", F.from_csv(F.col("_text"), _RAW_SCHEMA, _CSV_OPTIONS)).withColumn(
         "_n", _field_count(F.col("_text")))

@@ -24,6 +24,7 @@ def test_count_csv_lines(spark):
         ("a.csv", 8, "12,Queens,2021,3,1,8,30,4,5,POINT (1 2),x,y,z,"),
         ("a.csv", 9, ""),
         ("a.csv", 10, "   "),
+        ("a.csv", 11, "\t \t"),
     ]
     df = spark.createDataFrame([(i, f, n, t) for i, (f, n, t) in enumerate(lines)],
                                "line_id bigint, file_name string, line_no int, line string")
