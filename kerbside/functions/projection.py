@@ -73,12 +73,12 @@ def _lcc_constants() -> dict[str, float]:
     }
 
 
-_LCC = _lcc_constants()
+LCC_CONSTANTS = _lcc_constants()
 
 
 def lcc_forward(lon: Column, lat: Column) -> tuple[Column, Column]:
     """Longitude, latitude in degrees to srid 2263 x, y in US feet."""
-    c = _LCC
+    c = LCC_CONSTANTS
     phi = F.radians(lat)
     es = F.sin(phi) * c["e"]
     t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - es) / (1 + es), c["e"] / 2)
@@ -91,7 +91,7 @@ def lcc_forward(lon: Column, lat: Column) -> tuple[Column, Column]:
 
 def _lcc_inverse_radians(x: Column, y: Column) -> tuple[Column, Column]:
     """srid 2263 x, y in US feet to longitude and latitude in radians."""
-    c = _LCC
+    c = LCC_CONSTANTS
     dx = x * US_SURVEY_FOOT_M - LCC_FALSE_EASTING_M
     dy = F.lit(c["rho0"] + LCC_FALSE_NORTHING_M) - y * US_SURVEY_FOOT_M
     theta = F.atan2(dx, dy)
@@ -115,7 +115,7 @@ def lcc_to_mercator(x: Column, y: Column) -> tuple[Column, Column]:
 
 def lcc_inverse(x: Column, y: Column) -> tuple[Column, Column]:
     """srid 2263 x, y in US feet to longitude, latitude in degrees."""
-    c = _LCC
+    c = LCC_CONSTANTS
     dx = x * US_SURVEY_FOOT_M - LCC_FALSE_EASTING_M
     dy = F.lit(c["rho0"]) - (y * US_SURVEY_FOOT_M - LCC_FALSE_NORTHING_M)
     rho = F.sqrt(dx * dx + dy * dy)

@@ -41,6 +41,27 @@ FROM requests
 """
 
 
+_C = P.LCC_CONSTANTS
+REQUEST_POINTS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT request_id, TRY_CAST(trim(longitude) AS DOUBLE) AS lon, TRY_CAST(trim(latitude) AS DOUBLE) AS lat
+  FROM requests),
+q AS (
+  SELECT *, radians(lat) AS phi, {_C["n"]!r} * (radians(lon) - radians({P.LCC_CENTRAL_MERIDIAN!r})) AS theta
+  FROM p WHERE lon IS NOT NULL AND lat IS NOT NULL),
+r AS (
+  SELECT *, {_C["aF"]!r} * pow(tan(pi() / 4 - phi / 2)
+         / pow((1 - {_C["e"]!r} * sin(phi)) / (1 + {_C["e"]!r} * sin(phi)), {_C["e"] / 2!r}), {_C["n"]!r}) AS rho
+  FROM q)
+SELECT request_id, lon, lat,
+       (rho * sin(theta) + {P.LCC_FALSE_EASTING_M!r}) / {P.US_SURVEY_FOOT_M!r} AS x_2263,
+       ({_C["rho0"]!r} - rho * cos(theta) + {P.LCC_FALSE_NORTHING_M!r}) / {P.US_SURVEY_FOOT_M!r} AS y_2263,
+       {P.MERCATOR_RADIUS!r} * radians(lon) AS x_3857,
+       {P.MERCATOR_RADIUS!r} * ln(tan(pi() / 4 + radians(lat) / 2)) AS y_3857
+FROM r
+"""
+
+
 def _points(spark: SparkSession, data_dir: str, srid: int) -> DataFrame:
     pts = R.request_points(tables.requests(spark, data_dir))
     suffix = "2263" if srid == P.NY_LONG_ISLAND_FT else "3857"

@@ -21,6 +21,7 @@ CASES = [
     ("normalize_landuse", landuse.normalize_landuse, landuse.NORMALIZE_LANDUSE_SQL),
     ("label_landuse", landuse.label_landuse, landuse.LABEL_LANDUSE_SQL),
     ("parse_requests", scoring.parse_requests, scoring.PARSE_REQUESTS_SQL),
+    ("request_points", scoring.request_points, scoring.REQUEST_POINTS_SQL),
 ]
 
 
