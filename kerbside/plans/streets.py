@@ -61,6 +61,31 @@ FROM parcels,
 WHERE geometry IS NOT NULL
 """
 
+_C = P.LCC_CONSTANTS
+STREET_CENTROIDS_SQL = f"""
+WITH clean AS ({CLEAN_STREETS_SQL}),
+geo AS (
+  SELECT s.record_no, s.geometry FROM street_segments s JOIN clean c ON c.record_no = s.record_no
+  WHERE s.geometry IS NOT NULL),
+v AS (SELECT record_no, unnest(flatten(geometry.parts)) AS p FROM geo),
+d AS (
+  SELECT record_no, p.x * {P.US_SURVEY_FOOT_M!r} - {P.LCC_FALSE_EASTING_M!r} AS dx,
+         {_C["rho0"] + P.LCC_FALSE_NORTHING_M!r} - p.y * {P.US_SURVEY_FOOT_M!r} AS dy
+  FROM v),
+c AS (
+  SELECT record_no, atan2(dx, dy) / {_C["n"]!r} + radians({P.LCC_CENTRAL_MERIDIAN!r}) AS lam,
+         pi() / 2 - 2 * atan(pow(sqrt(dx * dx + dy * dy) / {_C["aF"]!r}, {1 / _C["n"]!r})) AS chi
+  FROM d),
+m AS (
+  SELECT record_no, {P.MERCATOR_RADIUS!r} * lam AS mx,
+         {P.MERCATOR_RADIUS!r} * ln(tan(pi() / 4 + (chi + {_C["c2"]!r} * sin(2 * chi) + {_C["c4"]!r} * sin(4 * chi)
+             + {_C["c6"]!r} * sin(6 * chi) + {_C["c8"]!r} * sin(8 * chi)) / 2)) AS my
+  FROM c)
+SELECT record_no, degrees(avg(mx) / {P.MERCATOR_RADIUS!r}) AS lon,
+       degrees(2 * atan(exp(avg(my) / {P.MERCATOR_RADIUS!r})) - pi() / 2) AS lat
+FROM m GROUP BY record_no
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT record_no, Segment_ID, StreetWidt, Number_Tra FROM street_segments ORDER BY record_no LIMIT 3
 """

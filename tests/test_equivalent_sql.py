@@ -10,6 +10,7 @@ CASES = [
     ("street_lengths", streets.street_lengths, streets.STREET_LENGTHS_SQL),
     ("segment_defaults", streets.segment_defaults, streets.SEGMENT_DEFAULTS_SQL),
     ("parcel_vertices", streets.parcel_vertices, streets.PARCEL_VERTICES_SQL),
+    ("street_centroids", streets.street_centroids, streets.STREET_CENTROIDS_SQL),
     ("preview_rows", streets.preview_rows, streets.PREVIEW_ROWS_SQL),
     ("table_row_counts", streets.table_row_counts, streets.TABLE_ROW_COUNTS_SQL),
     ("calendar_features", traffic.calendar_features, traffic.CALENDAR_FEATURES_SQL),
