@@ -86,6 +86,26 @@ SELECT record_no, degrees(avg(mx) / {P.MERCATOR_RADIUS!r}) AS lon,
 FROM m GROUP BY record_no
 """
 
+REPROJECT_STREETS_SQL = f"""
+WITH v AS (
+  SELECT record_no, CAST(pi - 1 AS INTEGER) AS part_index, CAST(vi - 1 AS INTEGER) AS vertex_index,
+         geometry.parts[pi][vi].x * {P.US_SURVEY_FOOT_M!r} - {P.LCC_FALSE_EASTING_M!r} AS dx,
+         {_C["rho0"] + P.LCC_FALSE_NORTHING_M!r} - geometry.parts[pi][vi].y * {P.US_SURVEY_FOOT_M!r} AS dy
+  FROM street_segments,
+       UNNEST(generate_series(1, len(geometry.parts))) AS t(pi),
+       UNNEST(generate_series(1, len(geometry.parts[pi]))) AS u(vi)
+  WHERE geometry IS NOT NULL),
+c AS (
+  SELECT record_no, part_index, vertex_index,
+         atan2(dx, dy) / {_C["n"]!r} + radians({P.LCC_CENTRAL_MERIDIAN!r}) AS lam,
+         pi() / 2 - 2 * atan(pow(sqrt(dx * dx + dy * dy) / {_C["aF"]!r}, {1 / _C["n"]!r})) AS chi
+  FROM v)
+SELECT record_no, part_index, vertex_index, {P.MERCATOR_RADIUS!r} * lam AS x,
+       {P.MERCATOR_RADIUS!r} * ln(tan(pi() / 4 + (chi + {_C["c2"]!r} * sin(2 * chi) + {_C["c4"]!r} * sin(4 * chi)
+           + {_C["c6"]!r} * sin(6 * chi) + {_C["c8"]!r} * sin(8 * chi)) / 2)) AS y
+FROM c
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT record_no, Segment_ID, StreetWidt, Number_Tra FROM street_segments ORDER BY record_no LIMIT 3
 """

@@ -11,6 +11,7 @@ CASES = [
     ("segment_defaults", streets.segment_defaults, streets.SEGMENT_DEFAULTS_SQL),
     ("parcel_vertices", streets.parcel_vertices, streets.PARCEL_VERTICES_SQL),
     ("street_centroids", streets.street_centroids, streets.STREET_CENTROIDS_SQL),
+    ("reproject_streets", streets.reproject_streets, streets.REPROJECT_STREETS_SQL),
     ("preview_rows", streets.preview_rows, streets.PREVIEW_ROWS_SQL),
     ("table_row_counts", streets.table_row_counts, streets.TABLE_ROW_COUNTS_SQL),
     ("calendar_features", traffic.calendar_features, traffic.CALENDAR_FEATURES_SQL),
