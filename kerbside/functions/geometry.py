@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.functions import projection
+from kerbside.functions.common import let
 
 INF = float("inf")
 
@@ -109,19 +110,27 @@ def signed_ring_area_sum(geom: Column, fx=None, fy=None) -> Column:
     """Sum over rings of the signed shoelace area (counter-clockwise positive).
 
     ``fx``/``fy`` optionally map a vertex to the plane the area is taken in.
+    Each ring is measured relative to its first vertex, which keeps the
+    products small and the sum free of cancellation far from the origin.
     """
     fx = fx or (lambda v: v["x"])
     fy = fy or (lambda v: v["y"])
 
     def ring_area(p: Column) -> Column:
         idx = F.sequence(F.lit(0), F.greatest(F.size(p) - 2, F.lit(0)))
+        first = F.get(p, 0)
 
-        def term(acc: Column, i: Column) -> Column:
-            a = F.get(p, i)
-            b = F.coalesce(F.get(p, i + 1), a)
-            return acc + (fx(a) * fy(b) - fx(b) * fy(a))
+        def measured(o: Column) -> Column:
+            def term(acc: Column, i: Column) -> Column:
+                a = F.get(p, i)
+                b = F.coalesce(F.get(p, i + 1), a)
+                ax, ay = fx(a) - o["x"], fy(a) - o["y"]
+                bx, by = fx(b) - o["x"], fy(b) - o["y"]
+                return acc + (ax * by - bx * ay)
+
+            return F.aggregate(idx, F.lit(0.0), term) / 2
 
-        return F.aggregate(idx, F.lit(0.0), term) / 2
+        return let(F.struct(fx(first).alias("x"), fy(first).alias("y")), measured)
 
     return F.aggregate(F.transform(geom["parts"], ring_area), F.lit(0.0), lambda acc, a: acc + a)
 

@@ -106,6 +106,35 @@ SELECT record_no, part_index, vertex_index, {P.MERCATOR_RADIUS!r} * lam AS x,
 FROM c
 """
 
+PARCEL_AREAS_SQL = f"""
+WITH v AS (
+  SELECT parcel_id, pi, vi,
+         geometry.parts[pi][vi].x * {P.US_SURVEY_FOOT_M!r} - {P.LCC_FALSE_EASTING_M!r} AS dx,
+         {_C["rho0"] + P.LCC_FALSE_NORTHING_M!r} - geometry.parts[pi][vi].y * {P.US_SURVEY_FOOT_M!r} AS dy
+  FROM parcels,
+       UNNEST(generate_series(1, len(geometry.parts))) AS t(pi),
+       UNNEST(generate_series(1, len(geometry.parts[pi]))) AS u(vi)
+  WHERE geometry IS NOT NULL),
+c AS (
+  SELECT parcel_id, pi, vi,
+         atan2(dx, dy) / {_C["n"]!r} + radians({P.LCC_CENTRAL_MERIDIAN!r}) AS lam,
+         pi() / 2 - 2 * atan(pow(sqrt(dx * dx + dy * dy) / {_C["aF"]!r}, {1 / _C["n"]!r})) AS chi
+  FROM v),
+e AS (
+  SELECT parcel_id, pi, vi, {P.MERCATOR_RADIUS!r} * lam AS ex,
+         {P.MERCATOR_RADIUS!r} * sin(chi + {_C["c2"]!r} * sin(2 * chi) + {_C["c4"]!r} * sin(4 * chi)
+             + {_C["c6"]!r} * sin(6 * chi) + {_C["c8"]!r} * sin(8 * chi)) AS ey
+  FROM c),
+o AS (
+  SELECT parcel_id, pi, vi, ex - first_value(ex) OVER w AS ox, ey - first_value(ey) OVER w AS oy
+  FROM e WINDOW w AS (PARTITION BY parcel_id, pi ORDER BY vi)),
+s AS (
+  SELECT parcel_id, ox * lead(oy) OVER w - lead(ox) OVER w * oy AS cross_term
+  FROM o WINDOW w AS (PARTITION BY parcel_id, pi ORDER BY vi))
+SELECT parcel_id, abs(sum(coalesce(cross_term, 0))) / 2 AS area_m2
+FROM s GROUP BY parcel_id
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT record_no, Segment_ID, StreetWidt, Number_Tra FROM street_segments ORDER BY record_no LIMIT 3
 """

@@ -12,6 +12,7 @@ CASES = [
     ("parcel_vertices", streets.parcel_vertices, streets.PARCEL_VERTICES_SQL),
     ("street_centroids", streets.street_centroids, streets.STREET_CENTROIDS_SQL),
     ("reproject_streets", streets.reproject_streets, streets.REPROJECT_STREETS_SQL),
+    ("parcel_areas", streets.parcel_areas, streets.PARCEL_AREAS_SQL),
     ("preview_rows", streets.preview_rows, streets.PREVIEW_ROWS_SQL),
     ("table_row_counts", streets.table_row_counts, streets.TABLE_ROW_COUNTS_SQL),
     ("calendar_features", traffic.calendar_features, traffic.CALENDAR_FEATURES_SQL),
@@ -27,11 +28,16 @@ CASES = [
 ]
 
 
+# Areas in square metres agree to about 1e-8 relative; compare them at a coarser rounding.
+DIGITS = {"parcel_areas": 3}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_equals_equivalent_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
-    got = rows_of_spark(job(spark, d))
-    want = rows_of_duck(duck(d), sql)
+    digits = DIGITS.get(name, 6)
+    got = rows_of_spark(job(spark, d), digits)
+    want = rows_of_duck(duck(d), sql, digits)
     assert sum(want.values()) > 0
     assert_same_bag(got, want)
