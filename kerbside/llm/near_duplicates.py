@@ -10,10 +10,12 @@ their sets' intersection is at least ``similarity`` of their union.
 2. Documents with equal sets form a class, and one document stands for it.
 3. Bins are joined into bands.  In each bucket of equal bands every document
    is a candidate partner of one hub only, so a bucket of n gives n - 1 pairs.
-4. Candidates are confirmed on the full shingle sets of their texts.
-5. Where a bucket still holds documents of several components, the pairs
-   between components are compared by a 192-bit sketch inside the join, and
-   those that may reach the similarity are confirmed as well.
+4. Candidates are confirmed on the full shingle sets of their texts.  Buckets
+   that still hold documents of several components get a new hub, from the
+   component with the smallest id, for those outside of it.
+5. After ``STARS`` such rounds few documents are unsettled.  Among these,
+   pairs across components are found exactly, by the rarest shingles that
+   they share, and confirmed as well.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from kerbside.llm.text_arrays import mix, slices, words
 SHINGLE = 5
 ROWS, BANDS = 5, 40
 BINS = ROWS * BANDS
+#: Rounds of comparing each bucket's documents with one hub, before pairs are compared.
+STARS = 2
 SKETCH_BITS = 192
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0xA0761D6478BD642F)
@@ -152,14 +156,46 @@ def _may_link(n: tuple[Column, Column], sketch: tuple[Column, Column], percent:
     """False only where two sets can't reach the similarity: by their sizes, or by sketches too far apart.
 
     Sets at the similarity differ in a binomial number of sketch bits; the
-    bound lies six deviations above its mean.
+    bound lies five deviations above its mean.
     """
     share = (1 - percent / 100) / 2
-    most = math.ceil(SKETCH_BITS * share + 6 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+    most = math.ceil(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
     apart = sum((F.bit_count(sketch[0][k].bitwiseXOR(sketch[1][k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
     return (100 * F.least(*n) >= percent * F.greatest(*n)) & (apart <= most)
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        hashes, begins = shingle_hashes(batch.column("text"))
+        yield pa.record_batch([batch.column("id"), batch.column("label"), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["id", "label", "shingles"])
+
+
+def _by_rare_shingles(texts: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """All pairs among ``ids`` that may reach the similarity and have different labels.
+
+    Shingles are ordered from rare to frequent.  Similar sets share one of
+    their first few; where the first shared one stands bounds what they can
+    have in common, so texts that share only a widespread passage don't pair.
+    """
+    sets = texts.withColumnRenamed("doc_id", "id").join(ids, "id").select("id", "label", "text").mapInArrow(_shingles, "id long, label long, shingles array<long>")
+    each = staged(sets.select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    common = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    first = (
+        each.join(common, "shingle", "left").groupBy("id", "label", "n")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "shingle"))).alias("all"))
+        .select("id", "label", "n", F.posexplode(F.slice("all", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))).alias("at", "x"))
+        .where("x.texts > 1").select("id", "label", "n", "at", "x.shingle")
+    )
+    first = staged(first)
+    x, y = first.alias("x"), first.alias("y")
+    shared = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    return (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.label") != F.col("y.label"))
+               & ((100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """The component of near-duplicates that each document belongs to.
 
@@ -180,8 +216,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         .groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     )
     rows = classes.select(F.explode("bands").alias("bucket"), "id")
-    hubs = rows.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("members")).where("hub < last")
-    buckets = staged(rows.join(hubs.drop("last"), "bucket"))
+    several = rows.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
+    buckets = staged(rows.join(several, "bucket"))
     about = classes.select("id", "n", "sketch")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -189,26 +225,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         hub = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
         return staged(pairs.join(other, "b").join(hub, "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long"))
 
-    star = buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    def unsettled(labels: DataFrame | None, turn: int) -> DataFrame:
+        """Buckets with documents of several components, and a hub from the first of these."""
+        rest = buckets.withColumn("label", F.col("id")) if labels is None else buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        lot = F.xxhash64("id", F.lit(turn))
+        hubs = rest.groupBy("bucket").agg(F.min(F.struct("label", lot.alias("lot"), "id")).alias("hub"), F.max("label").alias("high")).where("hub.label < high")
+        return rest.join(hubs.select("bucket", "hub"), "bucket")
+
     a, b = (about.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     likely = _may_link((F.col("n_a"), F.col("n_b")), (F.col("sketch_a"), F.col("sketch_b")), percent)
-    links = linked(star.join(b, "b").join(a, "a").where(likely).select("a", "b"))
-    labels = components(links)
-
-    # A bucket of two has had its only pair compared.
-    rest = (
-        buckets.where("members > 2")
-        .join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    )
-    split = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-    rest = staged(rest.join(split, "bucket").join(about, "id"))
-    x, y = rest.alias("x"), rest.alias("y")
-    more = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.label") != F.col("y.label"))
-               & (F.col("x.id") != F.col("x.hub"))
-               & _may_link((F.col("x.n"), F.col("y.n")), (F.col("x.sketch"), F.col("y.sketch")), percent))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    )
+    links = labels = None
+    for turn in range(STARS):
+        star = unsettled(labels, turn).where("label <> hub.label").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+        new = linked(star.join(b, "b").join(a, "a").where(likely).select("a", "b"))
+        links = new if links is None else links.unionByName(new)
+        labels = components(links)
+
+    more = _by_rare_shingles(texts, unsettled(labels, STARS).select("id", "label").distinct(), percent)
     labels = components(links.unionByName(linked(more)))
 
     found = classes.join(labels, "id", "left").select("set_key", F.coalesce("label", "id").alias("component"))
