@@ -163,7 +163,8 @@ def fit_preprocessing(fit_rows: DataFrame) -> list:
         m_all = (n_known * mean + n_missing * fill_value) / rows
         v_all = (n_known * (var + (mean - m_all) ** 2) + n_missing * (fill_value - m_all) ** 2) / rows
         sd = math.sqrt(max(v_all, 0.0))
-        return m_all, (sd if sd > 0 else 1.0)
+        # A deviation this small against the values is rounding noise of a constant column.
+        return m_all, (sd if sd > 1e-9 * max(abs(m_all), 1e-9) else 1.0)
 
     exprs = []
     for c in SCALED:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_KEYS = ["SegmentID", "Season", "IsWeekend", "HH"]
@@ -11,8 +11,9 @@ INTERVAL_KEYS = ["SegmentID", "Yr", "M", "D", "HH", "MM"]
 
 def count_date(yr: F.Column, m: F.Column, d: F.Column) -> F.Column:
     """Date of the count, null when the parts name no real day (February 30)."""
-    text = F.format_string("%04d-%02d-%02d", yr, m, d)
-    return F.try_to_date(text, "yyyy-MM-dd")
+    possible = yr.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
+    date = F.date_add(F.make_date(yr, m, F.lit(1)), d - 1)
+    return F.when(possible & (F.month(date) == m), date)
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -25,6 +26,28 @@ def with_calendar(df: DataFrame) -> DataFrame:
     )
 
 
+def volume_by_hour(counts: DataFrame, streets: DataFrame) -> DataFrame:
+    """Mean volume of each street's segment by hour, every count weighing the same.
+
+    ``streets`` are cleaned street records; those that share a Segment_ID
+    give one row per hour together.
+    """
+    hours = counts.groupBy("SegmentID", "HH").agg(F.avg("Vol").alias("Vol"))
+    kept = streets.select("Segment_ID").where("Segment_ID is not null").distinct()
+    return hours.join(kept, F.col("SegmentID") == F.col("Segment_ID")).select("Segment_ID", "HH", "Vol")
+
+
+def quarterly_trend(counts: DataFrame) -> DataFrame:
+    """Mean volume by segment, year and calendar quarter (0 to 3), beside that of the year before."""
+    means = (
+        counts.where("SegmentID is not null and M between 1 and 12")
+        .groupBy("SegmentID", "Yr", F.expr("(M - 1) div 3").cast("int").alias("Season")).agg(F.avg("Vol").alias("Vol"))
+    )
+    year = Window.partitionBy("SegmentID", "Season").orderBy("Yr").rangeBetween(-1, -1)
+    means = means.withColumn("Vol_before", F.first("Vol").over(year))
+    return means.withColumn("change", F.try_divide(F.col("Vol"), F.col("Vol_before")) - 1)
+
+
 def calendar_features(counts: DataFrame) -> DataFrame:
     """Counts with a segment, with calendar columns; repeated rows stay."""
     kept = counts.filter(F.col("SegmentID").isNotNull()).select(

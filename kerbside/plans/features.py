@@ -11,8 +11,8 @@ from kerbside.operators import streets as S
 from kerbside.operators import traffic as T
 from kerbside.plans import landuse as PL
 from kerbside.schemas import SHARE_COLUMNS
-from kerbside.session import work_dir
-from kerbside.sources import tables
+from kerbside.session import run_dir
+from kerbside.sources import csv_files, tables
 
 TRAINING_COLUMNS = [
     "SegmentID", "Season", "IsWeekend", "HH", "Vol",
@@ -53,7 +53,7 @@ def build_training_table(spark: SparkSession, data_dir: str, summed: bool = Fals
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header row; by default an existing ``path`` is an error."""
-    df.write.mode(mode).option("header", True).csv(path)
+    csv_files.write(df, path, mode)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +62,8 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table, write it as CSV with a header, and return what was written."""
-    path = f"{work_dir(spark)}/training_table.csv"
-    write_csv(build_training_table(spark, data_dir), path, mode="overwrite")
+    path = run_dir(spark, data_dir, "training_table.csv")
+    write_csv(build_training_table(spark, data_dir), path)
     return read_training_csv(spark, path)
 
 
@@ -72,6 +72,6 @@ def training_table_summed(spark: SparkSession, data_dir: str) -> DataFrame:
     from kerbside.plans.stages import build_stages
 
     stages = build_stages(spark, data_dir, summed=True, database="kerbside_summed")
-    path = f"{work_dir(spark)}/training_table_summed.csv"
-    write_csv(spark.table(stages["training_table"]), path, mode="overwrite")
+    path = run_dir(spark, data_dir, "training_table_summed.csv")
+    write_csv(spark.table(stages["training_table"]), path)
     return read_training_csv(spark, path)

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import to_double, to_long
 from kerbside.schemas import COUNT_COLUMNS, TRAFFIC_COUNTS
-from kerbside.session import work_dir
+from kerbside.session import run_dir
 from kerbside.sources import count_csv, geojson, tables
 
 
 def ingest_count_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse count CSV lines, store valid rows as Parquet by year, and return them as stored."""
-    # The work folder belongs to this application, so replacing its earlier output is safe.
-    paths = count_csv.ingest(tables.read_table(spark, data_dir, "count_csv_lines"),
-                             f"{work_dir(spark)}/ingest_count_csv", mode="overwrite")
+    paths = count_csv.ingest(tables.read_table(spark, data_dir, "count_csv_lines"), run_dir(spark, data_dir, "ingest_count_csv"))
     stored = spark.read.parquet(paths["valid"])
     types = {f.name: f.dataType for f in TRAFFIC_COUNTS.fields}
     return stored.select("file_name", F.col("line_no").cast("int"),
@@ -42,8 +40,7 @@ def geojson_features(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse GeoJSON feature lines into rows with a geometry column; quarantine unusable lines."""
     out, quarantine = geojson_features(tables.read_table(spark, data_dir, "feature_lines"))
-    base = f"{work_dir(spark)}/ingest_geojson"
-    # The work folder belongs to this application, so replacing its earlier output is safe.
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    out.write.mode("overwrite").parquet(f"{base}/features")
+    base = run_dir(spark, data_dir, "ingest_geojson")
+    quarantine.write.parquet(f"{base}/quarantine")
+    out.write.parquet(f"{base}/features")
     return spark.read.parquet(f"{base}/features").select(*FEATURE_COLUMNS)

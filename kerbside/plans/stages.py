@@ -16,7 +16,7 @@ from kerbside.operators import traffic as T
 from kerbside.plans import landuse as PL
 from kerbside.plans.features import join_profile
 from kerbside.schemas import SHARE_COLUMNS
-from kerbside.session import work_dir
+from kerbside.session import output_dir, work_dir
 from kerbside.sources import tables
 
 STAGES = [
@@ -30,16 +30,17 @@ def _save(df: DataFrame, name: str) -> str:
     return name
 
 
-def stage_database(spark: SparkSession, prefix: str = "kerbside_stages") -> str:
-    """Database name for this application's stage tables, so no other run's tables are replaced."""
+def stage_database(spark: SparkSession, data_dir: str, prefix: str = "kerbside_stages") -> str:
+    """Database name for this application's stage tables of one data folder, so no other tables are replaced."""
+    folder = output_dir(spark, data_dir, prefix).rpartition("/")[2]
     app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
-    return f"{prefix}_{app}".lower()
+    return f"{prefix}_{app}_{folder}".lower()
 
 
 def build_stages(spark: SparkSession, data_dir: str, summed: bool = False,
                  database: str = "kerbside_stages") -> dict[str, str]:
     """Write the seven stage tables into this application's ``database``; returns stage -> table name."""
-    database = stage_database(spark, database)
+    database = stage_database(spark, data_dir, database)
     location = f"{work_dir(spark)}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     name = {s: f"{database}.{s}" for s in STAGES}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.plans.model import saved_model
-from kerbside.session import work_dir
+from kerbside.session import output_dir
 from kerbside.sources import tables
 from kerbside.streaming import scoring as SS
 from kerbside.streaming import volume as SV
@@ -14,7 +14,7 @@ from kerbside.streaming import volume as SV
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests table as a stream (checkpointed, exactly-once sink) and return the sink."""
-    base = f"{work_dir(spark)}/score_stream"
+    base = output_dir(spark, data_dir, "score_stream")
     query = SS.score_stream(spark, data_dir, saved_model(spark, data_dir), f"{base}/scored",
                             f"{base}/checkpoint", glob="requests.parquet")
     query.awaitTermination()
@@ -23,7 +23,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume profile current from a stream of counts; return the stored profile."""
-    base = f"{work_dir(spark)}/volume_profile_stream"
+    base = output_dir(spark, data_dir, "volume_profile_stream")
     query, store = SV.profile_stream(spark, data_dir, f"{base}/profile", f"{base}/checkpoint",
                                      glob="traffic_counts.parquet")
     query.awaitTermination()
@@ -32,5 +32,5 @@ def volume_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the counts year by year into a stored profile; return the stored table."""
-    store = SV.merge_batches(spark, tables.counts(spark, data_dir), f"{work_dir(spark)}/upsert_volume_profile")
+    store = SV.merge_batches(spark, tables.counts(spark, data_dir), output_dir(spark, data_dir, "upsert_volume_profile"))
     return SV.with_mean(store.current()).select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "vol_sum", "n_counts")

@@ -212,8 +212,8 @@ def table_row_counts(spark: SparkSession, data_dir: str, names: list[str] | None
             df.schema  # resolves the path; an absent table raises here
         except AnalysisException:
             continue
-        counts.append(df.select(F.lit(name).alias("table_name")).groupBy("table_name").agg(
-            F.count(F.lit(1)).alias("row_count")))
+        # Without grouping, an empty table still gives a row.
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     if not counts:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return reduce(DataFrame.unionByName, counts)

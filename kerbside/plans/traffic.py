@@ -80,3 +80,29 @@ def prune_uncounted_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned street records whose segment has counts."""
     clean = S.clean_streets(tables.streets(spark, data_dir))
     return T.prune_uncounted(clean, tables.counts(spark, data_dir)).select(*S.CLEAN_COLUMNS)
+
+
+SEGMENT_VOLUME_BY_HOUR_SQL = f"""
+SELECT SegmentID AS Segment_ID, HH, avg(Vol) AS Vol
+FROM traffic_counts WHERE SegmentID IN (SELECT Segment_ID FROM ({CLEAN_STREETS_SQL}) WHERE Segment_ID IS NOT NULL)
+GROUP BY SegmentID, HH
+"""
+
+QUARTERLY_TRAFFIC_TREND_SQL = """
+WITH q AS (
+  SELECT SegmentID, Yr, CAST((M - 1) // 3 AS INTEGER) AS Season, avg(Vol) AS Vol
+  FROM traffic_counts WHERE SegmentID IS NOT NULL AND M BETWEEN 1 AND 12
+  GROUP BY ALL)
+SELECT q.SegmentID, q.Yr, q.Season, q.Vol, b.Vol AS Vol_before, q.Vol / nullif(b.Vol, 0) - 1 AS change
+FROM q LEFT JOIN q b ON b.SegmentID = q.SegmentID AND b.Season = q.Season AND b.Yr = q.Yr - 1
+"""
+
+
+def segment_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean volume of each cleaned street's segment by hour, across all seasons."""
+    return T.volume_by_hour(tables.counts(spark, data_dir), S.clean_streets(tables.streets(spark, data_dir)))
+
+
+def quarterly_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each counted segment's volume changed from the same calendar quarter a year before."""
+    return T.quarterly_trend(tables.counts(spark, data_dir))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,20 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder for what job ``name`` stores about the tables in ``data_dir``.
+
+    Two data folders never share one; the same job finds its own again.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{digest}"
+
+
+def run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder for one run of a job, so results of earlier runs stay readable."""
+    return f"{output_dir(spark, data_dir, name)}/{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if spark.sparkContext.getCheckpointDir():

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
+from kerbside.sources import csv_files
 
 LOAD_BATCH_ROWS = 100_000
 
@@ -63,4 +64,4 @@ def export_table_csv(spark: SparkSession, url: str, table: str, properties: dict
         reader = spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]),
                                  upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
                                  properties=properties)
-    reader.write.mode(mode).option("header", True).csv(out)
+    csv_files.write(reader, out, mode)

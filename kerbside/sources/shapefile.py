@@ -41,7 +41,9 @@ def dbf_fields(path: str) -> list[tuple[str, str, int, int]]:
         if d[0] == 0x0D:
             break
         name = d[:11].split(b"\x00")[0].decode("ascii")
-        fields.append((name, chr(d[11]), d[16], d[17]))
+        # Text longer than 255 characters keeps the rest of its length where numbers have their decimals.
+        kind = chr(d[11])
+        fields.append((name, kind, d[16] + 256 * d[17], 0) if kind == "C" else (name, kind, d[16], d[17]))
     return fields
 
 

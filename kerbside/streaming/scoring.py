@@ -20,24 +20,16 @@ from kerbside.schemas import REQUESTS
 
 def score_stream(spark: SparkSession, source_dir: str, model: PipelineModel, sink: str, checkpoint: str,
                  glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                 available_now: bool = True, dedupe_horizon: str | None = None):
+                 available_now: bool = True):
     """Start the scoring stream; returns the streaming query.
 
-    By default de-duplication is exact: the state keeps every request_id
-    seen, since a re-sent request may arrive at any later time.  Given a
-    ``dedupe_horizon`` such as ``"1 day"``, the state is bounded by a
-    watermark on ``submitted_at`` instead (``dropDuplicatesWithinWatermark``);
-    rows arriving later than the horizon are then dropped by the watermark,
-    so the horizon must exceed the longest delay the source can have.
+    De-duplication is exact: the state keeps every request_id seen, since a
+    re-sent request may arrive at any later time.
     """
     reader = spark.readStream.schema(REQUESTS).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
-    if dedupe_horizon:
-        requests = raw.withWatermark("submitted_at", dedupe_horizon).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        requests = raw.dropDuplicates(["request_id"])
+    requests = reader.parquet(source_dir).dropDuplicates(["request_id"])
     parsed = parse_request_fields(requests, keep=("submitted_at",))
     scored = model.transform(parsed).select("request_id", "submitted_at", F.col(M.PREDICTION).alias("level"))
     writer = (scored.writeStream.format("parquet").option("path", sink)

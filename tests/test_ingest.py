@@ -80,7 +80,7 @@ def test_geojson_bodies_of_the_feature_table(spark, data_root):
     assert out.count() + q.count() == lines.count()
 
 
-def test_map_layers_round_trip(spark, small_dir):
+def test_map_layers_round_trip(spark, small_dir, tmp_path):
     got = layers.map_layers(spark, small_dir)
     streets = {r.feature_id: r for r in got.filter("layer = 'streets'").collect()}
     parcels = {r.feature_id: r for r in got.filter("layer = 'parcels'").collect()}
@@ -92,7 +92,7 @@ def test_map_layers_round_trip(spark, small_dir):
     assert {r.record_no: (r.Segment_ID, r.StreetWidt, r.Number_Tra, r.SHAPE_Leng) for r in clean} == {
         k: (v.Segment_ID, v.StreetWidt, v.Number_Tra, v.SHAPE_Leng) for k, v in streets.items()}
     # Coordinates are longitude and latitude of the stored state-plane vertices.
-    text = spark.read.text(f"{spark.conf.get('kerbside.work.dir')}/map_layers/streets.geojsonl")
+    text = spark.read.text(layers.write_layers(spark, small_dir, str(tmp_path))["streets"])
     parsed = geojson.parse_features(text.withColumnRenamed("value", "body")).first()
     src_row = [r for r in tables.streets(spark, small_dir).collect() if r.record_no == int(parsed.id)][0]
     v0 = src_row.geometry.parts[0][0]

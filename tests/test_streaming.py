@@ -87,15 +87,3 @@ def test_upsert_is_exact_and_retry_is_a_noop(spark, small_dir, tmp_path):
     assert _profile_rows(got) == _profile_rows(batch)
     sums = {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in got.collect()}
     assert sums == {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in batch.collect()}
-
-
-def test_bounded_dedupe_state_scores_each_request_once(spark, small_dir, tmp_path):
-    live = tmp_path / "live"
-    _write_chunks(tables.requests(spark, small_dir), str(live), 3, ["submitted_at"])
-    sink, ckpt = str(tmp_path / "scored"), str(tmp_path / "ckpt")
-    q = SS.score_stream(spark, str(live), PM.saved_model(spark, small_dir), sink, ckpt,
-                        glob="*.parquet", max_files_per_trigger=1, dedupe_horizon="7 days")
-    q.awaitTermination()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("request_id").distinct().count()
-    assert out.count() == tables.requests(spark, small_dir).select("request_id").distinct().count()
