@@ -89,7 +89,7 @@ def test_nearest_hand_cases(spark):
     )
     pts = spark.createDataFrame([(1, 50.0, 30.0), (2, 50.0, 50.0), (3, 130.0, 140.0)],
                                 "point_id bigint, px double, py double")
-    got = {r.point_id: (r.Segment_ID, round(r.distance, 6)) for r in N.nearest(pts, lines, start_radius=1.0).collect()}
+    got = {r.point_id: (r.Segment_ID, round(r.distance, 6)) for r in N.nearest(pts, lines, close=1.0).collect()}
     assert got == {1: (1, 30.0), 2: (1, 50.0), 3: (2, 50.0)}
     within = {r.point_id: r.Segment_ID for r in N.nearest_within(pts, lines, 40.0).collect()}
     assert within == {1: 1}

@@ -120,3 +120,28 @@ def test_union_pairs_are_contains_plus_intersects(spark, folder):
     inter = {(r.record_no, r.parcel_id) for r in PL.pairs(spark, folder, "intersects").collect()}
     cont = {(r.record_no, r.parcel_id) for r in PL.pairs(spark, folder, "contains").collect()}
     assert bag == Counter(list(inter) + list(cont))
+
+
+def test_far_points_meet_few_lines_and_keep_ties(spark):
+    """64 times the streets give a far point no more than a few candidates."""
+    from kerbside.operators import nearest as N
+
+    def grid(side):
+        ids = spark.range(side * side)
+        x, y = f"id % {side} * {6400 / side}", f"floor(id / {side}) * {6400 / side}"
+        return ids.selectExpr("id AS record_no", "10000 - id AS Segment_ID", f"""named_struct('kind', 'LineString', 'srid', 3857,
+            'parts', array(array(named_struct('x', double({x}), 'y', double({y})),
+                                 named_struct('x', double({x}) + 10, 'y', double({y}))))) AS _line""")
+
+    # The last point lies as far from the street at the left as from the one at its right.
+    pts = spark.createDataFrame([(1, -90000.0, 0.0), (2, 50000.0, 70000.0), (3, 105.0 / 2 + 2.5, 0.0)],
+                                "point_id long, px double, py double")
+    most = {}
+    for side in (8, 64):
+        flat = N._flat_lines(grid(side))
+        most[side] = max(r["count"] for r in N.nearest_candidates(pts, flat).groupBy("point_id").count().collect())
+    assert most[64] <= max(12, most[8])
+    got = {r.point_id: (r.record_no, r.distance) for r in N.nearest(pts, grid(64), close=1.0).collect()}
+    assert got[1] == (0, 90000.0)
+    assert got[2][0] == 64 * 64 - 1
+    assert got[3] == (1, 45.0)
