@@ -1,4 +1,4 @@
-"""Scanline geometry on numpy arrays: buffer areas, buffer outlines, clipped areas.
+"""Scanline geometry on numpy arrays: buffer areas and clipped areas.
 
 A line's buffer of radius r is the union of one capsule (a segment with
 round ends) per edge.  Capsules overlap, so their areas cannot be added;
@@ -115,26 +115,3 @@ def clipped_area(line_edges: np.ndarray, ring_edges: np.ndarray, r: float, n: in
     lo = np.where(hi > lo, lo, EMPTY_LO)
     hi = np.where(np.isfinite(lo), hi, EMPTY_HI)
     return float(union_length(lo, hi).sum() * h)
-
-
-def buffer_outline(edges: np.ndarray, r: float, n: int = 256) -> list[tuple[float, float]] | None:
-    """Closed clockwise outline of the buffer, vertices on its boundary.
-
-    Traced from the ends of each scanline's single interval (left side
-    upwards, right side downwards); None when some scanline meets the
-    buffer in more than one interval (the caller may retry on swapped axes).
-    """
-    if len(edges) == 0:
-        return None
-    y0 = min(edges[:, 1].min(), edges[:, 3].min()) - r
-    y1 = max(edges[:, 1].max(), edges[:, 3].max()) + r
-    # Include the extreme lines, nudged inside, so flat tops and bottoms are traced.
-    eps = 1e-9 * (y1 - y0)
-    ys = np.linspace(y0 + eps, y1 - eps, n + 1)
-    lo, hi = capsule_intervals(ys, edges, r)
-    left, right = lo.min(axis=1), hi.max(axis=1)
-    span = right - left
-    if np.any(union_length(lo, hi) < span - 1e-9 * max(1.0, float(np.abs(span).max()))):
-        return None
-    pts = list(zip(left, ys)) + list(zip(right[::-1], ys[::-1]))
-    return [(float(x), float(y)) for x, y in pts] + [(float(left[0]), float(ys[0]))]

@@ -16,7 +16,7 @@ import numpy as np
 MAX_COMBOS = 400_000
 
 
-def _pt_seg_d2(px, py, ax, ay, bx, by):
+def point_segment_d2(px, py, ax, ay, bx, by):
     dx, dy = bx - ax, by - ay
     wx, wy = px - ax, py - ay
     c1 = wx * dx + wy * dy
@@ -87,10 +87,10 @@ def _match_chunk(line_edges, ring_edges, L, R, radius, mode):
     def any_per_pair(flags):
         return np.bincount(pair, weights=flags, minlength=k) > 0
 
-    ring_vertex = _pt_seg_d2(fx, fy, ax, ay, bx, by)
+    ring_vertex = point_segment_d2(fx, fy, ax, ay, bx, by)
     if mode == "vertex":
         return any_per_pair(ring_vertex < r2)
-    line_vertex = np.minimum(_pt_seg_d2(ax, ay, fx, fy, gx, gy), _pt_seg_d2(bx, by, fx, fy, gx, gy))
+    line_vertex = np.minimum(point_segment_d2(ax, ay, fx, fy, gx, gy), point_segment_d2(bx, by, fx, fy, gx, gy))
     o1 = _orient(ax, ay, bx, by, fx, fy)
     o2 = _orient(ax, ay, bx, by, gx, gy)
     o3 = _orient(fx, fy, gx, gy, ax, ay)
@@ -118,6 +118,6 @@ def point_line_distances(px: np.ndarray, py: np.ndarray, line_edges: list[np.nda
         return out
     edges = np.concatenate([e for e in line_edges if len(e)])
     owner = np.repeat(np.arange(len(line_edges)), counts)
-    d2 = _pt_seg_d2(px[owner], py[owner], edges[:, 0], edges[:, 1], edges[:, 2], edges[:, 3])
+    d2 = point_segment_d2(px[owner], py[owner], edges[:, 0], edges[:, 1], edges[:, 2], edges[:, 3])
     np.minimum.at(out, owner, d2)
     return np.sqrt(out)

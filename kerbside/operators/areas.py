@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
 from kerbside.functions import scanline as SL
+from kerbside.functions.outlines import buffer_polygons
 from kerbside.operators import spatial as SP
 from kerbside.schemas import SHARE_COLUMNS
 from kerbside.operators.landuse import CATEGORY_CODES, landuse_column
@@ -31,29 +32,22 @@ CLIP_SCANLINES = 256
 def _buffer_batches(radius: float, n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in batches:
-            areas, xs, ys = [], [], []
-            for flat in df["_edges"]:
-                e = np.asarray(flat, dtype=float).reshape(-1, 4)
-                areas.append(SL.buffer_area(e, radius, n))
-                outline = SL.buffer_outline(e, radius)
-                if outline is None:
-                    swapped = SL.buffer_outline(e[:, [1, 0, 3, 2]], radius)
-                    # Swapping axes mirrors the plane; reverse to stay clockwise.
-                    outline = None if swapped is None else [(y, x) for x, y in swapped[::-1]]
-                xs.append(None if outline is None else [p[0] for p in outline])
-                ys.append(None if outline is None else [p[1] for p in outline])
-            yield pd.DataFrame({"record_no": df["record_no"], "Segment_ID": df["Segment_ID"],
-                                "buffer_area": areas, "_xs": xs, "_ys": ys})
+            edges = [np.asarray(flat, dtype=float).reshape(-1, 4) for flat in df["_edges"]]
+            polygons = [buffer_polygons(e, radius) for e in edges]
+            yield pd.DataFrame({
+                "record_no": df["record_no"], "Segment_ID": df["Segment_ID"],
+                "buffer_area": [SL.buffer_area(e, radius, n) for e in edges],
+                "_polygons": [len(p) for p in polygons],
+                "_rings": [[ring.ravel().tolist() for polygon in p for ring in polygon] for p in polygons],
+            })
     return run
 
 
 def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid: int = P.WEB_MERCATOR,
                    scanlines: int = BUFFER_SCANLINES) -> DataFrame:
-    """Buffer area of each street with a geometry, and the buffer outline as a Polygon.
+    """Buffer area of each street with a geometry, and the buffer as a Polygon or MultiPolygon.
 
-    The outline is traced from scanline ends, so every vertex lies on the
-    buffer's boundary; it is null when the buffer is monotone along neither
-    axis (a street curling back on itself).
+    Every vertex lies on the buffer's boundary.  A line without any edge has no buffer.
     """
     lines = streets.filter(F.col("geometry").isNotNull()).select(
         "record_no", "Segment_ID",
@@ -61,12 +55,12 @@ def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid:
     )
     out = lines.mapInPandas(
         _buffer_batches(radius, scanlines),
-        "record_no bigint, Segment_ID bigint, buffer_area double, _xs array<double>, _ys array<double>",
+        "record_no bigint, Segment_ID bigint, buffer_area double, _polygons int, _rings array<array<double>>",
     )
-    ring = F.transform(F.arrays_zip(F.col("_xs").alias("x"), F.col("_ys").alias("y")),
-                       lambda z: F.struct(z["x"].alias("x"), z["y"].alias("y")))
-    buffer = F.when(F.col("_xs").isNotNull(), F.struct(
-        F.lit("Polygon").alias("kind"), F.lit(srid).alias("srid"), F.array(ring).alias("parts")))
+    parts = F.transform("_rings", lambda ring: F.transform(
+        F.sequence(F.lit(0), F.size(ring) - 2, F.lit(2)), lambda k: G.point(F.get(ring, k), F.get(ring, k + 1))))
+    kind = F.when(F.col("_polygons") == 1, "Polygon").otherwise("MultiPolygon")
+    buffer = F.when(F.col("_polygons") > 0, F.struct(kind.alias("kind"), F.lit(srid).alias("srid"), parts.alias("parts")))
     return out.select("record_no", "Segment_ID", "buffer_area", buffer.alias("buffer"))
 
 

@@ -113,14 +113,14 @@ def enrich_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Area of the 150-unit (srid 3857) buffer of each cleaned street with a geometry."""
+    """The 150-unit (srid 3857) buffer of each cleaned street with a geometry, and its area."""
     return A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS).select(
-        "record_no", "Segment_ID", "buffer_area")
+        "record_no", "Segment_ID", "buffer_area", F.col("buffer").alias("geometry"))
 
 
 def street_buffer_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffer outline of each cleaned street (srid 3857) as WKT, with its vertex count and
-    the buffer area; the outline is null where it cannot be traced from scanlines."""
+    the buffer area."""
     b = A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS)
     return b.select("record_no", "Segment_ID", "buffer_area",
                     G.vertex_count(F.col("buffer")).alias("n_vertices"), G.to_wkt(F.col("buffer")).alias("outline_wkt"))

@@ -25,21 +25,41 @@ def test_hand_clipped_areas(spark):
     assert sorted(got) == [1, 2, 4, 5]
 
 
+def _signed(ring):
+    return 0.5 * sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(ring, ring[1:]))
+
+
 def test_buffer_area_and_outline(spark):
-    st = street_rows(spark, [(1, 10, line([(0, 0), (100, 0)])), (2, 11, line([(0, 0), (100, 0), (100, 300)])),
-                             (3, 12, line([(0, 0), (2000, 0), (2000, 50), (0, 50)]))])
+    """Straight, bent, folded and ring-shaped streets, and one of two far parts."""
+    st = street_rows(spark, [
+        (1, 10, line([(0, 0), (100, 0)])), (2, 11, line([(0, 0), (100, 0), (100, 300)])),
+        (3, 12, line([(0, 0), (2000, 0), (2000, 50), (0, 50)])),
+        (4, 13, line([(0, 0), (1000, 0), (1000, 900), (0, 900), (0, 0)])),
+        (5, 14, line([(0, 0), (0, 0), (1, 1)])),
+        (6, 15, line([(0, 0), (1000, 0), (1000, 1000), (0, 1000), (0, 250)])),
+        (7, 16, {"kind": "MultiLineString", "srid": 2263, "parts": [
+            [{"x": 0.0, "y": 0.0}, {"x": 9.0, "y": 0.0}], [{"x": 900.0, "y": 0.0}, {"x": 909.0, "y": 0.0}]]}),
+    ])
     rows = {r.record_no: r for r in A.street_buffers(st, 150.0, srid=2263).collect()}
     assert rows[1].buffer_area == pytest.approx(2 * 150 * 100 + math.pi * 150 ** 2, rel=5e-3)
-    for r in rows.values():
-        if r.buffer is None:
-            continue
-        pts = [(v.x, v.y) for v in r.buffer.parts[0]]
-        parts = [[(v["x"], v["y"]) for v in p] for p in line_geom(st, r.record_no)]
-        d = [RG.point_line(x, y, parts) for x, y in pts]
+    rings = {k: [[(v.x, v.y) for v in part] for part in r.buffer.parts] for k, r in rows.items()}
+    assert {k: [_signed(p) < 0 for p in v] for k, v in rings.items()} == {
+        1: [True], 2: [True], 3: [True], 4: [True, False], 5: [True], 6: [True, False], 7: [True, True]}
+    assert [rows[k].buffer.kind for k in (1, 4, 7)] == ["Polygon", "Polygon", "MultiPolygon"]
+    for k, r in rows.items():
+        parts = [[(v["x"], v["y"]) for v in p] for p in line_geom(st, k)]
+        d = [RG.point_line(x, y, parts) for ring in rings[k] for x, y in ring]
         assert 0.99 * 150 <= min(d) and max(d) <= 150 * (1 + 1e-9)
-        assert pts[0] == pts[-1]
-        area = 0.5 * sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
-        assert area < 0 and -area == pytest.approx(r.buffer_area, rel=5e-3)
+        assert all(ring[0] == ring[-1] for ring in rings[k])
+        assert -sum(map(_signed, rings[k])) == pytest.approx(r.buffer_area, rel=5e-3)
+
+
+def test_every_cleaned_street_has_a_buffer(spark, small_dir):
+    rows = PL.street_buffers(spark, small_dir).collect()
+    assert len(rows) == S.clean_streets(tables.streets(spark, small_dir)).filter("geometry is not null").count()
+    for r in rows:
+        drawn = -sum(_signed([(v.x, v.y) for v in part]) for part in r.geometry.parts)
+        assert drawn == pytest.approx(r.buffer_area, rel=5e-3)
 
 
 def line_geom(st, record_no):
