@@ -13,7 +13,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -205,15 +205,25 @@ def fit_logistic(features: DataFrame, max_iter: int = MAX_ITER):
     return lr.fit(features)
 
 
-def fit_model(train: DataFrame, label: str = "level") -> PipelineModel:
-    """Fit preprocessing and classifier on ``train``; the result predicts ``predicted_level``."""
+_TREE = {"featuresCol": FEATURES, "labelCol": "_label", "predictionCol": "_prediction",
+         "rawPredictionCol": "_raw", "probabilityCol": "_probability", "maxDepth": 10, "seed": SPLIT_SEED}
+#: What fits each kind of classifier to a table of features and labels.
+CLASSIFIERS = {
+    "decision_tree": lambda features: DecisionTreeClassifier(**_TREE).fit(features),
+    "logistic_regression": fit_logistic,
+    "random_forest": lambda features: RandomForestClassifier(numTrees=50, **_TREE).fit(features),
+}
+
+
+def fit_model(train: DataFrame, label: str = "level", classifier: str = "logistic_regression") -> PipelineModel:
+    """Fit preprocessing and a classifier on ``train``; the result predicts ``predicted_level``."""
     stages = fit_preprocessing(train)
     prep = PipelineModel(stages)
     features = with_label(prep.transform(train), label).select(FEATURES, "_label").persist()
-    lr_model = fit_logistic(features)
+    fitted = CLASSIFIERS[classifier](features)
     features.unpersist()
     decode = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=LEVELS)
-    return PipelineModel(stages + [lr_model, decode])
+    return PipelineModel(stages + [fitted, decode])
 
 
 def coefficient_rows(lr_model) -> list[tuple[str, int, float]]:
@@ -234,5 +244,15 @@ def predict(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return model.transform(inputs).select(*keep, PREDICTION)
 
 
+def rate(model: PipelineModel, test: DataFrame, label: str = "level") -> tuple[int, float, float]:
+    """Rows, accuracy and mean F1 over the levels among the labels of ``test``."""
+    seen = {(r[0], r[1]): r[2] for r in predict(model, test).groupBy(label, PREDICTION).count().collect()}
+    n = sum(seen.values())
+    right = {k: seen.get((k, k), 0) for k in {k for k, _ in seen}}
+    # 2 TP + FP + FN is the number of rows labelled k plus the number predicted as k.
+    f1 = [2 * tp / sum(m * ((a == k) + (b == k)) for (a, b), m in seen.items()) for k, tp in right.items()]
+    return n, sum(right.values()) / max(n, 1), sum(f1) / max(len(f1), 1)
+
+
 def feature_array(model_stages: list, rows: DataFrame) -> DataFrame:
     return PipelineModel(model_stages).transform(rows).withColumn("features", vector_to_array(F.col(FEATURES)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
 from kerbside.functions import segments
-from kerbside.operators.spatial import flat_edges, grid_candidates, non_null_envelope
+from kerbside.operators.spatial import flat_edges, grid_candidates, located, non_null_envelope
 from kerbside.session import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["record_no", "Segment_ID"]
@@ -29,7 +29,7 @@ LINES_PER_CELL = 4
 
 def street_lines(streets: DataFrame, srid: int) -> DataFrame:
     """Street records with non-null geometry as ``_line`` in ``srid``."""
-    return streets.filter(F.col("geometry").isNotNull()).select(
+    return located(streets, P.NY_LONG_ISLAND_FT).select(
         *LINE_COLUMNS, G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_line")
     )
 

@@ -132,13 +132,23 @@ def _exact_batches(radius: float, mode: str, columns: list[str]):
     return run
 
 
+def located(df: DataFrame, srid: int) -> DataFrame:
+    """Rows with a geometry; one that states another coordinate system than ``srid`` is an error."""
+    told = F.col("geometry.srid")
+    known = F.assert_true(
+        told.isNull() | (told == srid), F.concat(F.lit("geometry in srid "), told.cast("string"), F.lit(f", not {srid}")))
+    return df.filter(F.col("geometry").isNotNull()).filter(known.isNull())
+
+
 def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float = DEFAULT_RADIUS,
                         mode: str = "intersects", srid: int = P.WEB_MERCATOR,
-                        cell: float | None = None, keep_geometry: bool = False) -> DataFrame:
+                        cell: float | None = None, keep_geometry: bool = False,
+                        street_srid: int = P.NY_LONG_ISLAND_FT) -> DataFrame:
     """Pairs of street records and parcels matched within ``radius`` in srid ``srid``.
 
-    ``streets`` carries record_no, Segment_ID and geometry (srid 2263);
-    ``parcels`` carries parcel_id, LandUse and geometry (srid 2263).
+    ``streets`` carries record_no, Segment_ID and geometry (``street_srid``);
+    ``parcels`` carries parcel_id, LandUse and geometry (srid 2263).  A
+    geometry that states another srid stops the job.
     Modes: ``intersects`` - the parcel region comes within the radius of the
     line; ``contains`` - the region holds the line's whole buffer;
     ``vertex`` - some parcel vertex lies strictly within the radius;
@@ -152,14 +162,14 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}")
     cell = cell or 2 * radius
-    lines = streets.filter(F.col("geometry").isNotNull()).select(
+    lines = located(streets, street_srid).select(
         F.col("record_no"), F.col("Segment_ID"),
-        G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_line"),
+        G.reproject(F.col("geometry"), street_srid, srid).alias("_line"),
     ).select(
         "record_no", "Segment_ID", "_line", G.edges(F.col("_line")).alias("_le"),
         non_null_envelope(pad_envelope(G.envelope(F.col("_line")), radius)).alias("_lenv"),
     )
-    polys = parcels.filter(F.col("geometry").isNotNull()).select(
+    polys = located(parcels, P.NY_LONG_ISLAND_FT).select(
         F.col("parcel_id"), F.col("LandUse"),
         G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid).alias("_poly"),
     ).select(

@@ -48,6 +48,29 @@ def quarterly_trend(counts: DataFrame) -> DataFrame:
     return means.withColumn("change", F.try_divide(F.col("Vol"), F.col("Vol_before")) - 1)
 
 
+def study_audit(counts: DataFrame) -> DataFrame:
+    """Repeated rows, impossible times, missing volumes and missing quarter hours of each count study.
+
+    Equal rows are folded first, which also spreads a large study over many tasks.
+    """
+    rows = counts.groupBy(*counts.columns).agg(F.count(F.lit(1)).alias("n"))
+    day = F.datediff(count_date(F.col("Yr"), F.col("M"), F.col("D")), F.lit("1970-01-01").cast("date"))
+    quarter = F.when(F.col("HH").between(0, 23) & F.col("MM").between(0, 59), day * 96 + F.col("HH") * 4 + F.expr("MM div 15"))
+    rows = rows.select("RequestID", "n", "Vol", quarter.alias("quarter"))
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    # Each quarter hour once, so that none is counted twice over directions.
+    quarters = rows.groupBy("RequestID", "quarter").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.col("n") - 1).alias("n_repeated"), rows_where(F.col("Vol").isNull()).alias("n_null"))
+    span = F.max("quarter") - F.min("quarter") + 1 - F.count("quarter")
+    return quarters.groupBy("RequestID").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_repeated").alias("n_repeated"),
+        F.sum(F.when(F.col("quarter").isNull(), F.col("n_rows")).otherwise(0)).alias("n_impossible"),
+        F.sum("n_null").alias("n_null"), F.coalesce(span, F.lit(0)).cast("bigint").alias("n_missing"))
+
+
 def calendar_features(counts: DataFrame) -> DataFrame:
     """Counts with a segment, with calendar columns; repeated rows stay."""
     kept = counts.filter(F.col("SegmentID").isNotNull()).select(

@@ -37,6 +37,21 @@ def geojson_features(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, quarantine
 
 
+def feature_collections(documents: DataFrame, text: str = "value") -> DataFrame:
+    """Rows of the usable features in FeatureCollection documents of streets or parcels.
+
+    ``line_id`` is the feature's id.
+    """
+    rows = geojson.feature_rows(geojson.parse_features(geojson.collection_features(documents, text)))
+    p = F.col("properties")
+    feature_id = F.when(F.col("layer") == "streets", to_long(p["Segment_ID"])).otherwise(to_long(p["parcel_id"]))
+    return rows.select(
+        to_long(F.col("id")).alias("line_id"), "layer", "kind", "n_parts", "n_vertices", feature_id.alias("feature_id"),
+        p["Street"].alias("Street"), *[to_double(p[c]).alias(c) for c in ("StreetWidt", "Number_Tra", "SHAPE_Leng")],
+        p["LandUse"].alias("LandUse"), "geometry",
+    )
+
+
 def ingest_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse GeoJSON feature lines into rows with a geometry column; quarantine unusable lines."""
     out, quarantine = geojson_features(tables.read_table(spark, data_dir, "feature_lines"))

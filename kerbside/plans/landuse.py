@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
+from kerbside.functions import projection as P
 from kerbside.operators import areas as A
 from kerbside.operators import landuse as L
 from kerbside.operators import spatial as SP
 from kerbside.operators import streets as S
+from kerbside.plans.ingest import geojson_features
 from kerbside.schemas import SHARE_COLUMNS
 from kerbside.sources import tables
 
@@ -112,6 +114,22 @@ def enrich_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def describe_street_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land use around each street of a delivered longitude/latitude layer: parcels within 150 units and their shares.
+
+    Every line of the layer has its own row; shares are null where no parcel is near.
+    """
+    features, _ = geojson_features(tables.read_table(spark, data_dir, "feature_lines"))
+    layer = features.where("layer = 'streets' and kind in ('LineString', 'MultiLineString')").select(
+        F.col("line_id").alias("record_no"), F.col("feature_id").alias("Segment_ID"), "geometry")
+    near = SP.street_parcel_pairs(layer, tables.parcels(spark, data_dir), RADIUS, street_srid=P.WGS84)
+    counts = L.landuse_counts(near, "record_no")
+    n_parcels = sum((F.coalesce(c, F.lit(0)) for c in SHARE_COLUMNS), F.lit(0)).cast("bigint").alias("n_parcels")
+    found = counts.select("record_no", n_parcels).join(L.landuse_shares(counts, "record_no"), "record_no")
+    return layer.drop("geometry").join(found, "record_no", "left").select(
+        F.col("record_no").alias("line_id"), "Segment_ID", F.coalesce("n_parcels", F.lit(0)).alias("n_parcels"), *SHARE_COLUMNS)
+
+
 def street_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 150-unit (srid 3857) buffer of each cleaned street with a geometry, and its area."""
     return A.street_buffers(S.clean_streets(tables.streets(spark, data_dir)), RADIUS).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import model as M
 from kerbside.plans.features import build_training_table
 from kerbside.schemas import SHARE_COLUMNS
-from kerbside.session import ensure_checkpoint_dir, work_dir
+from kerbside.session import ensure_checkpoint_dir, run_dir, work_dir
 
 TRAINING_ROW_COLUMNS = [
     "SegmentID", "Segment_ID", "HH", "Season", "StreetWidt", "Number_Tra",
@@ -117,6 +117,19 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every kind of classifier on the train rows, rate it on the test rows, and save the most accurate."""
+    split = split_rows(spark, data_dir).filter(F.col("level").isNotNull()).checkpoint()
+    train_rows, test_rows = split.filter("split = 'train'"), split.filter("split = 'test'")
+    models = {name: M.fit_model(train_rows, classifier=name) for name in sorted(M.CLASSIFIERS)}
+    rated = {name: M.rate(model, test_rows) for name, model in models.items()}
+    best = max(rated, key=lambda name: rated[name][1])
+    models[best].save(f"{run_dir(spark, data_dir, 'best_classifier')}/{best}")
+    return spark.createDataFrame(
+        [(name, *row, name == best) for name, row in rated.items()],
+        "classifier string, n_test bigint, accuracy double, macro_f1 double, chosen boolean")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every labelled row with the fitted model and with a copy reloaded from
     storage; count rows per (before, after) level pair."""

@@ -106,3 +106,22 @@ def segment_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each counted segment's volume changed from the same calendar quarter a year before."""
     return T.quarterly_trend(tables.counts(spark, data_dir))
+
+
+COUNT_STUDY_AUDIT_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN HH BETWEEN 0 AND 23 AND MM BETWEEN 0 AND 59
+                 THEN (TRY_CAST(printf('%04d-%02d-%02d', Yr, M, D) AS DATE) - DATE '1970-01-01') * 96 + HH * 4 + MM // 15 END AS quarter
+  FROM traffic_counts),
+d AS (SELECT RequestID, count(*) AS n FROM (SELECT DISTINCT * FROM traffic_counts) GROUP BY RequestID)
+SELECT t.RequestID, count(*) AS n_rows, count(*) - any_value(d.n) AS n_repeated,
+       count(*) - count(quarter) AS n_impossible, count(*) - count(Vol) AS n_null,
+       coalesce(max(quarter) - min(quarter) + 1 - count(DISTINCT quarter), 0) AS n_missing
+FROM t JOIN d ON d.RequestID = t.RequestID
+GROUP BY t.RequestID
+"""
+
+
+def count_study_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of each traffic count study, to find those that should not train a model."""
+    return T.study_audit(tables.counts(spark, data_dir))

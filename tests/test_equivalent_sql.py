@@ -21,6 +21,7 @@ CASES = [
     ("volume_profile_summed", traffic.volume_profile_summed, traffic.VOLUME_PROFILE_SUMMED_SQL),
     ("segment_volume_by_hour", traffic.segment_volume_by_hour, traffic.SEGMENT_VOLUME_BY_HOUR_SQL),
     ("quarterly_traffic_trend", traffic.quarterly_traffic_trend, traffic.QUARTERLY_TRAFFIC_TREND_SQL),
+    ("count_study_audit", traffic.count_study_audit, traffic.COUNT_STUDY_AUDIT_SQL),
     ("counted_segments", traffic.counted_segments, traffic.COUNTED_SEGMENTS_SQL),
     ("prune_uncounted_streets", traffic.prune_uncounted_streets, traffic.PRUNE_UNCOUNTED_STREETS_SQL),
     ("normalize_landuse", landuse.normalize_landuse, landuse.NORMALIZE_LANDUSE_SQL),

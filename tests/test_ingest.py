@@ -114,3 +114,22 @@ def test_wkt_keeps_rings_and_grouping(spark):
     assert got[1] is None
     assert got[0] == ("MULTIPOLYGON (((0.0 0.0, 0.0 10.0, 10.0 10.0, 10.0 0.0, 0.0 0.0), "
                       "(1.0 1.0, 2.0 1.0, 2.0 2.0, 1.0 1.0)), ((20.0 0.0, 20.0 5.0, 25.0 5.0, 20.0 0.0)))")
+
+
+def test_feature_collection_documents(spark):
+    # Made-up documents: one over several lines, one empty, one that is no collection.
+    texts = [
+        """{ "type": "FeatureCollection", "name": "streets",
+             "features": [
+               {"type": "Feature", "id": 4, "properties": {"Segment_ID": 5, "Street": " Rue  d'\u00c9t\u00e9 ", "Number_Tra": "2", "StreetWidt": 30.5},
+                "geometry": {"type": "LineString", "coordinates": [[1, 2], [3, 4]]}},
+               {"type": "Feature", "id": 6, "properties": null, "geometry": {"type": "LineString", "coordinates": [[1, 2], [3, 4]]}},
+               {"type": "Feature", "id": 7, "properties": {}, "geometry": null}]}""",
+        '{"type": "FeatureCollection", "name": "parcels", "features": []}',
+        '{"type": "Feature"}', "", None,
+    ]
+    rows = {r.line_id: r for r in ingest.feature_collections(spark.createDataFrame([(t,) for t in texts], "value string")).collect()}
+    assert sorted(rows) == [4, 6]
+    assert (rows[4].layer, rows[4].feature_id, rows[4].Street, rows[4].Number_Tra, rows[4].StreetWidt) == (
+        "streets", 5, " Rue  d'\u00c9t\u00e9 ", 2.0, 30.5)
+    assert rows[6].Street is None and rows[6].n_vertices == 2 and rows[6].geometry.srid == 4326

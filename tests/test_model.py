@@ -99,3 +99,13 @@ def test_scoring_restricted_to_chosen_streets_matches_full_enrichment(spark, sma
     inputs = located.join(parsed, "request_id").join(SC.street_inputs(spark, small_dir), "record_no")
     want = {r.request_id: r[M.PREDICTION] for r in M.predict(PM.saved_model(spark, small_dir), inputs).collect()}
     assert got == want
+
+
+def test_the_most_accurate_classifier_is_chosen(spark, small_dir):
+    rows = {r.classifier: r for r in PM.compare_classifiers(spark, small_dir).collect()}
+    assert sorted(rows) == ["decision_tree", "logistic_regression", "random_forest"]
+    levels = [r.level for r in PM.split_rows(spark, small_dir).filter("split = 'test' and level is not null").collect()]
+    chosen = [r for r in rows.values() if r.chosen]
+    assert len(chosen) == 1 and chosen[0].accuracy == max(r.accuracy for r in rows.values())
+    assert chosen[0].accuracy >= max(map(levels.count, set(levels))) / len(levels)
+    assert all(r.n_test == len(levels) and 0 < r.macro_f1 <= 1 for r in rows.values())

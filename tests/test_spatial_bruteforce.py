@@ -1,6 +1,9 @@
 """Grid joins and nearest search against brute force over every pair."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators import streets as S
 from kerbside.plans import landuse as PL
@@ -86,7 +89,6 @@ def test_near_and_nearest_equal_brute_force(spark, folder, geoms):
 def test_column_predicates_agree_with_the_numpy_kernel(spark, folder):
     """The JVM expression forms of the three match rules give the kernel's answers."""
     import numpy as np
-    from pyspark.sql import functions as F
 
     from kerbside.functions import geometry as G
     from kerbside.functions import segments
@@ -145,3 +147,34 @@ def test_far_points_meet_few_lines_and_keep_ties(spark):
     assert got[1] == (0, 90000.0)
     assert got[2][0] == 64 * 64 - 1
     assert got[3] == (1, 45.0)
+
+
+def test_delivered_street_layer_equals_brute_force(spark, small_dir):
+    from kerbside.operators.landuse import landuse_column
+    from kerbside.plans.ingest import geojson_features
+
+    def mercator(lon, lat):
+        return 6378137.0 * math.radians(lon), 6378137.0 * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))
+
+    lots = [(r.use, RG.parts_of(r.geometry.asDict(True), RG.to_3857)) for r in tables.parcels(spark, small_dir)
+            .filter("geometry is not null").select("geometry", landuse_column(F.col("LandUse")).alias("use")).collect()]
+    layer, _ = geojson_features(tables.read_table(spark, small_dir, "feature_lines"))
+    lines = {r.line_id: RG.parts_of(r.geometry.asDict(True), mercator)
+             for r in layer.filter("layer = 'streets' and kind like '%LineString'").collect()}
+    got = {r.line_id: r for r in PL.describe_street_layer(spark, small_dir).collect()}
+    assert lines and set(got) == set(lines)
+    for k, g in lines.items():
+        near = [(use, RG.line_polygon(g, lot)) for use, lot in lots]
+        if any(abs(d - RADIUS) < 0.01 for _, d in near):
+            continue
+        uses = [use for use, d in near if d <= RADIUS]
+        assert got[k].n_parcels == len(uses)
+        assert got[k].LandUse_01 == (uses.count("LandUse_01") / len(uses) if uses else None)
+
+
+def test_a_layer_in_another_coordinate_system_is_an_error(spark, small_dir):
+    from kerbside.operators import spatial as SP
+
+    streets = S.clean_streets(tables.streets(spark, small_dir))
+    with pytest.raises(Exception, match="srid 2263, not 4326"):
+        SP.street_parcel_pairs(streets, tables.parcels(spark, small_dir), street_srid=4326).count()
