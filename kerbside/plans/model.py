@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,15 @@ from pyspark.sql import functions as F
 from kerbside.operators import model as M
 from kerbside.plans.features import build_training_table
 from kerbside.schemas import SHARE_COLUMNS
-from kerbside.session import ensure_checkpoint_dir, run_dir, work_dir
+from kerbside.session import ensure_checkpoint_dir, model_dir, run_dir
+from kerbside.sources import tables
 
 TRAINING_ROW_COLUMNS = [
     "SegmentID", "Segment_ID", "HH", "Season", "StreetWidt", "Number_Tra",
     *SHARE_COLUMNS, "IsWeekend", "SHAPE_Leng", "Vol",
 ]
 LEVEL_COLUMNS = ["SegmentID", "Season", "IsWeekend", "HH", "Vol", "level"]
-
-# Fitted models of this process, by (application, data folder).
-_MODELS: dict[tuple[str, str], tuple[PipelineModel, str, dict]] = {}
+EVALUATION = "path string, n_train bigint, n_test bigint, accuracy double"
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,47 +66,39 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(M.coefficient_rows(lr_model), "level string, feature_index int, coefficient double")
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/models/traffic_level-{digest}"
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the models trained on the tables as they are now, one subfolder each."""
+    state = tables.state(spark, data_dir, ["street_segments", "parcels", "traffic_counts"])
+    return f"{model_dir(spark)}/traffic_level-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
 
 
 def train(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, dict]:
-    """Split, fit on the train rows, save (replacing an older copy), reload and evaluate.
+    """Split, fit on the train rows, save to a new folder, reload and evaluate.
 
-    Returns the fitted model, where it is saved, and the evaluation
-    (n_train, n_test, accuracy), where accuracy comes from the reloaded model.
+    Returns the fitted model, where it is saved, and the evaluation (n_train,
+    n_test, accuracy) of the reloaded one.  The evaluation is stored last: a
+    model without one is unfinished.
     """
-    split = split_rows(spark, data_dir).filter(F.col("level").isNotNull())
-    split = split.checkpoint()
-    train_rows = split.filter(F.col("split") == "train")
-    test_rows = split.filter(F.col("split") == "test")
+    split = split_rows(spark, data_dir).filter(F.col("level").isNotNull()).checkpoint()
+    train_rows, test_rows = split.filter("split = 'train'"), split.filter("split = 'test'")
+    path = f"{model_root(spark, data_dir)}/{uuid.uuid4().hex}"
     model = M.fit_model(train_rows)
-    path = model_path(spark, data_dir)
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    scored = M.predict(reloaded, test_rows)
-    row = scored.agg(
-        F.avg((F.col(M.PREDICTION) == F.col("level")).cast("double")).alias("accuracy"),
-        F.count(F.lit(1)).alias("n_test"),
-    ).first()
-    metrics = {"n_train": train_rows.count(), "n_test": row["n_test"], "accuracy": row["accuracy"]}
-    _MODELS[(spark.sparkContext.applicationId, data_dir)] = (model, path, metrics)
-    return model, path, metrics
-
-
-def trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, dict]:
-    """The model trained on ``data_dir`` in this application, training it when needed."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _MODELS:
-        train(spark, data_dir)
-    return _MODELS[key]
+    model.save(f"{path}/model")
+    n_test, accuracy, _ = M.rate(PipelineModel.load(f"{path}/model"), test_rows)
+    metrics = {"n_train": train_rows.count(), "n_test": n_test, "accuracy": accuracy}
+    found = spark.createDataFrame([(f"{path}/model", *metrics.values())], EVALUATION)
+    found.withColumn("trained_at", F.current_timestamp()).coalesce(1).write.parquet(f"{path}/evaluation")
+    return model, f"{path}/model", metrics
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Load the saved model (trained first when this application has none)."""
-    _, path, _ = trained(spark, data_dir)
-    return PipelineModel.load(path)
+    """The latest model trained on these tables, by this application or an earlier one; trained if there is none."""
+    try:
+        done = spark.read.schema(f"{EVALUATION}, trained_at timestamp").parquet(f"{model_root(spark, data_dir)}/*/evaluation")
+        last = done.orderBy(F.desc("trained_at")).first()
+    except AnalysisException:  # no model yet
+        last = None
+    return PipelineModel.load(last["path"] if last else train(spark, data_dir)[1])
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +126,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every labelled row with the fitted model and with a copy reloaded from
     storage; count rows per (before, after) level pair."""
-    model, path, _ = trained(spark, data_dir)
-    model.write().overwrite().save(path)
+    model, path, _ = train(spark, data_dir)
     reloaded = PipelineModel.load(path)
     rows = labelled_rows(spark, data_dir).filter(F.col("level").isNotNull())
     rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()

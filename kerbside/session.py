@@ -40,6 +40,16 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def model_dir(spark: SparkSession) -> str:
+    """Folder of trained models, which later applications find again.
+
+    ``kerbside.model.dir`` if set, else a part of the shared checkpoint
+    folder, else of this application's work folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    return spark.conf.get("kerbside.model.dir", f"{shared.rstrip('/')}/kerbside-models").rstrip("/")
+
+
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for what job ``name`` stores about the tables in ``data_dir``.
 

@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Text that changes whenever one of the named tables is written anew."""
+    told = [data_dir.rstrip("/")]
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        told.append(f"{name} {files.getFileStatus(path).getModificationTime()} {files.getContentSummary(path).getLength()}")
+    return "\n".join(told)
+
+
 def streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "street_segments")
 

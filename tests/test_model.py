@@ -1,6 +1,8 @@
 """Model jobs: split quotas, preprocessing, optimality of the fit, persistence, scoring."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -109,3 +111,14 @@ def test_the_most_accurate_classifier_is_chosen(spark, small_dir):
     assert len(chosen) == 1 and chosen[0].accuracy == max(r.accuracy for r in rows.values())
     assert chosen[0].accuracy >= max(map(levels.count, set(levels))) / len(levels)
     assert all(r.n_test == len(levels) and 0 < r.macro_f1 <= 1 for r in rows.values())
+
+
+def test_a_later_application_scores_without_training(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(PM, "model_dir", lambda _: str(tmp_path))
+    PM.train_and_evaluate(spark, small_dir).collect()
+    script = (
+        "import sys; from kerbside.session import local_session; from kerbside.plans import model, scoring\n"
+        "spark = local_session(2); spark.conf.set('kerbside.model.dir', sys.argv[2]); model.train = None\n"
+        "print('rated', scoring.score_ready_requests(spark, sys.argv[1]).where('level is not null').count())")
+    done = subprocess.run([sys.executable, "-c", script, small_dir, str(tmp_path)], capture_output=True, text=True, timeout=120)
+    assert "rated " in done.stdout and "rated 0" not in done.stdout, done.stderr[-2000:]
