@@ -11,6 +11,7 @@ from kerbside.operators import areas as A
 from kerbside.operators import landuse as L
 from kerbside.operators import spatial as SP
 from kerbside.operators import streets as S
+from kerbside.operators.ring_checks import ring_checks
 from kerbside.plans.ingest import geojson_features
 from kerbside.schemas import SHARE_COLUMNS
 from kerbside.sources import tables
@@ -72,6 +73,14 @@ def masked_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.join(hit, "parcel_id", "left_semi").select("parcel_id", "LandUse")
 
 
+def parcel_geometry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty rings among the parcels and the drafts of new ones, which areas and containment would misread."""
+    def rows(name: str, key: str) -> DataFrame:
+        return tables.read_table(spark, data_dir, name).select(F.lit(name).alias("source"), F.col(key).alias("parcel_id"), "geometry")
+
+    return ring_checks(rows("parcels", "parcel_id").unionByName(rows("parcel_drafts", "draft_id")))
+
+
 def normalize_landuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's share column: LandUse_01..LandUse_11 or LandUse_NULL."""
     return L.normalize_landuse(tables.parcels(spark, data_dir))

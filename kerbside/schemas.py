@@ -47,6 +47,13 @@ PARCELS = _fields(
     ("geometry", GEOMETRY),
 )
 
+#: Lots as surveyors send them in, before any check.
+PARCEL_DRAFTS = _fields(
+    ("draft_id", T.LongType()),
+    ("LandUse", T.StringType()),
+    ("geometry", GEOMETRY),
+)
+
 COUNT_COLUMNS = [
     "RequestID", "Boro", "Yr", "M", "D", "HH", "MM", "Vol",
     "SegmentID", "WktGeom", "street", "fromSt", "toSt", "Direction",
@@ -114,6 +121,7 @@ COUNT_CSV_LINES = _fields(
 TABLES: dict[str, T.StructType] = {
     "street_segments": STREET_SEGMENTS,
     "parcels": PARCELS,
+    "parcel_drafts": PARCEL_DRAFTS,
     "traffic_counts": TRAFFIC_COUNTS,
     "requests": REQUESTS,
     "landuse_codes": LANDUSE_CODE_TABLE,
