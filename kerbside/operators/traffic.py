@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 PROFILE_KEYS = ["SegmentID", "Season", "IsWeekend", "HH"]
 INTERVAL_KEYS = ["SegmentID", "Yr", "M", "D", "HH", "MM"]
+#: How a month becomes a season: the stored profiles' way, and the calendar quarters of the request form.
+SEASON = "M div 3"
+QUARTER = "(M - 1) div 3"
 
 
 def count_date(yr: F.Column, m: F.Column, d: F.Column) -> F.Column:
@@ -16,11 +19,11 @@ def count_date(yr: F.Column, m: F.Column, d: F.Column) -> F.Column:
     return F.when(possible & (F.month(date) == m), date)
 
 
-def with_calendar(df: DataFrame) -> DataFrame:
-    """Add Season = M div 3, ISO DayOfWeek (Monday 1) and IsWeekend (Saturday, Sunday)."""
+def with_calendar(df: DataFrame, season: str = SEASON) -> DataFrame:
+    """Add Season, ISO DayOfWeek (Monday 1) and IsWeekend (Saturday, Sunday)."""
     dow = F.weekday(count_date(F.col("Yr"), F.col("M"), F.col("D"))) + 1
     return (
-        df.withColumn("Season", F.expr("M div 3").cast("int"))
+        df.withColumn("Season", F.expr(season).cast("int"))
         .withColumn("DayOfWeek", dow.cast("int"))
         .withColumn("IsWeekend", (F.col("DayOfWeek") >= 6).cast("int"))
     )
@@ -41,7 +44,7 @@ def quarterly_trend(counts: DataFrame) -> DataFrame:
     """Mean volume by segment, year and calendar quarter (0 to 3), beside that of the year before."""
     means = (
         counts.where("SegmentID is not null and M between 1 and 12")
-        .groupBy("SegmentID", "Yr", F.expr("(M - 1) div 3").cast("int").alias("Season")).agg(F.avg("Vol").alias("Vol"))
+        .groupBy("SegmentID", "Yr", F.expr(QUARTER).cast("int").alias("Season")).agg(F.avg("Vol").alias("Vol"))
     )
     year = Window.partitionBy("SegmentID", "Season").orderBy("Yr").rangeBetween(-1, -1)
     means = means.withColumn("Vol_before", F.first("Vol").over(year))
@@ -71,15 +74,15 @@ def study_audit(counts: DataFrame) -> DataFrame:
         F.sum("n_null").alias("n_null"), F.coalesce(span, F.lit(0)).cast("bigint").alias("n_missing"))
 
 
-def calendar_features(counts: DataFrame) -> DataFrame:
+def calendar_features(counts: DataFrame, season: str = SEASON) -> DataFrame:
     """Counts with a segment, with calendar columns; repeated rows stay."""
     kept = counts.filter(F.col("SegmentID").isNotNull()).select(
         "RequestID", "SegmentID", "Yr", "M", "D", "HH", "MM", "Vol", "Direction"
     )
-    return with_calendar(kept)
+    return with_calendar(kept, season)
 
 
-def volume_profile(counts: DataFrame) -> DataFrame:
+def volume_profile(counts: DataFrame, season: str = SEASON) -> DataFrame:
     """Mean volume by segment, season, weekend flag and hour.
 
     A plain hash aggregate: partial averages are combined map-side, so a
@@ -87,7 +90,7 @@ def volume_profile(counts: DataFrame) -> DataFrame:
     task rather than a hot reducer.
     """
     return (
-        calendar_features(counts)
+        calendar_features(counts, season)
         .groupBy(*PROFILE_KEYS)
         .agg(F.avg("Vol").alias("Vol"))
     )

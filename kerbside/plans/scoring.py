@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,12 @@ from kerbside.operators import model as M
 from kerbside.operators import nearest as N
 from kerbside.operators import requests as R
 from kerbside.operators import streets as S
+from kerbside.operators import traffic as T
 from kerbside.plans import landuse as PL
+from kerbside.plans.features import join_profile
 from kerbside.plans.model import saved_model
 from kerbside.schemas import SHARE_COLUMNS
+from kerbside.session import ensure_checkpoint_dir, run_dir
 from kerbside.sources import tables
 
 NEAR_RADIUS_FT = 500.0
@@ -135,7 +139,11 @@ def street_inputs(spark: SparkSession, data_dir: str, segment_ids: DataFrame | N
     if segment_ids is not None:
         streets = streets.join(segment_ids.select("Segment_ID").filter(F.col("Segment_ID").isNotNull()),
                                "Segment_ID", "left_semi")
-    enriched = PL.enriched(spark, data_dir, streets)
+    return described(PL.enriched(spark, data_dir, streets))
+
+
+def described(enriched: DataFrame) -> DataFrame:
+    """Model street inputs of enriched records: gaps in width, lanes and length are filled."""
     filled = S.segment_defaults(enriched).select("record_no", "Number_Tra", "StreetWidt", "SHAPE_Leng")
     return enriched.select("record_no", *SHARE_COLUMNS).join(filled, "record_no")
 
@@ -184,3 +192,24 @@ def score_ready_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests whose street attributes and shares came filled in."""
     parsed = R.parse_requests(tables.requests(spark, data_dir))
     return score_parsed(saved_model(spark, data_dir), parsed)
+
+
+def predict_city_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic level of every cleaned street, counted or not, by calendar quarter, weekend flag and hour.
+
+    The model is fitted on all counted streets with seasons as the request
+    form offers them, saved whole, and the saved one rates the city.  Streets
+    are matched with parcels once, for fitting and rating alike.
+    """
+    ensure_checkpoint_dir(spark)
+    enriched = PL.enriched(spark, data_dir).checkpoint()
+    profile = T.volume_profile(tables.counts(spark, data_dir), T.QUARTER)
+    rows = M.volume_level(M.training_rows(join_profile(profile, enriched)).checkpoint())
+    path = run_dir(spark, data_dir, "city_model")
+    M.fit_model(rows.where("level is not null")).save(path)
+
+    streets = described(enriched).join(enriched.select("record_no", "Segment_ID"), "record_no")
+    for name, last in (("Season", 3), ("IsWeekend", 1), ("HH", 23)):
+        streets = streets.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(last))))
+    return M.predict(PipelineModel.load(path), streets).select(
+        "record_no", "Segment_ID", "Season", "IsWeekend", "HH", F.col(M.PREDICTION).alias("level"))

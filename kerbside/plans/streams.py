@@ -24,13 +24,14 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume profile current from a stream of counts; return the stored profile."""
     base = output_dir(spark, data_dir, "volume_profile_stream")
-    query, store = SV.profile_stream(spark, data_dir, f"{base}/profile", f"{base}/checkpoint",
-                                     glob="traffic_counts.parquet")
+    query = SV.profile_stream(spark, data_dir, f"{base}/profile", f"{base}/checkpoint",
+                              glob="traffic_counts.parquet")
     query.awaitTermination()
-    return SV.with_mean(store.current()).select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "n_counts")
+    return SV.streamed_profile(spark, f"{base}/profile").select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "n_counts")
 
 
 def upsert_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the counts year by year into a stored profile; return the stored table."""
-    store = SV.merge_batches(spark, tables.counts(spark, data_dir), output_dir(spark, data_dir, "upsert_volume_profile"))
-    return SV.with_mean(store.current()).select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "vol_sum", "n_counts")
+    path = output_dir(spark, data_dir, "upsert_volume_profile")
+    SV.merge_batches(spark, tables.counts(spark, data_dir), path)
+    return SV.merged_profile(spark, path).select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "vol_sum", "n_counts")

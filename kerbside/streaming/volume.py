@@ -7,15 +7,17 @@ rather than the mean, so merging stays exact: the mean is always
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.traffic import PROFILE_KEYS, calendar_features
 from kerbside.schemas import TRAFFIC_COUNTS
-from kerbside.streaming.store import VersionedTable, null_safe_keys, replace_rows
 
 PROFILE_SCHEMA = "SegmentID bigint, Season int, IsWeekend int, HH int, vol_sum bigint, n_counts bigint"
-PROFILE_COLUMNS = PROFILE_KEYS + ["vol_sum", "n_counts"]
 
 
 def partial_profile(counts: DataFrame) -> DataFrame:
@@ -29,56 +31,74 @@ def with_mean(profile: DataFrame) -> DataFrame:
     return profile.withColumn("Vol", F.try_divide(F.col("vol_sum").cast("double"), F.col("n_counts").cast("double")))
 
 
-def add_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Group-wise sum of two partial profiles (full outer join on the keys, nulls equal)."""
-    j = a.alias("a").join(b.alias("b"), null_safe_keys(a.alias("a"), b.alias("b"), PROFILE_KEYS), "full_outer")
-    n = F.coalesce(F.col("a.n_counts"), F.lit(0)) + F.coalesce(F.col("b.n_counts"), F.lit(0))
-    s = F.when(n > 0, F.coalesce(F.col("a.vol_sum"), F.lit(0)) + F.coalesce(F.col("b.vol_sum"), F.lit(0)))
-    keys = [F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in PROFILE_KEYS]
-    return j.select(*keys, s.cast("bigint").alias("vol_sum"), n.cast("bigint").alias("n_counts"))
+def _stored(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    """Stored sums with the batch they belong to; no rows before the first one."""
+    schema = f"{PROFILE_SCHEMA}, {batch} bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
-def merge_batches(spark: SparkSession, counts: DataFrame, store_root: str, batch_column: str = "Yr") -> VersionedTable:
-    """Merge ``counts`` into the stored profile one ``batch_column`` value at a time, ascending.
+def merge_batches(spark: SparkSession, counts: DataFrame, path: str, batch: str = "Yr") -> None:
+    """Merge ``counts`` into the profile at ``path``, one value of ``batch`` at a time, ascending.
 
-    A batch already recorded in the store's commit log is skipped.
+    The profile is Parquet partitioned by ``batch``: each merge writes the
+    sums of its own counts and touches no other partition.  The partitions
+    record what has been merged, so a repeated batch changes nothing.  A
+    partition appears whole or not at all, as dynamic overwriting moves it
+    into place at the end.
     """
-    store = VersionedTable(spark, store_root, PROFILE_SCHEMA, key="SegmentID")
-    values = [r[0] for r in counts.select(batch_column).distinct().orderBy(batch_column).collect()]
-    for v in values:
-        key = f"{batch_column}={v}"
-        if store.committed(key):
-            continue
-        batch = partial_profile(counts.filter(F.col(batch_column) == v))
-        store.commit(key, batch, add_profiles)
-    return store
-
-
-def profile_stream(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
+    merged = {r[0] for r in _stored(spark, path, batch).select(batch).distinct().collect()}
+    for (value,) in counts.select(batch).distinct().orderBy(batch).collect():
+        if value not in merged:
+            sums = partial_profile(counts.where(F.col(batch).eqNullSafe(F.lit(value))))
+            (sums.withColumn(batch, F.lit(value).cast("bigint")).write.partitionBy(batch)
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+
+
+def merged_profile(spark: SparkSession, path: str, batch: str = "Yr") -> DataFrame:
+    """The profile over all merged batches, one row per group."""
+    return with_mean(_stored(spark, path, batch).groupBy(*PROFILE_KEYS).agg(
+        F.sum("vol_sum").alias("vol_sum"), F.sum("n_counts").alias("n_counts")))
+
+
+def profile_stream(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
                    glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                   available_now: bool = True):
-    """Start a stream of count files that keeps the stored profile current.
+                   available_now: bool = True) -> StreamingQuery:
+    """Start a stream of count files that keeps the profile at ``path`` current.
 
     The streaming aggregate holds each group's running sum and count in the
-    state store (checkpointed); every micro-batch emits the groups it
-    changed (update mode) and they replace their rows in the stored table.
-    Re-running a batch after a restart replays the same absolute values, so
-    the merge is idempotent; late rows simply update their group.
+    checkpointed state, so late rows update their group whenever they come.
+    Every micro-batch writes the whole profile, which has a row per group
+    and not per count, to a new folder; a batch that a restart repeats
+    writes the same profile again.
     """
     reader = spark.readStream.schema(TRAFFIC_COUNTS).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = reader.parquet(source_dir)
-    store = VersionedTable(spark, store_root, PROFILE_SCHEMA, key="SegmentID")
-
-    def replace(current: DataFrame, updates: DataFrame) -> DataFrame:
-        return replace_rows(current, updates, PROFILE_KEYS)
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        store.commit(f"batch={batch_id}", updates.select(*PROFILE_COLUMNS), replace)
-
-    writer = (partial_profile(counts).writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(), store
 
+    written: list[str] = []
+
+    def store(profile: DataFrame, batch_id: int) -> None:
+        written.append(f"{path}/{batch_id}-{uuid.uuid4().hex}")
+        profile.write.parquet(written[-1])
+        # Readers may still be on the profile before this one; older ones of this run can go.
+        while len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    writer = (partial_profile(reader.parquet(source_dir)).writeStream.outputMode("complete")
+              .foreachBatch(store).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def streamed_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The profile as of the last finished micro-batch."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*-*/_SUCCESS")
+    finished = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    names = [f.getPath().getParent().getName() for f in finished]
+    if not names:
+        return with_mean(spark.createDataFrame([], PROFILE_SCHEMA))
+    last = max(names, key=lambda name: int(name.split("-")[0]))
+    return with_mean(spark.read.schema(PROFILE_SCHEMA).parquet(f"{path}/{last}"))

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import model as M
+from kerbside.plans import landuse as PL
 from kerbside.plans import model as PM
 from kerbside.plans import scoring as SC
+from kerbside.sources import tables
 
 
 def test_quotas_are_exact_and_within_one():
@@ -103,6 +105,23 @@ def test_scoring_restricted_to_chosen_streets_matches_full_enrichment(spark, sma
     assert got == want
 
 
+def test_every_street_has_a_level_for_every_hour(spark, small_dir):
+    city = SC.predict_city_traffic(spark, small_dir).cache()
+    streets = PL.enrich_segments(spark, small_dir)
+    keys = ["record_no", "Season", "IsWeekend", "HH"]
+    assert city.count() == city.select(keys).distinct().count() == 192 * streets.count()
+    assert {r.level for r in city.select("level").distinct().collect()} <= set(M.LEVELS)
+    # A model that sees quarters fits the counts it was trained on better than the commonest level does.
+    counts = tables.counts(spark, small_dir).withColumn("Season", F.quarter(F.make_date("Yr", "M", F.lit(1))) - 1)
+    day = F.try_to_date(F.format_string("%04d-%02d-%02d", "Yr", "M", "D"), "yyyy-MM-dd")
+    means = counts.where("SegmentID is not null").groupBy(
+        F.col("SegmentID").alias("Segment_ID"), "Season", (F.weekday(day) >= 5).cast("int").alias("IsWeekend"), "HH").agg(F.avg("Vol").alias("Vol"))
+    seen = M.volume_level(means.join(streets.select("record_no", "Segment_ID"), "Segment_ID")).where("level is not null")
+    right = seen.select(*keys, F.col("level").alias("seen")).join(city, keys).where("level = seen").count()
+    commonest = seen.groupBy("level").count().agg(F.max("count")).first()[0]
+    assert right >= commonest
+
+
 def test_the_most_accurate_classifier_is_chosen(spark, small_dir):
     rows = {r.classifier: r for r in PM.compare_classifiers(spark, small_dir).collect()}
     assert sorted(rows) == ["decision_tree", "logistic_regression", "random_forest"]

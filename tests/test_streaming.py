@@ -60,9 +60,11 @@ def test_profile_stream_restart_matches_batch(spark, small_dir, tmp_path):
     for batch in (chunks[:2], chunks[2:]):
         for c in batch:
             (stage / c).rename(live / c)
-        q, store = SV.profile_stream(spark, str(live), store_root, ckpt, glob="*.parquet", max_files_per_trigger=2)
+        q = SV.profile_stream(spark, str(live), store_root, ckpt, glob="*.parquet", max_files_per_trigger=1)
         q.awaitTermination()
-    got = SV.with_mean(store.current())
+    got = SV.streamed_profile(spark, store_root)
+    # The profiles before the last two of a run are gone.
+    assert len(os.listdir(store_root)) == 4
     batch = T.calendar_features(counts).groupBy(*T.PROFILE_KEYS).agg(F.avg("Vol").alias("Vol"), F.count("Vol").alias("n_counts"))
     assert _profile_rows(got) == _profile_rows(batch)
 
@@ -70,18 +72,15 @@ def test_profile_stream_restart_matches_batch(spark, small_dir, tmp_path):
 def test_upsert_is_exact_and_retry_is_a_noop(spark, small_dir, tmp_path):
     counts = tables.counts(spark, small_dir)
     root = str(tmp_path / "upsert")
-    store = SV.merge_batches(spark, counts, root)
-    n_versions = store.log().count()
-    assert n_versions == counts.select("Yr").distinct().count()
+    years = sorted(r[0] for r in counts.select("Yr").distinct().collect())
+    SV.merge_batches(spark, counts.where(F.col("Yr") <= years[0]), root)
+    assert SV.merged_profile(spark, root).agg(F.sum("n_counts")).first()[0] < counts.count()
     SV.merge_batches(spark, counts, root)
-    last_year = counts.agg(F.max("Yr")).first()[0]
-    retry = SV.partial_profile(counts.filter(F.col("Yr") == last_year))
-    assert not store.commit(f"Yr={last_year}", retry, SV.add_profiles)
-    assert store.log().count() == n_versions
-    # Later merges rewrite only the buckets their rows fall in.
-    written = [len(r.buckets) for r in store.log().collect()]
-    assert max(written) <= store.buckets
-    got = SV.with_mean(store.current())
+    files = sorted(str(p) for p in (tmp_path / "upsert").rglob("*.parquet"))
+    SV.merge_batches(spark, counts, root)
+    SV.merge_batches(spark, counts.where(F.col("Yr") == years[-1]), root)
+    assert sorted(str(p) for p in (tmp_path / "upsert").rglob("*.parquet")) == files
+    got = SV.merged_profile(spark, root)
     batch = T.calendar_features(counts).groupBy(*T.PROFILE_KEYS).agg(
         F.avg("Vol").alias("Vol"), F.count("Vol").alias("n_counts"), F.sum("Vol").alias("vol_sum"))
     assert _profile_rows(got) == _profile_rows(batch)
