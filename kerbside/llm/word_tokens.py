@@ -3,25 +3,46 @@
 Vocabularies that drop white space encode the words around it on their own,
 so a text's ids are those of its words in order.  ``encoder`` makes sure of
 that before it relies on it, and else encodes whole texts.
+
+New words in plain Latin letters, digits and ASCII symbols are cut by the
+vocabulary's own pattern, and the library's model is asked once for each
+piece: ``Word``, ``word`` and ``word,`` share one.  All other words pass
+through the whole library.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
+import regex
 
-#: Words remembered per Python worker; beyond it the memory starts anew.
+#: Words, and pieces of words, that an encoder remembers; beyond it the memory starts anew.
 KNOWN_WORDS = 400_000
-_ready: dict[str, Callable] = {}
+#: Characters that need no normalizing but lower case, and that all pattern engines class alike.
+PLAIN = "[!-~À-ÖØ-öø-ÿ]"
+#: Stands between the ids of two words; no id is that large.
+END = b"\xff" * 4
 
 
-def _splits_at_space(path: str) -> bool:
-    """The pre-tokenizer removes white space first, and the normalizer sees no further than a word."""
+@cache
+def _load(path: str) -> tuple[object, dict]:
+    """The library's tokenizer and its settings, without the vocabulary."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
+    return Tokenizer.from_file(path), spec | {"model": {"type": spec["model"].get("type")}}
+
+
+def _splits_at_space(spec: dict) -> bool:
+    """The pre-tokenizer removes white space first, and the normalizer sees no further than a word."""
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec.get("pre_tokenizer") or {}]
     norms = (spec.get("normalizer") or {}).get("normalizers") or [spec.get("normalizer") or {}]
     first = steps[0]
@@ -30,19 +51,66 @@ def _splits_at_space(path: str) -> bool:
     return bool(drops and local and not any(t.get("lstrip") or t.get("rstrip") for t in spec.get("added_tokens", [])))
 
 
+class _Pieces(dict):
+    """Ids of pieces by the library's model, asked once for each."""
+
+    def __init__(self, model: object, byte_level: object) -> None:
+        self.model = model
+        plain = re.findall(PLAIN, "".join(map(chr, range(256))))
+        self.reset()
+        self.spelling = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in plain})
+
+    def reset(self) -> None:
+        self.clear()
+        self["\n"] = END
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.model.tokenize(piece.translate(self.spelling))
+        ids = self[piece] = struct.pack(f"<{len(found)}I", *[x.id for x in found])
+        return ids
+
+
+def _plain_words(spec: dict, library: object) -> Callable[[set[bytes]], dict[bytes, bytes]]:
+    """A function that finds the ids of those words that consist of plain characters."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    steps, norms = spec["pre_tokenizer"].get("pretokenizers", []), (spec["normalizer"] or {}).get("normalizers", [])
+    spelled = len(steps) == 2 and steps[1]["type"] == "ByteLevel" and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+    if not spelled or not any(n["type"] == "Lowercase" for n in norms) or spec["model"]["type"] != "BPE":
+        return lambda words: {}
+    added = [t["content"] for t in spec["added_tokens"]]
+    plain, cut = re.compile(f"^{PLAIN}+$", re.MULTILINE).findall, regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
+    pieces = _Pieces(library.model, ByteLevel(add_prefix_space=False, use_regex=False))
+
+    def find(words: set[bytes]) -> dict[bytes, bytes]:
+        if len(pieces) > KNOWN_WORDS:
+            pieces.reset()
+        text = b"\n".join(words).decode()
+        some = plain(text)
+        if any(t in text for t in added):
+            some = [x for x in some if not any(t in x for t in added)]
+        text = "\n".join(some)
+        ids = b"".join(map(pieces.__getitem__, cut(text.lower())))
+        return dict(zip(text.encode().split(b"\n"), ids.split(END), strict=True))
+
+    return find
+
+
 def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit numbers, without special tokens added."""
-    if path in _ready:
-        return _ready[path]
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    """A function from texts to their ids as little-endian 32-bit numbers, without special tokens added.
 
-    library = Tokenizer.from_file(path)
+    What it remembers goes with it, so that idle Python workers hold no memory.
+    """
+    library, spec = _load(path)
 
     def plain(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    if not _splits_at_space(spec):
+        return plain
+
     known: dict[bytes, bytes] = {}
+    plain_words = _plain_words(spec, library)
 
     def by_word(texts: list[str]) -> list[bytes]:
         split = [x.encode().split() for x in texts]
@@ -50,7 +118,8 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             new = set().union(*split)
-        new = list(new)
+        known.update(plain_words(new))
+        new = list(new.difference(known))
         for k in range(0, len(new), 1000):
             some = new[k : k + 1000]
             found = library.encode([x.decode() for x in some], is_pretokenized=True, add_special_tokens=False)
@@ -59,5 +128,4 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
             known.update((x, ids[a:b].tobytes()) for x, a, b in zip(some, at[:-1], at[1:], strict=True))
         return [b"".join(map(known.__getitem__, x)) for x in split]
 
-    _ready[path] = by_word if _splits_at_space(path) else plain
-    return _ready[path]
+    return by_word

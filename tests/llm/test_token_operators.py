@@ -9,7 +9,8 @@ import pytest
 from kerbside.llm import piece_tokens, prefix_codes, token_files, word_tokens
 
 # Made up for the tests: odd white space, combining marks, other scripts, special strings.
-ODD = ["", " ", "  a  b ", "\n", "a\n b\n\nc ", "x" * 3000, "e ́x", "ΣΣ <|endoftext|>x", "a\x1cb\x85 ▁ c", "漢\U0001f600\x00\t", "tie tie tie"]
+ODD = ["", " ", "  a  b ", "\n", "a\n b\n\nc ", "x" * 3000, "e ́x", "ΣΣ <|endoftext|>x", "a\x1cb\x85 ▁ c", "漢\U0001f600\x00\t", "tie tie tie",
+       "<|endoftext|>a a<|startoftext|>'S ×÷ÀÉß İ ſ É's !'s don'T I'LL 12a3 µª º¹² Ÿ", "'''''RE ñ~^`|<>| Word, word WORD"]
 
 
 @pytest.fixture(scope="module")
