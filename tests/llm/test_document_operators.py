@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import html_text, licenses, packing, quality_model, shards, spot_signatures
+from kerbside.llm import html_text, license_templates, licenses, packing, quality_model, shards, spot_signatures
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality_rules import measured
 
@@ -129,6 +129,21 @@ def test_license_notices_have_their_places(spark, none):
     assert licenses.find(none).count() == 0
 
 
+def test_similar_licenses_are_told_apart(spark):
+    free = "This is free software under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    want = {
+        "It is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        free.format(""): "GPL-3.0",
+        free.format("Lesser"): "LGPL-3.0",
+        free.format("Affero"): "AGPL-3.0",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    want |= {f"Some words. {text} More words.": license for license, text, _ in license_templates.templates() if len(text) > 500}
+    assert {"BSD-2-Clause", "CC0-1.0", "Unlicense", "LGPL-2.1", "AGPL-3.0"} <= set(want.values())
+    got = licenses.find(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(want.values()))
+
+
 def test_main_text_leaves_boilerplate():
     page = """<head><title>No</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies, accept them.</div>
     <article><h1>Title &amp; more</h1><p>First   part<br>goes on.<p>Second.<div class=ad>Buy this now!</div><script>var t="</p>";</script><p>Last.</article>
