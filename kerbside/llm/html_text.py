@@ -14,6 +14,7 @@ import math
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,47 +34,106 @@ _BOILERPLATE = re.compile(
     r"overlay|newsletter|subscri\w*|signup|login|comments?|respond|replies|disqus|discussion|share|sharing|social|related|recommend\w*|trending|popular|pagination|pager|toolbar|search|form|"
     r"navigation|complementary|contentinfo|search|dialog|copyright|legal|disclaimer|outbrain|taboola|teasers?)\b")
 _CONTENT = re.compile(r"\b(article|content|story|post|entry|main|body|text)\b")
+#: What stands beside the main text, even where it is long or made of articles.
+_BESIDE = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo\w*|comments?|respond|replies|disqus|discussion|related|recommend\w*|trending|popular|outbrain|taboola|teasers?|"
+                     r"cookies?|consent|gdpr|legal|disclaimer|newsletter|popup|modal)\b")
+#: Names like "no-sidebar" tell of the page's layout, not of the element.
+_STATE = re.compile(r"(?<![\w-])(has|no|with|without)[-_][\w-]+")
+#: Elements that never wrap a whole page.
+_NO_WRAPPER = frozenset("nav footer aside menu dialog".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+#: The hint of an element that isn't shown.
+HIDDEN = -12.0
 #: What it costs to part neighbours in the page, and siblings under one parent.
 NEXT_TO, SIBLING = 0.6, 0.4
 
 
 @dataclass
-class Block:
+class Element:
     parent: int
+    tag: str
     hint: float
+    beside: bool
+    size: int = 0
+    central: int = 0
+
+
+@dataclass
+class Block:
+    parent: int
+    inside: int
     tag: str
+    hint: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
 
-def _element_hint(tag: str, attributes: str, inside_article: bool) -> float:
-    hint = _ELEMENTS.get(tag, 0.0)
+def _element(parent: int, tag: str, attributes: str, inside_article: bool) -> Element:
+    hint, beside = _ELEMENTS.get(tag, 0.0), tag in _NO_WRAPPER
     if inside_article and tag == "header":
         hint = 0.0
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and _HIDDEN.search(value):
-            hint = min(hint, -12.0)
+            # A page that is hidden as a whole is shown by a script.
+            hint = min(hint, HIDDEN) if tag not in ("body", "html") else hint
         elif name in ("class", "id", "role"):
-            value = re.sub(r"[-_]+", " ", value)
+            value = re.sub(r"[-_]+", " ", _STATE.sub(" ", value))
+            beside |= bool(_BESIDE.search(value))
             if _BOILERPLATE.search(value) and tag not in ("body", "html", "article", "main"):
                 hint = min(hint, -9.0)
             elif _CONTENT.search(value):
                 hint = max(hint, 2.0)
-    return hint
+    return Element(parent, tag, hint, beside)
+
+
+def _give_hints(elements: list[Element], found: list[Block]) -> None:
+    """Set what the elements around each block suggest.
+
+    Inside boilerplate all is boilerplate, with two exceptions.  An element
+    that holds most of the page's text is a wrapper, whatever its name: its
+    hint fades from half of the text on.  And <article> and <main> start
+    afresh, unless they are among comments, teasers and the like.
+    """
+    beside = [False]
+    for e in elements[1:]:
+        beside.append(beside[e.parent] or e.hint < 0 and (e.beside or e.hint <= HIDDEN))
+    for b in found:
+        size = max(len(b.text) - b.linked, 0)
+        elements[b.inside].size += size
+        elements[b.inside].central += size * (not beside[b.inside])
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+        elements[e.parent].central += e.central
+    page = elements[0]
+    # Long comments are no wrapper where there is other text; where there is next to none, their name misleads.
+    other = page.central >= 0.05 * page.size
+    hints, shut = [0.0], [False]
+    for e in elements[1:]:
+        own, around = e.hint, hints[e.parent]
+        if HIDDEN < own < 0 and e.tag not in _NO_WRAPPER:
+            share = e.central / max(page.central, 1) if other else e.size / max(page.size, 1)
+            own *= min(1.0, max(0.0, (0.8 - share) / 0.3))
+        shut.append(shut[e.parent] or own < 0 and (e.beside or own <= HIDDEN))
+        if e.tag in ("article", "main") and own > 0 and not shut[e.parent]:
+            hints.append(own)
+        else:
+            hints.append(min(around, own) if own < 0 or around < 0 else max(around, own))
+    for b in found:
+        b.hint = hints[b.inside]
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with their parent element and what the elements around them suggest."""
     out: list[Block] = []
-    stack = [("", 0, 0.0)]  # tag, number, hint of all elements so far
-    made, at, links = 0, 0, 0
+    elements = [Element(0, "", 0.0, False)]
+    stack = [("", 0)]  # tag and number
+    at, links = 0, 0
     block: Block | None = None
 
     def add(raw: str) -> None:
@@ -81,9 +141,9 @@ def blocks(page: str) -> list[Block]:
         if not raw or block is None and raw.isspace():
             return
         if block is None:
-            tag, number, hint = stack[-1]
+            tag, number = stack[-1]
             # A paragraph's siblings are those of its parent.
-            block = Block(stack[-2][1] if len(stack) > 1 and tag in _TEXT else number, hint, tag)
+            block = Block(stack[-2][1] if len(stack) > 1 and tag in _TEXT else number, number, tag)
             out.append(block)
         raw = html.unescape(raw)
         block.parts.append(raw)
@@ -125,12 +185,12 @@ def blocks(page: str) -> list[Block]:
             stack.pop()
         if tag in _VOID:
             continue
-        made += 1
-        around = stack[-1][2]
-        own = _element_hint(tag, m[3], any(x[0] in ("article", "main") for x in stack))
-        stack.append((tag, made, min(around, own) if own < 0 or around < 0 else max(around, own)))
+        elements.append(_element(stack[-1][1], tag, m[3], any(x[0] in ("article", "main") for x in stack)))
+        stack.append((tag, len(elements) - 1))
     add(page[at:])
-    return [b for b in out if b.text]
+    out = [b for b in out if b.text]
+    _give_hints(elements, out)
+    return out
 
 
 _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td th figcaption".split())

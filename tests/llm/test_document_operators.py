@@ -152,6 +152,20 @@ def test_main_text_leaves_boilerplate():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["<form action=/>", "<div class='site no-sidebar'>", "<div class=has-header>", "<div class=page-header-wrap>", "<body style='display:none'>"])
+def test_wrapper_of_the_page_is_no_boilerplate(wrapper):
+    # Made-up pages: the same text with and without an element that marks it as an article.
+    text = "<h1>A title</h1><p>The first part of the text goes on for a while, as texts do.</p><p>The second part says a little more, and then it ends.</p>"
+    beside = "<div id=comments><article><p>I liked this a lot, thank you.</p></article></div><aside><p>Other pages you may like.</p></aside><footer>2020</footer>"
+    want = "A title\nThe first part of the text goes on for a while, as texts do.\nThe second part says a little more, and then it ends."
+    close = f"</{wrapper[1:].split()[0].rstrip('>')}>"
+    for page in (f"<article>{text}</article>", f"<main>{text}</main>", f"<div>{text}</div>"):
+        assert html_text.main_text(f"{wrapper}<nav><a href=/>Home</a></nav>{page}{close}{beside}") == want
+    assert html_text.main_text(f"{wrapper}<article>{text}</article>{beside}{close}") == want
+    long = "<p>A comment that is longer than the text it is about, as they often are.</p>" * 20
+    assert html_text.main_text(f"{wrapper}<article>{text}</article><div id=comments>{long}</div>{close}") == want
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(1)
     for _ in range(200):
