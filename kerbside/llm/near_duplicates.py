@@ -5,8 +5,8 @@ its words as one shingle when it has fewer).  Two documents are linked when
 their sets' intersection is at least ``similarity`` of their union.
 
 1. One pass hashes every shingle once.  The hash picks one of ``BINS`` bins
-   and each bin keeps its smallest value; empty bins borrow from a bin picked
-   by a hash of their own number, so they collide like filled ones.
+   and each bin keeps its smallest value; empty bins borrow from the first
+   filled one in an order of their own, so they collide like filled ones.
 2. Documents with equal sets form a class, and one document stands for it.
 3. Bins are joined into bands.  In each bucket of equal bands every document
    is a candidate partner of one hub only, so a bucket of n gives n - 1 pairs.
@@ -65,23 +65,22 @@ def shingle_hashes(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, n
     return out, np.searchsorted(text, np.arange(n + 1))
 
 
-def _donors(bins: int, tries: int = 64) -> np.ndarray:
-    """For each bin, the order in which it asks other bins for a value when it is empty."""
-    asked = np.arange(bins * tries, dtype=np.uint64).reshape(bins, tries)
-    return (mix(asked * _STEP + np.uint64(7)) % np.uint64(bins)).astype(np.int64)
+#: For each bin, the order in which it asks all bins for a value when it is empty.
+_ASK = mix(np.arange(BINS * BINS, dtype=np.uint64).reshape(BINS, BINS) * _STEP + np.uint64(7)).argsort(axis=1)
+#: The same by the bin asked: its turn with each bin, times 256, plus its number.
+_TURNS = (_ASK.argsort(axis=1).T * 256 + np.arange(BINS)[:, None]).astype(np.uint16)
+#: With fewer filled bins, it is faster to compare their turns than to ask one by one.
+_FEW = 16
 
 
-_ASK = _donors(BINS)
-
-
-def signature(hashes: np.ndarray, begins: np.ndarray, bins: int = BINS) -> np.ndarray:
-    """The densified one-permutation MinHash of each set: an array of sets × ``bins``.
+def signature(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The densified one-permutation MinHash of each set: an array of sets × ``BINS``.
 
     ``hashes`` must ascend within a set: a bin is a range of hash values, so
     its smallest value is the first one in it.  A set without members has the
     same value in every bin.
     """
-    n = len(begins) - 1
+    n, bins = len(begins) - 1, BINS
     out = np.full(n * bins, _EMPTY)
     if len(hashes):
         text = np.repeat(np.arange(n), np.diff(begins))
@@ -91,16 +90,20 @@ def signature(hashes: np.ndarray, begins: np.ndarray, bins: int = BINS) -> np.nd
         out[cell[first]] = hashes[first]
     out = out.reshape(n, bins)
     filled = out != _EMPTY
-    row, column = np.nonzero(~filled & filled.any(axis=1)[:, None])
-    for k in range(_ASK.shape[1]):
+    count = filled.sum(axis=1)
+    few = np.flatnonzero((count > 0) & (count < _FEW))
+    if len(few):
+        row, donor = np.nonzero(filled[few])
+        soonest = np.minimum.reduceat(_TURNS[donor], np.searchsorted(row, np.arange(len(few))), axis=0) & 255
+        out[few] = np.where(filled[few], out[few], np.take_along_axis(out[few], soonest.astype(np.int64), axis=1))
+    row, column = np.nonzero(~filled & (count >= _FEW)[:, None])
+    for asked in _ASK.T:
         if not len(row):
-            return out
-        donor = _ASK[column, k] % bins
+            break
+        donor = asked[column]
         ok = filled[row, donor]
         out[row[ok], column[ok]] = out[row[ok], donor[ok]]
         row, column = row[~ok], column[~ok]
-    for r, c in zip(row, column, strict=True):
-        out[r, c] = out[r, np.flatnonzero(filled[r])[0]]
     return out
 
 

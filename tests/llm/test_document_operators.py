@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import html_text, license_templates, licenses, packing, quality_model, shards, spot_signatures
-from kerbside.llm.near_duplicates import near_duplicates
+from kerbside.llm.near_duplicates import BANDS, ROWS, near_duplicates, signature
 from kerbside.llm.quality_rules import measured
 
 # The last columns clash with names that operators use inside.
@@ -62,6 +63,14 @@ def test_near_duplicates_equal_brute_force(docs, none, rows):
     assert near_duplicates(none).count() == 0
 
 
+def test_small_sets_share_a_band():
+    rng = np.random.default_rng(3)
+    four = np.sort(rng.integers(0, 2**64, (6000, 4), np.uint64), axis=1)
+    three = four[:, 1:]
+    a, b = (signature(x.ravel(), np.arange(0, x.size + 1, x.shape[1])).reshape(-1, BANDS, ROWS) for x in (three, four))
+    assert (~(a == b).all(axis=2).any(axis=1)).sum() <= 3
+
+
 def test_rules_equal_brute_force(docs, none, rows):
     def brute(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
