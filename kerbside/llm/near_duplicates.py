@@ -179,12 +179,14 @@ def _by_rare_shingles(texts: DataFrame, ids: DataFrame, percent: int) -> DataFra
     Shingles are ordered from rare to frequent.  Similar sets share one of
     their first few; where the first shared one stands bounds what they can
     have in common, so texts that share only a widespread passage don't pair.
+    Repeated rows count once; different texts under one id are sets of their own.
     """
     sets = texts.withColumnRenamed("doc_id", "id").join(ids, "id").select("id", "label", "text").mapInArrow(_shingles, "id long, label long, shingles array<long>")
-    each = staged(sets.select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    sets = sets.withColumn("own", F.xxhash64("shingles")).dropDuplicates(["id", "own"])
+    each = staged(sets.select("id", "label", "own", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
     common = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     first = (
-        each.join(common, "shingle", "left").groupBy("id", "label", "n")
+        each.join(common, "shingle", "left").groupBy("id", "label", "own", "n")
         .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "shingle"))).alias("all"))
         .select("id", "label", "n", F.posexplode(F.slice("all", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))).alias("at", "x"))
         .where("x.texts > 1").select("id", "label", "n", "at", "x.shingle")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import html_text, license_templates, licenses, packing, quality_model, shards, spot_signatures
-from kerbside.llm.near_duplicates import BANDS, ROWS, near_duplicates, signature
+from kerbside.llm.near_duplicates import BANDS, ROWS, _by_rare_shingles, near_duplicates, signature
 from kerbside.llm.quality_rules import measured
 
 # The last columns clash with names that operators use inside.
@@ -71,6 +71,14 @@ def test_small_sets_share_a_band():
     assert (~(a == b).all(axis=2).any(axis=1)).sum() <= 3
 
 
+def test_rare_shingles_link_repeated_rows(spark):
+    # 86 of 114 different shingles are shared.
+    a, b = (" ".join(f"{own if k >= 90 else 'w'}{k}" for k in range(104)) for own in "ab")
+    texts = spark.createDataFrame([(1, a), (1, a), (2, b), (2, "another text under the same id")], "doc_id long, text string")
+    ids = spark.createDataFrame([(1, 1), (2, 2)], "id long, label long")
+    assert [tuple(r) for r in _by_rare_shingles(texts, ids, 75).collect()] == [(1, 2)]
+
+
 def test_rules_equal_brute_force(docs, none, rows):
     def brute(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
