@@ -50,15 +50,16 @@ def _bits(source: str | None, group: int) -> int:
     return own | 1 << SOURCE_BITS + group % GROUP_BITS
 
 
-def pack(docs: DataFrame, room: int = 2048, lot_rows: int = 8_000) -> DataFrame:
+def pack(docs: DataFrame, room: int = 2048, lot_rows: int = 8_000, clusters: DataFrame | None = None) -> DataFrame:
     """Where each piece of each document goes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Units are words parted
     by white space, and one more that ends a document.  Returns ``lot`` and
     ``sequence`` (together they name a sequence), ``doc_id``, ``piece``,
     ``first_unit`` and ``units`` (the part of the document), ``at`` (the place
-    in the sequence) and ``source``.  Copies are documents of equal text.  A
-    null text is empty and takes one unit; a null source conflicts with none.
+    in the sequence) and ``source``.  Copies are documents with the same
+    ``component_id`` in ``clusters``, which has a row for each ``doc_id``; those
+    without one there are copies where their texts are equal.  A null text is empty and takes one unit; a null source conflicts with none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = docs.select(
@@ -66,6 +67,12 @@ def pack(docs: DataFrame, room: int = 2048, lot_rows: int = 8_000) -> DataFrame:
         (F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+", -1), "")) + 1).cast("long").alias("size"),
     )
     lots = max(1, -(-docs.count() // lot_rows))
+    lot = F.pmod(F.xxhash64("doc_id", "group", F.monotonically_increasing_id()), F.lit(lots)).cast("int")
+    sized = sized.withColumn("lot", lot)
+    if clusters is not None:
+        # Joined when texts are measured, so that they aren't shuffled.
+        clusters = clusters.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("component_id").cast("long").alias("component_id"))
+        sized = sized.join(clusters, "doc_id", "left").withColumn("group", F.coalesce("component_id", "group")).drop("component_id")
 
     def fill(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["doc_id", "size", "group"], kind="stable")
@@ -82,5 +89,4 @@ def pack(docs: DataFrame, room: int = 2048, lot_rows: int = 8_000) -> DataFrame:
             "units": [x[0] for x in items], "sequence": [b for b, _ in where], "at": [a for _, a in where], "source": [x[4] for x in items],
         })
 
-    lot = F.pmod(F.xxhash64("doc_id", "group", F.monotonically_increasing_id()), F.lit(lots)).cast("int")
-    return sized.withColumn("lot", lot).groupBy("lot").applyInPandas(fill, PLACES)
+    return sized.groupBy("lot").applyInPandas(fill, PLACES)

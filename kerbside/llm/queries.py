@@ -72,8 +72,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document goes when all are packed into training sequences."""
-    return packing.pack(read(spark, data_dir, "documents"))
+    """Where every document goes when all are packed into training sequences, near-duplicates apart."""
+    docs = read(spark, data_dir, "documents")
+    # Texts without words have no near-duplicates, only equal copies.
+    clusters = near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return packing.pack(docs, clusters=clusters)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import html_text, license_templates, licenses, packing, quality_model, shards, spot_signatures
+from kerbside.llm import html_text, license_templates, licenses, packing, quality_model, queries, shards, spot_signatures
 from kerbside.llm.near_duplicates import BANDS, ROWS, _by_rare_shingles, near_duplicates, signature
 from kerbside.llm.quality_rules import measured
 
@@ -115,6 +115,15 @@ def test_packing_keeps_everything_and_conflicts_apart(docs, none, rows):
     assert packing.pack(none).count() == 0
 
 
+def test_packing_keeps_near_copies_apart(spark, tmp_path):
+    text = " ".join(f"w{k}" for k in range(60))
+    texts = [text, text.upper(), f"{text} more", text.replace("w59", "new"), text.replace(" ", "  "), "", "", "something else"]
+    spark.createDataFrame([(k, t, f"s{k}") for k, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.packed_sequences(spark, str(tmp_path)).collect()
+    place = {r.doc_id: (r.lot, r.sequence) for r in got}
+    assert len(got) == len(texts) and len({place[k] for k in range(5)}) == 5 and place[5] != place[6]
+
+
 def test_classifier_learns_and_scores_every_row(spark, docs, none):
     labels = spark.createDataFrame([(k, int(k % 2), None) for k in range(200)], "doc_id long, label int, text string")
     texts = spark.createDataFrame([(k, "good prose is here" if k % 2 else "BAD!! ### BAD", k) for k in range(200)], "doc_id long, text string, n_chars long")
