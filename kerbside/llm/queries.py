@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import html_text, licenses, packing, piece_tokens, quality_model, shards, token_files
+from kerbside.llm import html_text, licenses, manifest, packing, piece_tokens, quality_model, shards, token_files
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality_rules import measured
 from kerbside.llm.tables import read
@@ -90,3 +90,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = path or f"{work_dir(spark)}/tokens/{uuid.uuid4().hex}"
     return token_files.digests(token_files.stored_tokens(read(spark, data_dir, "documents"), tokenizer, 1, path))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against the root of all, after one in seven was changed by one in ``n_chars``."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    received = F.when(changed, manifest.leaf(n_chars=F.col("n_chars").cast("long") + 1))
+    found = manifest.proofs(read(spark, data_dir, "documents"), received)
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
