@@ -138,7 +138,8 @@ def proofs(docs: DataFrame, received: Column) -> DataFrame:
     languages = tops.select(F.col("tree").alias("language"), "digest", (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("place"))  # a row for each language
     languages = staged(languages)
     top, root = grow(languages.select(F.lit("").alias("tree"), "place", "digest"))
-    start = languages.select(F.col("language").alias("tree"), "place", F.col("digest").alias("subroot")).crossJoin(F.broadcast(root.select("digest", F.col("digest").alias("root"))))
+    whole = F.lit(getattr(root.first(), "digest", None)).cast("string")
+    start = languages.select(F.col("language").alias("tree"), "place", F.col("digest").alias("subroot"), whole.alias("digest"), whole.alias("root"))
     start = descend(start.withColumn("path", F.array().cast(f"array<{PATH}>")), top)
 
     asked = F.collect_list(F.struct("place", "doc_id", F.col("digest").alias("leaf"), "received"))
