@@ -39,14 +39,15 @@ def leaf(**changed: Column) -> Column:
 
 
 def ranked(leaves: DataFrame) -> DataFrame:
-    """Add ``place``, a leaf's rank in its ``tree`` from 0, in order of ``doc_id``, then ``digest``.
+    """Add ``place``, a leaf's rank in its ``tree`` from 0 in order of ``doc_id``, then ``digest``, and ``last``, the highest there.
 
     Leaves are ranked within ranges of ids, then moved up by the number of
     those before, so no task sees a whole tree.
     """
     held = ordered_ranges(leaves, "doc_id", rows=2_000).number(leaves, "doc_id", "range")
     earlier = Window.partitionBy("tree").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    before = held.groupBy("tree", "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    before = held.groupBy("tree", "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    before = before.withColumn("last", F.sum("n").over(Window.partitionBy("tree")) - 1).drop("n")
     within = Window.partitionBy("tree", "range").orderBy(F.col("doc_id").asc_nulls_first(), "digest")
     placed = held.withColumn("own", F.row_number().over(within) - 1).join(before, ["tree", "range"])
     return placed.withColumn("place", F.col("before") + F.col("own")).drop("range", "before", "own")
@@ -79,15 +80,14 @@ def _digit(place: Column, layer: int) -> Column:
 
 
 def grow(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The store of the trees over ``nodes`` (``tree``, ``place``, ``digest``), and the trees' tops.
+    """The store of the trees over ``nodes`` (``tree``, ``place``, ``last``, ``digest``), and the trees' tops.
 
     The store is a table of records (``digest``, ``levels``) for each layer,
     the lowest first.  A tree that ends below the last layer goes on as a
     single node there.
     """
-    height = nodes.groupBy("tree").agg(F.max("place").alias("last")).withColumn("left", F.when(F.col("last") > 0, F.length(F.bin("last"))).otherwise(0))
-    tallest = height.agg(F.max("left")).first()[0] or 0
-    nodes, store = nodes.join(height.select("tree", "left"), "tree"), []
+    nodes, store = nodes.withColumn("left", F.when(F.col("last") > 0, F.length(F.bin("last"))).otherwise(0)), []
+    tallest = nodes.agg(F.max("left")).first()[0] or 0
     for _ in range(max(1, -(-tallest // LEVELS))):
         above = F.least("left", F.lit(LEVELS))
         runs = nodes.groupBy("tree", F.shiftright("place", LEVELS).alias("place")).agg(F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("run"), F.max("left").alias("left"))
@@ -133,14 +133,14 @@ def proofs(docs: DataFrame, received: Column) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit(""))
     leaves = staged(docs.select(tree.alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf().alias("digest"), received.alias("received")))
     leaves = staged(ranked(leaves))
-    store, tops = grow(leaves.select("tree", "place", "digest"))
+    store, tops = grow(leaves.select("tree", "place", "last", "digest"))
 
     languages = tops.select(F.col("tree").alias("language"), "digest", (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("place"))  # a row for each language
     languages = staged(languages)
-    top, root = grow(languages.select(F.lit("").alias("tree"), "place", "digest"))
+    top, root = grow(languages.select(F.lit("").alias("tree"), "place", F.lit(languages.count() - 1).alias("last"), "digest"))
     whole = F.lit(getattr(root.first(), "digest", None)).cast("string")
     start = languages.select(F.col("language").alias("tree"), "place", F.col("digest").alias("subroot"), whole.alias("digest"), whole.alias("root"))
-    start = descend(start.withColumn("path", F.array().cast(f"array<{PATH}>")), top)
+    start = staged(descend(start.withColumn("path", F.array().cast(f"array<{PATH}>")), top))
 
     asked = F.collect_list(F.struct("place", "doc_id", F.col("digest").alias("leaf"), "received"))
     requests = leaves.groupBy("tree", F.shiftright("place", LEVELS).alias("place")).agg(asked.alias("asked"))
