@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import html_text, licenses, manifest, packing, piece_tokens, quality_model, shards, token_files
+from kerbside.llm import html_text, licenses, manifest, packing, phrases, piece_tokens, quality_model, shards, token_files
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality_rules import measured
 from kerbside.llm.tables import read
@@ -98,3 +98,8 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     received = F.when(changed, manifest.leaf(n_chars=F.col("n_chars").cast("long") + 1))
     found = manifest.proofs(read(spark, data_dir, "documents"), received)
     return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(read(spark, data_dir, "documents"))

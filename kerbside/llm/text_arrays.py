@@ -106,12 +106,12 @@ def words(column: pa.Array, gaps: np.ndarray = IS_SPACE) -> Words:
     return Words(data, offset, start, end, np.searchsorted(start, offset))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, whole texts at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, whole texts at least."""
     for batch in batches:
         _, offset = binary_parts(batch.column(column))
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(offset, offset[at] + SLICE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offset, offset[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
