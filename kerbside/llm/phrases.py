@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.llm.frequent_keys import frequent
 from kerbside.llm.tables import staged
 from kerbside.llm.text_arrays import IS_SPACE, LOWER, mix, slices, words
 
@@ -34,8 +35,6 @@ LONGEST = 3
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 #: Texts are sorted in slices of about this many bytes.
 SLICE_BYTES = 8_000_000
-#: The filter has two to the power of this many bits: 16 MB.
-FILTER_BITS = 27
 LOTS = 64
 UNKNOWN = "und"
 _STEP = np.uint64(0xA0761D6478BD642F)
@@ -126,33 +125,12 @@ class Suffixes:
             ], ["lang", "words", "phrase", "n"])
 
 
-def _frequent(docs: DataFrame, least: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A filter that passes the hashes of all single words and pairs that occur ``least`` times, and few others."""
-    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=SLICE_BYTES):
-            lead, n = Suffixes(batch).leads()
-            yield pa.record_batch([pa.array(lead.view(np.int64)), pa.array(n)], ["lead", "n"])
-
-    often = docs.mapInArrow(leads, "lead long, n long").groupBy("lead").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("lead", 64 - FILTER_BITS)
-    cells = often.groupBy(F.shiftright(bit, 3).alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(7).cast("int"))).alias("bits")).toArrow()
-    held = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    held[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(held)
-
-    def may(lead: np.ndarray) -> np.ndarray:
-        at = (lead >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        return (shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-    return may
-
-
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words that occur ``least`` times.
 
     An empty phrase counts all words of its language.
     """
-    may = _frequent(docs, least)
+    may = frequent(docs, lambda batch: Suffixes(batch).leads(), least, SLICE_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE_BYTES):
