@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import html_text, licenses, manifest, packing, phrases, piece_tokens, quality_model, shards, token_files
+from kerbside.llm import html_text, licenses, manifest, packing, phrases, piece_tokens, quality_model, restaurant_model, shards, token_files
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality_rules import measured
 from kerbside.llm.tables import read
@@ -103,3 +103,10 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of every document under a language model that learns from six in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = restaurant_model.score(read(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
