@@ -92,8 +92,7 @@ def test_map_layers_round_trip(spark, small_dir, tmp_path):
     assert {r.record_no: (r.Segment_ID, r.StreetWidt, r.Number_Tra, r.SHAPE_Leng) for r in clean} == {
         k: (v.Segment_ID, v.StreetWidt, v.Number_Tra, v.SHAPE_Leng) for k, v in streets.items()}
     # Coordinates are longitude and latitude of the stored state-plane vertices.
-    text = spark.read.text(layers.write_layers(spark, small_dir, str(tmp_path))["streets"])
-    parsed = geojson.parse_features(text.withColumnRenamed("value", "body")).first()
+    parsed = geojson.parse_features(geojson.read_collection(spark, layers.write_layers(spark, small_dir, str(tmp_path))["streets"])).first()
     src_row = [r for r in tables.streets(spark, small_dir).collect() if r.record_no == int(parsed.id)][0]
     v0 = src_row.geometry.parts[0][0]
     lon, lat = RG.lcc_inverse(v0.x, v0.y)
