@@ -1,19 +1,26 @@
-"""Scanline geometry on numpy arrays: buffer areas and clipped areas.
+"""Buffer areas and clipped areas by scanlines, for many shapes at once.
 
 A line's buffer of radius r is the union of one capsule (a segment with
 round ends) per edge.  Capsules overlap, so their areas cannot be added;
 instead each horizontal scanline meets every capsule in one interval
-(capsules are convex), the intervals are united, optionally intersected
-with a polygon's even-odd intervals on the same scanline, and the lengths
-are summed times the line spacing (midpoint rule).  These kernels run
-inside Spark tasks on one pair or one line at a time.
+(capsules are convex).  Walking along a scanline, a count tells how many
+capsules cover a place, and crossings of a polygon's rings tell whether it
+is inside the polygon.  Covered lengths, summed and times the line spacing,
+are the area (midpoint rule).
+
+All scanlines of a batch of shapes are walked together: the places where
+anything begins or ends are sorted by scanline and x, and running sums over
+them replace any loop over shapes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-EMPTY_LO, EMPTY_HI = np.inf, -np.inf
+from kerbside.functions.segments import Shapes, chunks
+
+#: Edges times scanlines that are held at once.
+MAX_CUTS = 1_000_000
 
 
 def _linear_range(k, c, lo, hi):
@@ -24,94 +31,91 @@ def _linear_range(k, c, lo, hi):
     x0 = np.where(k > 0, a, b)
     x1 = np.where(k > 0, b, a)
     flat_in = (c >= lo) & (c <= hi)
-    x0 = np.where(k == 0, np.where(flat_in, -np.inf, EMPTY_LO), x0)
-    x1 = np.where(k == 0, np.where(flat_in, np.inf, EMPTY_HI), x1)
+    x0 = np.where(k == 0, np.where(flat_in, -np.inf, np.inf), x0)
+    x1 = np.where(k == 0, np.where(flat_in, np.inf, -np.inf), x1)
     return x0, x1
 
 
-def capsule_intervals(ys: np.ndarray, edges: np.ndarray, r: float) -> tuple[np.ndarray, np.ndarray]:
-    """Interval [lo, hi] where scanline y meets each edge's capsule; shapes (len(ys), len(edges))."""
-    y = ys[:, None]
-    ax, ay, bx, by = (edges[:, i][None, :] for i in range(4))
-    out_lo = np.full((len(ys), len(edges)), EMPTY_LO)
-    out_hi = np.full((len(ys), len(edges)), EMPTY_HI)
+def capsule_intervals(y: np.ndarray, edges: np.ndarray, r: float) -> tuple[np.ndarray, np.ndarray]:
+    """Interval [lo, hi] where each edge's capsule meets its scanlines; ``y`` has a row per edge.
+
+    Where they don't meet, lo is inf and hi is -inf.
+    """
+    ax, ay, bx, by = edges.T[:, :, None]
+    out_lo, out_hi = np.full(y.shape, np.inf), np.full(y.shape, -np.inf)
     for cx, cy in ((ax, ay), (bx, by)):
         h2 = r * r - (y - cy) ** 2
-        w = np.sqrt(np.where(h2 >= 0, h2, 0.0))
-        inside = h2 >= 0
-        out_lo = np.where(inside, np.minimum(out_lo, cx - w), out_lo)
-        out_hi = np.where(inside, np.maximum(out_hi, cx + w), out_hi)
+        w = np.sqrt(np.maximum(h2, 0.0))
+        out_lo = np.where(h2 >= 0, np.minimum(out_lo, cx - w), out_lo)
+        out_hi = np.where(h2 >= 0, np.maximum(out_hi, cx + w), out_hi)
     dx, dy = bx - ax, by - ay
     length = np.hypot(dx, dy)
     with np.errstate(divide="ignore", invalid="ignore"):
-        ux = np.where(length > 0, dx / length, 0.0)
-        uy = np.where(length > 0, dy / length, 0.0)
+        ux, uy = (np.where(length > 0, d / length, 0.0) for d in (dx, dy))
     # Across the edge: |(x - ax) uy - (y - ay) ux| <= r; along it: 0 <= (x - ax) ux + (y - ay) uy <= length.
     s0, s1 = _linear_range(uy, -ax * uy - (y - ay) * ux, -r, r)
     t0, t1 = _linear_range(ux, -ax * ux + (y - ay) * uy, 0.0, length)
     lo, hi = np.maximum(s0, t0), np.minimum(s1, t1)
     body = (hi >= lo) & (length > 0)
-    out_lo = np.where(body, np.minimum(out_lo, lo), out_lo)
-    out_hi = np.where(body, np.maximum(out_hi, hi), out_hi)
-    return out_lo, out_hi
-
-
-def polygon_intervals(ys: np.ndarray, ring_edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Even-odd intervals of a polygon on each scanline, shape (len(ys), max_intervals)."""
-    y = ys[:, None]
-    ax, ay, bx, by = (ring_edges[:, i][None, :] for i in range(4))
-    straddle = (ay > y) != (by > y)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x = ax + (y - ay) * (bx - ax) / (by - ay)
-    xs = np.sort(np.where(straddle, x, np.inf), axis=1)
-    n = straddle.sum(axis=1)
-    k = max(int(n.max()) if len(n) else 0, 0) // 2
-    if k == 0:
-        return np.full((len(ys), 1), EMPTY_LO), np.full((len(ys), 1), EMPTY_HI)
-    lo = xs[:, 0:2 * k:2]
-    hi = xs[:, 1:2 * k:2]
-    valid = np.isfinite(lo) & np.isfinite(hi)
-    return np.where(valid, lo, EMPTY_LO), np.where(valid, hi, EMPTY_HI)
-
-
-def union_length(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """Length of the union of intervals along the last axis."""
-    order = np.argsort(lo, axis=-1)
-    lo = np.take_along_axis(lo, order, axis=-1)
-    hi = np.take_along_axis(hi, order, axis=-1)
-    reach = np.maximum.accumulate(hi, axis=-1)
-    before = np.concatenate([np.full(reach.shape[:-1] + (1,), -np.inf), reach[..., :-1]], axis=-1)
-    gain = hi - np.maximum(lo, before)
-    return np.where(np.isfinite(gain) & (gain > 0), gain, 0.0).sum(axis=-1)
-
-
-def scanlines(y0: float, y1: float, n: int) -> tuple[np.ndarray, float]:
-    h = (y1 - y0) / n
-    return y0 + (np.arange(n) + 0.5) * h, h
-
-
-def buffer_area(edges: np.ndarray, r: float, n: int = 512) -> float:
-    """Area of the union of the edges' capsules."""
-    if len(edges) == 0:
-        return 0.0
-    ys, h = scanlines(min(edges[:, 1].min(), edges[:, 3].min()) - r, max(edges[:, 1].max(), edges[:, 3].max()) + r, n)
-    lo, hi = capsule_intervals(ys, edges, r)
-    return float(union_length(lo, hi).sum() * h)
-
-
-def clipped_area(line_edges: np.ndarray, ring_edges: np.ndarray, r: float, n: int = 256) -> float:
-    """Area of the polygon (even-odd over all rings) within distance r of the line."""
-    if len(line_edges) == 0 or len(ring_edges) == 0:
-        return 0.0
-    y0 = max(min(line_edges[:, 1].min(), line_edges[:, 3].min()) - r, min(ring_edges[:, 1].min(), ring_edges[:, 3].min()))
-    y1 = min(max(line_edges[:, 1].max(), line_edges[:, 3].max()) + r, max(ring_edges[:, 1].max(), ring_edges[:, 3].max()))
-    if y1 <= y0:
-        return 0.0
-    ys, h = scanlines(y0, y1, n)
-    clo, chi = capsule_intervals(ys, line_edges, r)
-    plo, phi = polygon_intervals(ys, ring_edges)
-    lo = np.maximum(clo[:, None, :], plo[:, :, None])
-    hi = np.minimum(chi[:, None, :], phi[:, :, None])
-    lo = np.where(hi > lo, lo, EMPTY_LO)
-    hi = np.where(np.isfinite(lo), hi, EMPTY_HI)
-    return float(union_length(lo, hi).sum() * h)
+    return np.where(body, np.minimum(out_lo, lo), out_lo), np.where(body, np.maximum(out_hi, hi), out_hi)
+
+
+def _span(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest y of each shape, of which all have edges."""
+    first = np.cumsum(shapes.counts) - shapes.counts
+    y = shapes.edges[:, [1, 3]]
+    return np.minimum.reduceat(y.min(axis=1), first), np.maximum.reduceat(y.max(axis=1), first)
+
+
+def _covered(lines: Shapes, regions: Shapes | None, r: float, n: int) -> np.ndarray:
+    low, high = _span(lines)
+    low, high = low - r, high + r
+    if regions is not None:
+        bottom, top = _span(regions)
+        low, high = np.maximum(low, bottom), np.minimum(high, top)
+    step = np.maximum(high - low, 0.0) / n
+    k = np.arange(n)
+
+    def scan(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the y of each scanline, a row for each edge."""
+        of = shapes.owner[:, None]
+        return of * n + k, low[of] + (k + 0.5) * step[of]
+
+    row, y = scan(lines)
+    lo, hi = capsule_intervals(y, lines.edges, r)
+    met = hi > lo
+    rows, xs = [row[met], row[met]], [lo[met], hi[met]]
+    covers = [np.ones(met.sum(), np.int64), np.full(met.sum(), -1)]
+    turns = np.zeros(2 * met.sum(), np.int64)
+    if regions is not None:
+        row, y = scan(regions)
+        ax, ay, bx, by = regions.edges.T[:, :, None]
+        at = (ay > y) != (by > y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            x = ax + (y - ay) * (bx - ax) / (by - ay)
+        rows, xs, covers = [*rows, row[at]], [*xs, x[at]], [*covers, np.zeros(at.sum(), np.int64)]
+        turns = np.append(turns, np.ones(at.sum(), np.int64))
+    rows, xs = np.concatenate(rows), np.concatenate(xs)
+    order = np.lexsort((xs, rows))
+    rows, xs = rows[order], xs[order]
+    # Both sums return to where they were at the end of each scanline: rings are closed.
+    inside = np.cumsum(np.concatenate(covers)[order]) > 0
+    if regions is not None:
+        inside &= np.cumsum(turns[order]) % 2 == 1
+    length = np.where(inside[:-1] & (rows[1:] == rows[:-1]), np.diff(xs), 0.0)
+    return np.bincount(rows[:-1] // n, weights=length, minlength=len(lines)) * step
+
+
+def covered_areas(lines: Shapes, regions: Shapes | None, r: float, n: int) -> np.ndarray:
+    """The area within ``r`` of each line; with ``regions``, the part of it inside the line's region (even-odd over all rings).
+
+    Shapes without edges have none.
+    """
+    out = np.zeros(len(lines))
+    some = np.flatnonzero((lines.counts > 0) & (True if regions is None else regions.counts > 0))
+    kept = np.isin(np.arange(len(lines)), some)
+    lines, regions = lines.where(kept), None if regions is None else regions.where(kept)
+    cuts = n * (lines.counts + (0 if regions is None else regions.counts))
+    for a, b in chunks(cuts, MAX_CUTS):
+        out[some[a:b]] = _covered(lines.between(a, b), None if regions is None else regions.between(a, b), r, n)
+    return out

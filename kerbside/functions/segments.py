@@ -11,11 +11,49 @@ and a point is inside when a ray crosses the rings an odd number of times.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_COMBOS = 400_000
 
 
+@dataclass
+class Shapes:
+    """The edges of many shapes end to end: ``edges`` has a row ax, ay, bx, by each, ``counts`` says how many a shape has."""
+
+    edges: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ListArray) -> Shapes:
+        """From a column of flat edge arrays; a null has no edges."""
+        counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False) // 4
+        return cls(column.flatten().to_numpy(zero_copy_only=False).reshape(-1, 4), counts.astype(np.int64))
+
+    @classmethod
+    def stack(cls, shapes: Sequence[np.ndarray]) -> Shapes:
+        return cls(np.concatenate([np.zeros((0, 4)), *shapes]), np.array([len(x) for x in shapes], np.int64))
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    @property
+    def owner(self) -> np.ndarray:
+        """The shape that each edge belongs to."""
+        return np.repeat(np.arange(len(self)), self.counts)
+
+    def between(self, a: int, b: int) -> Shapes:
+        ends = np.append(0, np.cumsum(self.counts))
+        return Shapes(self.edges[ends[a] : ends[b]], self.counts[a:b])
+
+    def where(self, kept: np.ndarray) -> Shapes:
+        return Shapes(self.edges[np.repeat(kept, self.counts)], self.counts[kept])
+
+
 def point_segment_d2(px, py, ax, ay, bx, by):
     dx, dy = bx - ax, by - ay
     wx, wy = px - ax, py - ay
@@ -39,41 +77,33 @@ def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def _chunks(n: np.ndarray):
-    """Consecutive pair ranges whose combination counts stay under MAX_COMBOS."""
-    start, acc = 0, 0
-    for k, m in enumerate(n):
-        if acc and acc + m > MAX_COMBOS:
-            yield start, k
-            start, acc = k, 0
-        acc += m
-    if start < len(n):
-        yield start, len(n)
+def chunks(n: np.ndarray, most: int = MAX_COMBOS) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of pairs that hold up to ``most`` combinations, one pair at least."""
+    total, a = np.append(0, np.cumsum(n)), 0
+    while a < len(n):
+        b = max(a + 1, int(np.searchsorted(total, total[a] + most, "right")) - 1)
+        yield a, b
+        a = b
 
 
-def match(line_edges: list[np.ndarray], ring_edges: list[np.ndarray], radius: float, mode: str) -> np.ndarray:
+def match(lines: Shapes, regions: Shapes, radius: float, mode: str) -> np.ndarray:
     """Per pair: ``intersects`` (within radius), ``contains`` (holds the whole buffer) or
     ``vertex`` (a ring vertex strictly within radius) as booleans; ``union`` as the
     number of copies in the bag union of containing and intersecting pairs (0, 1 or 2)."""
     if mode == "union":
-        return match(line_edges, ring_edges, radius, "intersects").astype(int) + \
-            match(line_edges, ring_edges, radius, "contains").astype(int)
-    n_pairs = len(line_edges)
-    out = np.zeros(n_pairs, dtype=bool)
-    L = np.array([len(e) for e in line_edges], dtype=np.int64)
-    R = np.array([len(e) for e in ring_edges], dtype=np.int64)
-    for a, b in _chunks(L * R):
-        out[a:b] = _match_chunk(line_edges[a:b], ring_edges[a:b], L[a:b], R[a:b], radius, mode)
+        return match(lines, regions, radius, "intersects").astype(int) + match(lines, regions, radius, "contains").astype(int)
+    out = np.zeros(len(lines), dtype=bool)
+    for a, b in chunks(lines.counts * regions.counts):
+        out[a:b] = _match_chunk(lines.between(a, b), regions.between(a, b), radius, mode)
     return out
 
 
-def _match_chunk(line_edges, ring_edges, L, R, radius, mode):
+def _match_chunk(lines: Shapes, regions: Shapes, radius: float, mode: str) -> np.ndarray:
+    L, R, le, re = lines.counts, regions.counts, lines.edges, regions.edges
     k = len(L)
     n = L * R
     if n.sum() == 0:
         return np.zeros(k, dtype=bool)
-    le = np.concatenate([e for e in line_edges if len(e)] or [np.zeros((0, 4))])
-    re = np.concatenate([e for e in ring_edges if len(e)] or [np.zeros((0, 4))])
     le_off = np.concatenate([[0], np.cumsum(L)[:-1]])
     re_off = np.concatenate([[0], np.cumsum(R)[:-1]])
     pair = np.repeat(np.arange(k), n)

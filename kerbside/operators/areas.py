@@ -4,7 +4,7 @@ Spark has no polygon clipping.  Pairs whose parcel lies wholly inside the
 buffer (bounding circle within the radius) take the parcel's exact
 shoelace area as a column expression; only pairs straddling the buffer's
 edge are integrated by scanline in numpy, a batch of pairs at a time with
-``mapInPandas``.  Edges travel as flat ``array<double>`` columns, which
+``mapInArrow``.  Edges travel as flat ``array<double>`` columns, which
 Arrow hands to numpy without per-vertex Python objects.
 """
 
@@ -13,14 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
-from kerbside.functions import scanline as SL
 from kerbside.functions.outlines import buffer_polygons
+from kerbside.functions.scanline import covered_areas
+from kerbside.functions.segments import Shapes
 from kerbside.operators import spatial as SP
 from kerbside.schemas import SHARE_COLUMNS
 from kerbside.operators.landuse import CATEGORY_CODES, landuse_column
@@ -30,16 +32,16 @@ CLIP_SCANLINES = 256
 
 
 def _buffer_batches(radius: float, n: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for df in batches:
-            edges = [np.asarray(flat, dtype=float).reshape(-1, 4) for flat in df["_edges"]]
-            polygons = [buffer_polygons(e, radius) for e in edges]
-            yield pd.DataFrame({
-                "record_no": df["record_no"], "Segment_ID": df["Segment_ID"],
-                "buffer_area": [SL.buffer_area(e, radius, n) for e in edges],
-                "_polygons": [len(p) for p in polygons],
-                "_rings": [[ring.ravel().tolist() for polygon in p for ring in polygon] for p in polygons],
-            })
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = Shapes.of(batch.column("_edges"))
+            ends = np.cumsum(lines.counts)
+            polygons = [buffer_polygons(lines.edges[a:b], radius) for a, b in zip(ends - lines.counts, ends, strict=True)]
+            yield pa.record_batch([
+                *map(batch.column, ("record_no", "Segment_ID")), pa.array(covered_areas(lines, None, radius, n)),
+                pa.array([len(p) for p in polygons], pa.int32()),
+                pa.array([[ring.ravel() for polygon in p for ring in polygon] for p in polygons], pa.list_(pa.list_(pa.float64()))),
+            ], ["record_no", "Segment_ID", "buffer_area", "_polygons", "_rings"])
     return run
 
 
@@ -53,7 +55,7 @@ def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid:
         "record_no", "Segment_ID",
         SP.flat_edges(G.edges(G.reproject(F.col("geometry"), P.NY_LONG_ISLAND_FT, srid))).alias("_edges"),
     )
-    out = lines.mapInPandas(
+    out = lines.mapInArrow(
         _buffer_batches(radius, scanlines),
         "record_no bigint, Segment_ID bigint, buffer_area double, _polygons int, _rings array<array<double>>",
     )
@@ -65,15 +67,15 @@ def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid:
 
 
 def _clip_batches(radius: float, n: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for df in batches:
-            areas = [
-                a if whole else SL.clipped_area(np.asarray(le, dtype=float).reshape(-1, 4),
-                                                np.asarray(re, dtype=float).reshape(-1, 4), radius, n)
-                for whole, a, le, re in zip(df["_whole"], df["_area"], df["_lf"], df["_rf"])
-            ]
-            yield pd.DataFrame({"record_no": df["record_no"], "Segment_ID": df["Segment_ID"],
-                                "parcel_id": df["parcel_id"], "LandUse": df["LandUse"], "clipped_area": areas})
+    """Areas of pairs that the buffer's edge cuts; those of whole parcels are known."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = pc.invert(batch.column("_whole"))
+            areas = batch.column("_area").fill_null(0.0).to_numpy().copy()
+            lines, regions = (Shapes.of(batch.column(c).filter(cut)) for c in ("_lf", "_rf"))
+            areas[cut.to_numpy(zero_copy_only=False)] = covered_areas(lines, regions, radius, n)
+            ids = ["record_no", "Segment_ID", "parcel_id", "LandUse"]
+            yield pa.record_batch([*map(batch.column, ids), pa.array(areas)], [*ids, "clipped_area"])
     return run
 
 
@@ -81,7 +83,7 @@ def clipped_parcel_areas(streets: DataFrame, parcels: DataFrame, radius: float =
                          srid: int = P.WEB_MERCATOR, scanlines: int = CLIP_SCANLINES) -> DataFrame:
     """Each intersecting street-parcel pair with the parcel area inside the street's buffer."""
     pairs = SP.street_parcel_pairs(streets, parcels, radius, "intersects", srid, keep_geometry=True)
-    return pairs.mapInPandas(
+    return pairs.mapInArrow(
         _clip_batches(radius, scanlines),
         "record_no bigint, Segment_ID bigint, parcel_id bigint, LandUse string, clipped_area double")
 

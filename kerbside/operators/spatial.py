@@ -20,8 +20,10 @@ adaptive query execution splits skewed join partitions at run time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,17 +120,15 @@ def flat_edges(edges: Column) -> Column:
 
 def _exact_batches(radius: float, mode: str, columns: list[str]):
     """Settle the open pairs of each Arrow batch with the numpy kernel; keep matching rows."""
-    def run(batches):
-        for df in batches:
-            keep = df["_decided"].to_numpy(dtype=object)
-            open_rows = np.flatnonzero(pd.isna(keep))
-            if len(open_rows):
-                le = [np.asarray(df["_lf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
-                re = [np.asarray(df["_rf"].iat[i], dtype=float).reshape(-1, 4) for i in open_rows]
-                keep[open_rows] = segments.match(le, re, radius, mode)
-            copies = keep.astype(int)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            decided = batch.column("_decided")
+            unsettled = decided.is_null()
+            copies = decided.cast(pa.int32()).fill_null(0).to_numpy().copy()
+            lines, regions = (segments.Shapes.of(batch.column(c).filter(unsettled)) for c in ("_lf", "_rf"))
+            copies[unsettled.to_numpy(zero_copy_only=False)] = segments.match(lines, regions, radius, mode)
             # A pair is emitted once per copy (twice for a containing pair in the union).
-            yield df.loc[np.repeat(df.index.to_numpy(), copies), columns]
+            yield batch.select(columns).take(pa.array(np.repeat(np.arange(len(batch)), copies)))
     return run
 
 
@@ -196,7 +196,7 @@ def street_parcel_pairs(streets: DataFrame, parcels: DataFrame, radius: float =
         ids = ids + ["_whole", "_area", "_lf", "_rf"]
         schema += ", _whole boolean, _area double, _lf array<double>, _rf array<double>"
     staged = staged.filter(F.col("_decided").isNull() | (F.col("_decided").cast("int") > 0))
-    return staged.mapInPandas(_exact_batches(radius, mode, ids), schema)
+    return staged.mapInArrow(_exact_batches(radius, mode, ids), schema)
 
 
 def ring_area_of_flat(flat: Column) -> Column:

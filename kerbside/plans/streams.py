@@ -31,7 +31,7 @@ def volume_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the counts year by year into a stored profile; return the stored table."""
+    """Merge the counts that are new since the last run into a stored profile; return the stored table."""
     path = output_dir(spark, data_dir, "upsert_volume_profile")
-    SV.merge_batches(spark, tables.counts(spark, data_dir), path)
+    SV.merge_counts(spark, tables.counts(spark, data_dir), path)
     return SV.merged_profile(spark, path).select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "vol_sum", "n_counts")

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.functions import scanline
+from kerbside.functions.segments import Shapes
 from kerbside.operators import areas as A
 from kerbside.operators import streets as S
 from kerbside.plans import landuse as PL
@@ -112,3 +114,21 @@ def test_area_shares_sum_to_one(spark, small_dir):
     shares = PL.landuse_area_shares(spark, small_dir)
     sums = shares.groupBy("Segment_ID").agg(F.sum("area_share").alias("s"), F.count(F.lit(1)).alias("n")).collect()
     assert sums and all(r.n == 12 and (r.s is None or abs(r.s - 1) < 1e-9) for r in sums)
+
+
+def test_areas_of_a_batch_equal_those_of_single_pairs(monkeypatch):
+    rng = np.random.default_rng(3)
+    lines = [np.cumsum(rng.normal(0, 80, (n + 1, 2)), axis=0) for n in rng.integers(0, 6, 60)]
+    lines = [np.hstack([x[:-1], x[1:]]) for x in lines]
+    rings = [rng.normal(0, 150, (n, 2)) for n in rng.integers(0, 9, 60)]
+    rings = [np.hstack([x, np.roll(x, -1, axis=0)]) for x in rings]
+    single = [scanline.covered_areas(Shapes.stack([a]), Shapes.stack([b]), 90.0, 64)[0] for a, b in zip(lines, rings, strict=True)]
+    for most in (1, 3_000, 10**9):
+        monkeypatch.setattr(scanline, "MAX_CUTS", most)
+        assert np.allclose(scanline.covered_areas(Shapes.stack(lines), Shapes.stack(rings), 90.0, 64), single)
+    assert not scanline.covered_areas(Shapes.stack([]), Shapes.stack([]), 90.0, 64).size
+    # A part of the whole buffer, and all of it inside a square around everything.
+    whole = scanline.covered_areas(Shapes.stack(lines), None, 90.0, 64)
+    box = np.array([[-1e4, -1e4, -1e4, 1e4], [-1e4, 1e4, 1e4, 1e4], [1e4, 1e4, 1e4, -1e4], [1e4, -1e4, -1e4, -1e4]])
+    assert np.allclose(scanline.covered_areas(Shapes.stack(lines), Shapes.stack([box] * 60), 90.0, 64), whole)
+    assert (single <= whole * 1.02 + 1).all()

@@ -113,7 +113,7 @@ def test_column_predicates_agree_with_the_numpy_kernel(spark, folder):
     lfs = [np.array(r.lf).reshape(-1, 4) for r in rows]
     rfs = [np.array(r.rf).reshape(-1, 4) for r in rows]
     for mode, col in (("intersects", "i"), ("contains", "c"), ("vertex", "v")):
-        assert list(segments.match(lfs, rfs, RADIUS, mode)) == [r[col] for r in rows]
+        assert list(segments.match(segments.Shapes.stack(lfs), segments.Shapes.stack(rfs), RADIUS, mode)) == [r[col] for r in rows]
 
 
 def test_union_pairs_are_contains_plus_intersects(spark, folder):

@@ -23,6 +23,11 @@ def _write_chunks(df, folder, n, order):
         os.rename(f"{out}/{part}", f"{folder}/chunk_{i:03d}.parquet")
 
 
+def _batch_profile(counts):
+    return T.calendar_features(counts).groupBy(*T.PROFILE_KEYS).agg(
+        F.avg("Vol").alias("Vol"), F.count("Vol").alias("n_counts"), F.sum("Vol").alias("vol_sum"))
+
+
 def _profile_rows(df):
     return sorted((r.SegmentID, r.Season, -1 if r.IsWeekend is None else r.IsWeekend, r.HH,
                    None if r.Vol is None else round(r.Vol, 9), r.n_counts) for r in df.collect())
@@ -73,16 +78,21 @@ def test_upsert_is_exact_and_retry_is_a_noop(spark, small_dir, tmp_path):
     counts = tables.counts(spark, small_dir)
     root = str(tmp_path / "upsert")
     years = sorted(r[0] for r in counts.select("Yr").distinct().collect())
-    SV.merge_batches(spark, counts.where(F.col("Yr") <= years[0]), root)
+    early = counts.where((F.col("Yr") <= years[0]) & (F.col("RequestID") % 3 > 0))
+    SV.merge_counts(spark, early, root)
     assert SV.merged_profile(spark, root).agg(F.sum("n_counts")).first()[0] < counts.count()
-    SV.merge_batches(spark, counts, root)
+    # Late rows of a year merged before, alone and then as part of the whole table.
+    SV.merge_counts(spark, counts.where((F.col("Yr") <= years[0]) & (F.col("RequestID") % 3 == 0)), root)
+    assert _profile_rows(SV.merged_profile(spark, root)) == _profile_rows(_batch_profile(counts.where(F.col("Yr") <= years[0])))
+    SV.merge_counts(spark, counts, root)
     files = sorted(str(p) for p in (tmp_path / "upsert").rglob("*.parquet"))
-    SV.merge_batches(spark, counts, root)
-    SV.merge_batches(spark, counts.where(F.col("Yr") == years[-1]), root)
+    SV.merge_counts(spark, counts, root)
+    SV.merge_counts(spark, counts.where(F.col("Yr") == years[-1]), root)
     assert sorted(str(p) for p in (tmp_path / "upsert").rglob("*.parquet")) == files
+    # A merge that failed before its profile was written is not read.
+    os.makedirs(tmp_path / "upsert" / "profile" / "9-failed")
     got = SV.merged_profile(spark, root)
-    batch = T.calendar_features(counts).groupBy(*T.PROFILE_KEYS).agg(
-        F.avg("Vol").alias("Vol"), F.count("Vol").alias("n_counts"), F.sum("Vol").alias("vol_sum"))
+    batch = _batch_profile(counts)
     assert _profile_rows(got) == _profile_rows(batch)
     sums = {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in got.collect()}
     assert sums == {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in batch.collect()}
