@@ -6,7 +6,8 @@ joins to a piece.  Characters without a piece of their own become bytes.
 
 Distinct words are encoded once.  Short ones are merged side by side, one
 step of every word's agenda at a time; long ones keep a heap each.  Every
-new word is checked against the library, whose ids win if they ever differ.
+new word is checked against the library; a text tells how many of its words
+the two encode differently.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ class Vocabulary:
             raise ValueError("a piece spans a line break, so lines can't be encoded on their own")
         self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
         self.known: dict[str, bytes] = {}
-        self.disagreed = 0
+        #: Known words that the library encodes differently.
+        self.disputed: set[str] = set()
 
     def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair joins to, or -1."""
@@ -171,17 +173,20 @@ class Vocabulary:
         end = np.cumsum([len(x) for x in found]) * 4
         return dict(zip(words, map(ids.__getitem__, map(slice, [4 * lead, *(end[:-1] + 4 * lead).tolist()], end.tolist())), strict=True))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, int]]:
+        """The ids of each text, and how many of its words the library encodes differently."""
         split = [self.word.findall((" " + x).replace(" ", SPACE)) if x else [] for x in texts]
         new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
+            self.disputed.clear()
             new = list(set().union(*split))
         own, checked = self.merge(new), self.by_library(new)
         if own != checked:
-            self.disagreed += sum(own[w] != checked[w] for w in new)
-        self.known |= checked
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), "<u4") for x in split]
+            self.disputed.update(w for w in new if own[w] != checked[w])
+        self.known |= own
+        ids = (np.frombuffer(b"".join(map(self.known.__getitem__, x)), "<u4") for x in split)
+        return [(x, sum(w in self.disputed for w in words) if self.disputed else 0) for x, words in zip(ids, split, strict=True)]
 
 
 def vocabulary(model_file: str) -> Vocabulary:
@@ -191,24 +196,25 @@ def vocabulary(model_file: str) -> Vocabulary:
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian 32-bit numbers, begin and end ids included) and ``decoded`` text.
+    """``doc_id``, ``ids`` (little-endian 32-bit numbers, begin and end ids included), ``decoded`` text and ``n_disputed``.
 
     A null text is empty: its ids are the begin and end ids alone, its decoded
-    text is empty.  Other columns of ``docs`` are not read.
+    text is empty.  ``n_disputed`` counts words that the library encodes
+    differently, so it should be 0.  Other columns of ``docs`` are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model_file)
         begin, end = (np.array([k], "<u4").tobytes() for k in (v.library.bos_id(), v.library.eos_id()))
         for batch in slices(batches):
-            ids = v.encode([x or "" for x in batch.column("text").to_pylist()])
+            ids, disputed = zip(*v.encode([x or "" for x in batch.column("text").to_pylist()]), strict=True)
             decoded = [v.library.decode(x.tolist()) if len(x) else "" for x in ids]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([begin + x.tobytes() + end for x in ids], pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array([begin + x.tobytes() + end for x in ids], pa.binary()), pa.array(decoded, pa.string()), pa.array(disputed, pa.int64())], ["doc_id", "ids", "decoded", "n_disputed"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, "doc_id long, ids binary, decoded string")
+    return docs.mapInArrow(run, "doc_id long, ids binary, decoded string, n_disputed long")
 
 
 def digests(encoded: DataFrame) -> DataFrame:
     """The number of ids, and SHA-256 sums in place of ids and text."""
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "n_disputed")

@@ -22,8 +22,11 @@ from functools import cache
 import numpy as np
 import regex
 
-#: Words, and pieces of words, that an encoder remembers; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+#: Memory for the words met last, and as much for pieces of words.  When it is full they become the
+#: older ones, which are kept until it is full again.
+KNOWN_BYTES = 16_000_000
+#: What an entry takes besides its two texts: their headers and its place in the table.
+ENTRY_BYTES = 180
 #: Characters that need no normalizing but lower case, and that all pattern engines class alike.
 PLAIN = "[!-~À-ÖØ-öø-ÿ]"
 #: Stands between the ids of two words; no id is that large.
@@ -51,6 +54,10 @@ def _splits_at_space(spec: dict) -> bool:
     return bool(drops and local and not any(t.get("lstrip") or t.get("rstrip") for t in spec.get("added_tokens", [])))
 
 
+def _held(entries: dict[bytes, bytes]) -> int:
+    return ENTRY_BYTES * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
+
+
 class _Pieces(dict):
     """Ids of pieces by the library's model, asked once for each."""
 
@@ -61,12 +68,18 @@ class _Pieces(dict):
         self.spelling = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in plain})
 
     def reset(self) -> None:
+        self.older = dict(self)
         self.clear()
+        self.held = 0
         self["\n"] = END
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.model.tokenize(piece.translate(self.spelling))
-        ids = self[piece] = struct.pack(f"<{len(found)}I", *[x.id for x in found])
+        ids = self.older.get(piece)
+        if ids is None:
+            found = self.model.tokenize(piece.translate(self.spelling))
+            ids = struct.pack(f"<{len(found)}I", *[x.id for x in found])
+        self[piece] = ids
+        self.held += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
 
@@ -83,7 +96,7 @@ def _plain_words(spec: dict, library: object) -> Callable[[set[bytes]], dict[byt
     pieces = _Pieces(library.model, ByteLevel(add_prefix_space=False, use_regex=False))
 
     def find(words: set[bytes]) -> dict[bytes, bytes]:
-        if len(pieces) > KNOWN_WORDS:
+        if pieces.held > KNOWN_BYTES:
             pieces.reset()
         text = b"\n".join(words).decode()
         some = plain(text)
@@ -110,22 +123,33 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         return plain
 
     known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
+    held = 0
     plain_words = _plain_words(spec, library)
 
+    def learn(words: set[bytes]) -> dict[bytes, bytes]:
+        found = plain_words(words)
+        rest = list(words.difference(found))
+        for k in range(0, len(rest), 1000):
+            some = rest[k : k + 1000]
+            all_ids = library.encode([x.decode() for x in some], is_pretokenized=True, add_special_tokens=False)
+            ids, of = np.array(all_ids.ids, "<u4"), np.array(all_ids.word_ids, np.int64)
+            at = np.searchsorted(of, np.arange(len(some) + 1))
+            found.update((x, ids[a:b].tobytes()) for x, a, b in zip(some, at[:-1], at[1:], strict=True))
+        return found
+
     def by_word(texts: list[str]) -> list[bytes]:
+        nonlocal known, older, held
         split = [x.encode().split() for x in texts]
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = set().union(*split)
-        known.update(plain_words(new))
-        new = list(new.difference(known))
-        for k in range(0, len(new), 1000):
-            some = new[k : k + 1000]
-            found = library.encode([x.decode() for x in some], is_pretokenized=True, add_special_tokens=False)
-            ids, of = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-            at = np.searchsorted(of, np.arange(len(some) + 1))
-            known.update((x, ids[a:b].tobytes()) for x, a, b in zip(some, at[:-1], at[1:], strict=True))
+        used = set().union(*split)
+        missing = used.difference(known)
+        new = {x: older[x] for x in missing.intersection(older)}
+        new |= learn(missing.difference(new))
+        held += _held(new)
+        if held > KNOWN_BYTES:
+            known, older = {x: known[x] for x in used.intersection(known)}, known
+            held = _held(known) + _held(new)
+        known.update(new)
         return [b"".join(map(known.__getitem__, x)) for x in split]
 
     return by_word

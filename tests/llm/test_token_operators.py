@@ -21,8 +21,7 @@ def texts():
 
 def test_pieces_equal_the_library(texts):
     v = piece_tokens.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    assert [x.tolist() for x in v.encode(texts)] == v.library.encode(texts)
-    assert v.disagreed == 0
+    assert [(x.tolist(), n) for x, n in v.encode(texts)] == [(x, 0) for x in v.library.encode(texts)]
 
 
 def test_word_tokens_equal_the_library(texts):
@@ -57,3 +56,15 @@ def test_empty_tables(spark, tmp_path):
     path = os.environ["TOKENIZER_DIR"]
     assert token_files.stored_tokens(none, f"{path}/word_bpe_49k.json", 1, str(tmp_path / "none")).count() == 0
     assert piece_tokens.encode_and_decode(none, f"{path}/piece_bpe_32k.model").count() == 0
+
+
+def test_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, odd_dir):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [x or "" for x in pq.read_table(f"{odd_dir}/documents.parquet")["text"].to_pylist()]
+    whole = word_tokens.encoder(path)(texts)
+    for most in (1, 50_000):
+        monkeypatch.setattr(word_tokens, "KNOWN_BYTES", most)
+        ids_of = word_tokens.encoder(path)
+        assert [x for k in range(0, len(texts), 7) for x in ids_of(texts[k : k + 7])] == whole
