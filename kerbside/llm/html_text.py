@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+>|[^>]*+>)|<[!?][^>]*+>""", re.S)
+_TAG = re.compile(r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'){0,500}+>|[^>]*+>)|<[!?][^>]*+>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 
 #: Elements whose content is no text to read.
 _SKIPPED = frozenset("script style noscript template head title iframe object svg math select textarea button canvas audio video datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var label img wbr br input".split())
+#: Elements that hold running text.
+_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td th figcaption".split())
 #: How each element speaks for content (above 0) or boilerplate.
 _ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0, "header": -6.0, "address": -3.0}
 _BOILERPLATE = re.compile(
@@ -37,6 +39,10 @@ _CONTENT = re.compile(r"\b(article|content|story|post|entry|main|body|text)\b")
 #: What stands beside the main text, even where it is long or made of articles.
 _BESIDE = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo\w*|comments?|respond|replies|disqus|discussion|related|recommend\w*|trending|popular|outbrain|taboola|teasers?|"
                      r"cookies?|consent|gdpr|legal|disclaimer|newsletter|popup|modal)\b")
+#: Of these names, those that still speak against a part of an article.  Its sections also have names
+#: like "discussion", "related-work" or "search", and its own header holds the title.
+_APART = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo\w*|comments?|respond|replies|disqus|cookies?|consent|gdpr|notices?|newsletter|subscri\w*|popup|modal|signup|form|"
+                    r"sidebar|widget\w*|nav|navigation|menu\w*|breadcrumbs?|share|sharing|social|pagination|outbrain|taboola|teasers?)\b")
 #: Names like "no-sidebar" tell of the page's layout, not of the element.
 _STATE = re.compile(r"(?<![\w-])(has|no|with|without)[-_][\w-]+")
 #: Elements that never wrap a whole page.
@@ -45,6 +51,8 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 #: The hint of an element that isn't shown.
 HIDDEN = -12.0
+#: What another name of boilerplate takes from an article's hint.
+DOUBT = -3.0
 #: What it costs to part neighbours in the page, and siblings under one parent.
 NEXT_TO, SIBLING = 0.6, 0.4
 
@@ -55,6 +63,7 @@ class Element:
     tag: str
     hint: float
     beside: bool
+    doubt: bool = False
     size: int = 0
     central: int = 0
 
@@ -74,7 +83,7 @@ class Block:
 
 
 def _element(parent: int, tag: str, attributes: str, inside_article: bool) -> Element:
-    hint, beside = _ELEMENTS.get(tag, 0.0), tag in _NO_WRAPPER
+    hint, beside, doubt = _ELEMENTS.get(tag, 0.0), tag in _NO_WRAPPER, False
     if inside_article and tag == "header":
         hint = 0.0
     for name, value in _ATTRIBUTE.findall(attributes):
@@ -82,14 +91,18 @@ def _element(parent: int, tag: str, attributes: str, inside_article: bool) -> El
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and _HIDDEN.search(value):
             # A page that is hidden as a whole is shown by a script.
             hint = min(hint, HIDDEN) if tag not in ("body", "html") else hint
-        elif name in ("class", "id", "role"):
+        elif name in ("class", "role") or name == "id" and tag not in _TEXT:  # a heading's id is made of its words
             value = re.sub(r"[-_]+", " ", _STATE.sub(" ", value))
+            named = _BOILERPLATE.search(value)
+            if named and inside_article and not _APART.search(value):
+                doubt = True
+                continue
             beside |= bool(_BESIDE.search(value))
-            if _BOILERPLATE.search(value) and tag not in ("body", "html", "article", "main"):
+            if named and tag not in ("body", "html", "article", "main"):
                 hint = min(hint, -9.0)
             elif _CONTENT.search(value):
                 hint = max(hint, 2.0)
-    return Element(parent, tag, hint, beside)
+    return Element(parent, tag, hint, beside, doubt)
 
 
 def _give_hints(elements: list[Element], found: list[Block]) -> None:
@@ -123,7 +136,7 @@ def _give_hints(elements: list[Element], found: list[Block]) -> None:
         if e.tag in ("article", "main") and own > 0 and not shut[e.parent]:
             hints.append(own)
         else:
-            hints.append(min(around, own) if own < 0 or around < 0 else max(around, own))
+            hints.append((min(around, own) if own < 0 or around < 0 else max(around, own)) + DOUBT * (e.doubt and around > 0))
     for b in found:
         b.hint = hints[b.inside]
 
@@ -133,7 +146,11 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     elements = [Element(0, "", 0.0, False)]
     stack = [("", 0)]  # tag and number
+    opened: Counter[str] = Counter()  # how many of each tag are on the stack
+    endless: set[str] = set()  # skipped tags that nothing closes from here on
     at, links = 0, 0
+    # Behind the last ">" no tag is whole.  So a stray "<" finds its end, and isn't searched for again and again.
+    whole = page.rfind(">") + 1
     block: Block | None = None
 
     def add(raw: str) -> None:
@@ -150,18 +167,26 @@ def blocks(page: str) -> list[Block]:
         if links:
             block.linked += len(raw.strip())
 
-    while m := _TAG.search(page, at):
+    def close(k: int) -> None:
+        opened.subtract(x for x, _ in stack[k:])
+        del stack[k:]
+
+    while at < whole and (m := _TAG.search(page, at, whole)):
         add(page[at : m.start()])
         at = m.end()
         if not m[2]:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)  # an open comment hides the rest
             continue
         closes, tag = bool(m[1]), m[2].lower()
         if tag in _SKIPPED:
             if not closes and not m[3].endswith("/>"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 # An unclosed head ends where the body begins; anything else unclosed hides the rest, as browsers do.
                 if tag == "head":
-                    body = re.compile(r"<body\b", re.I).search(page, at)
+                    body = None if tag in endless else re.compile(r"<body\b", re.I).search(page, at)
+                    if not end and not body:
+                        endless.add(tag)
                     at = min([x for x in (end and end.end(), body and body.start()) if x] or [at])
                 else:
                     at = end.end() if end else len(page)
@@ -176,26 +201,22 @@ def blocks(page: str) -> list[Block]:
             continue
         block, links = None, 0
         if closes:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         while len(stack) > 1 and (stack[-1][0] == "p" or tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-            stack.pop()
+            close(len(stack) - 1)
         if tag in _VOID:
             continue
-        elements.append(_element(stack[-1][1], tag, m[3], any(x[0] in ("article", "main") for x in stack)))
+        elements.append(_element(stack[-1][1], tag, m[3], opened["article"] + opened["main"] > 0))
         stack.append((tag, len(elements) - 1))
-    add(page[at:])
+        opened[tag] += 1
+    add(page[at:].partition("<!--")[0])
     out = [b for b in out if b.text]
     _give_hints(elements, out)
     return out
 
 
-_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td th figcaption".split())
-
-
 def leaning(block: Block) -> float:
     """The classifier: log odds that a block is content, from its elements, length, links and punctuation."""
     text = block.text

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,28 @@ def test_wrapper_of_the_page_is_no_boilerplate(wrapper):
     assert html_text.main_text(f"{wrapper}<article>{text}</article><div id=comments>{long}</div>{close}") == want
 
 
+def test_article_sections_keep_their_names_and_titles():
+    # Made-up pages whose parts are named like boilerplate.
+    text = "A paragraph of the article that says what it has to say, at some length and in whole sentences."
+    for heading in ('<h2 id="login">Login</h2>', '<h2 id="search-api">Search API</h2>', '<h2 id="related-work">Related work</h2>'):
+        want = f"{text}\n{re.sub('<[^>]*>', '', heading)}\n{text}"
+        assert html_text.main_text(f"<body><article><p>{text}</p>{heading}<p>{text}</p></article><footer>Imprint</footer>") == want
+    assert html_text.main_text(f'<article><p>{text}</p><section id="discussion"><h2>Discussion</h2><p>{text}</p></section></article>') == f"{text}\nDiscussion\n{text}"
+    assert html_text.main_text(f'<header><h1>Site</h1></header><article><header class="entry-header"><h1>The title</h1></header><p>{text}</p></article>') == f"The title\n{text}"
+    assert html_text.main_text(f'<article><p>{text}</p><div id="comments"><p>{text} Me too.</p></div><div class="share">Share this</div></article>') == text
+
+
+@pytest.mark.parametrize("piece", ["if a <b then ", "<a ", '<a ">', "<div>", "</div>", "<div></p>", "<head>", "<!-", "<p class='x>", "<article><b", "<li>x"])
+def test_malformed_pages_take_time_in_proportion(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_text.main_text(piece * (size // len(piece)) + ("" if len(piece) % 2 else ">"))
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(400_000) < 3 * seconds(200_000) + 0.3
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(1)
     for _ in range(200):
