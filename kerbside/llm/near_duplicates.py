@@ -179,6 +179,9 @@ def _by_rare_shingles(texts: DataFrame, ids: DataFrame, percent: int) -> DataFra
     Shingles are ordered from rare to frequent.  Similar sets share one of
     their first few; where the first shared one stands bounds what they can
     have in common, so texts that share only a widespread passage don't pair.
+    Of two similar sets the smaller one has the larger part in common, so it
+    needs fewer of its first: pages of one template, which differ in a little
+    more than the similarity allows, never meet on what the template gives.
     Repeated rows count once; different texts under one id are sets of their own.
     """
     sets = texts.withColumnRenamed("doc_id", "id").join(ids, "id").select("id", "label", "text").mapInArrow(_shingles, "id long, label long, shingles array<long>")
@@ -192,12 +195,13 @@ def _by_rare_shingles(texts: DataFrame, ids: DataFrame, percent: int) -> DataFra
         .where("x.texts > 1").select("id", "label", "n", "at", "x.shingle")
     )
     first = staged(first)
-    x, y = first.alias("x"), first.alias("y")
+    few = first.where(f"at < n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")
+    x, y = few.alias("x"), first.alias("y")
     shared = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     return (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.label") != F.col("y.label"))
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & (F.col("x.label") != F.col("y.label"))
                & ((100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
 
 

@@ -80,6 +80,21 @@ def test_rare_shingles_link_repeated_rows(spark):
     assert [tuple(r) for r in _by_rare_shingles(texts, ids, 75).collect()] == [(1, 2)]
 
 
+def test_rare_shingles_find_all_pairs_but_spare_template_pages(spark):
+    rng = random.Random(8)
+    # Sets of all sizes around the similarity, then many pages of one template with a little too much of their own.
+    near = [" ".join(f"w{k}" if rng.random() < 0.98 else f"own{rng.random()}" for k in range(rng.randrange(5, 60))) for _ in range(150)]
+    pages = [" ".join([*(f"t{k}" for k in range(150)), *(f"page{n}x{k}" for k in range(26))]) for n in range(400)]
+    rows = list(enumerate([*near, *pages]))
+    sets = {k: _set(x) for k, x in rows}
+    alike = {(a, b) for a in range(150) for b in range(a + 1, 150) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert 0.7 < len(sets[150] & sets[151]) / len(sets[150] | sets[151]) < 0.75
+    found = _by_rare_shingles(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(k, k) for k, _ in rows], "id long, label long"), 75)
+    found = {tuple(r) for r in found.collect()}
+    assert len(alike) > 50 and alike <= found
+    assert not [p for p in found if p[0] >= 150]
+
+
 def test_rules_equal_brute_force(docs, none, rows):
     def brute(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
