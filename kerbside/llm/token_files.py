@@ -19,21 +19,21 @@ from kerbside.llm.prefix_codes import Codebook, code_lengths
 from kerbside.llm.ranges import ordered_ranges
 from kerbside.llm.tables import staged
 from kerbside.llm.text_arrays import slices
-from kerbside.llm.word_tokens import encoder
+from kerbside.llm.word_tokens import encoder, id_width
 
 #: A block closes once it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 17
 BLOCKS = "part int, block int, first_id long, doc_ids array<long>, lengths array<long>, packed binary"
 
 
-def encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian 32-bit numbers) of every text, ``end_id`` last.
+def encode(docs: DataFrame, tokenizer: str, end_id: int, width: int = 4) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian numbers of ``width`` bytes) of every text, ``end_id`` last.
 
     A null text is empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        ids_of, end = encoder(tokenizer, width), np.array([end_id], f"<u{width}").tobytes()
         for batch in slices(batches):
             ids = ids_of([x or "" for x in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"])
@@ -42,24 +42,27 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, ids binary")
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for x in batch.column("ids"):
-            n = np.bincount(np.frombuffer(x.as_buffer(), "<u4"))
-            if len(n) > len(total):
-                total, n = n, total
-            total[: len(n)] += n
-    used = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
+def _counts(width: int) -> Callable:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            for x in batch.column("ids"):
+                n = np.bincount(np.frombuffer(x.as_buffer(), f"<u{width}"))
+                if len(n) > len(total):
+                    total, n = n, total
+                total[: len(n)] += n
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    return counts
 
 
-def _pack(lengths: np.ndarray, before: list[int]) -> Callable:
+def _pack(lengths: np.ndarray, before: list[int], width: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book, held, size, part, block, first = Codebook(lengths), [], 0, None, 0, 0
 
         def close() -> pa.RecordBatch:
-            ids = [np.frombuffer(x, "<u4") for _, x in held]
+            ids = [np.frombuffer(x, f"<u{width}") for _, x in held]
             return pa.record_batch([
                 pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([first], pa.int64()),
                 pa.array([[k for k, _ in held]], pa.list_(pa.int64())), pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
@@ -74,24 +77,24 @@ def _pack(lengths: np.ndarray, before: list[int]) -> Callable:
                 if p != part:
                     part, block, first = p, 0, before[p]
                 held.append((k, x))
-                size += len(x) // 4
+                size += len(x) // width
         if held:
             yield close()
 
     return pack
 
 
-def write(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id``, ``ids`` as token files in ascending ``doc_id`` order, to a new folder.
+def write(tokens: DataFrame, path: str, width: int = 4) -> None:
+    """Write ``doc_id``, ``ids`` (numbers of ``width`` bytes) as token files in ascending ``doc_id`` order, to a new folder.
 
     Rows without ``doc_id`` come first; rows that share one follow each other
     in the order of their ids' bytes.
     """
     ranges = ordered_ranges(tokens, "doc_id")
     tokens = ranges.number(tokens, "doc_id", "part")
-    parts = tokens.groupBy("part").agg(F.sum(F.length("ids") / 4).cast("long")).collect()
+    parts = tokens.groupBy("part").agg(F.sum(F.length("ids") / width).cast("long")).collect()
     before = np.concatenate(([0], np.cumsum([dict(parts).get(k, 0) for k in range(ranges.count)]))).tolist()
-    counts = tokens.select("ids").mapInArrow(_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = tokens.select("ids").mapInArrow(_counts(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     total = np.zeros(max((r.id for r in counts), default=0) + 1, np.int64)
     for r in counts:
         total[r.id] = r.n
@@ -103,7 +106,7 @@ def write(tokens: DataFrame, path: str) -> None:
     spark.createDataFrame(book, "id long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
     (
         tokens.repartition("part").sortWithinPartitions("part", F.col("doc_id").asc_nulls_first(), "ids")
-        .mapInArrow(_pack(lengths, before), BLOCKS)
+        .mapInArrow(_pack(lengths, before, width), BLOCKS)
         .write.option("compression", "none").parquet(f"{path}/blocks")
     )
 
@@ -138,5 +141,6 @@ def digests(tokens: DataFrame) -> DataFrame:
 
 def stored_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
     """Encode every text, write token files to ``path`` and read them back."""
-    write(staged(encode(docs, tokenizer, end_id)), path)
+    width = id_width(tokenizer, end_id)
+    write(staged(encode(docs, tokenizer, end_id, width)), path, width)
     return read(docs.sparkSession, path)

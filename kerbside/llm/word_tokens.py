@@ -24,13 +24,11 @@ import regex
 
 #: Memory for the words met last, and as much for pieces of words.  When it is full they become the
 #: older ones, which are kept until it is full again.
-KNOWN_BYTES = 16_000_000
+KNOWN_BYTES = 24_000_000
 #: What an entry takes besides its two texts: their headers and its place in the table.
 ENTRY_BYTES = 180
 #: Characters that need no normalizing but lower case, and that all pattern engines class alike.
 PLAIN = "[!-~À-ÖØ-öø-ÿ]"
-#: Stands between the ids of two words; no id is that large.
-END = b"\xff" * 4
 
 
 @cache
@@ -44,6 +42,11 @@ def _load(path: str) -> tuple[object, dict]:
     return Tokenizer.from_file(path), spec | {"model": {"type": spec["model"].get("type")}}
 
 
+def id_width(path: str, *others: int) -> int:
+    """The bytes that hold any id of a vocabulary, and ``others``: 2 or 4."""
+    return 2 if max(_load(path)[0].get_vocab_size(), *others) < 0xFF00 else 4
+
+
 def _splits_at_space(spec: dict) -> bool:
     """The pre-tokenizer removes white space first, and the normalizer sees no further than a word."""
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec.get("pre_tokenizer") or {}]
@@ -61,8 +64,10 @@ def _held(entries: dict[bytes, bytes]) -> int:
 class _Pieces(dict):
     """Ids of pieces by the library's model, asked once for each."""
 
-    def __init__(self, model: object, byte_level: object) -> None:
-        self.model = model
+    def __init__(self, model: object, byte_level: object, width: int) -> None:
+        self.model, self.form = model, "H" if width == 2 else "I"
+        #: Stands between the ids of two words; no id is that large.
+        self.end = b"\xff" * width
         plain = re.findall(PLAIN, "".join(map(chr, range(256))))
         self.reset()
         self.spelling = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in plain})
@@ -71,19 +76,19 @@ class _Pieces(dict):
         self.older = dict(self)
         self.clear()
         self.held = 0
-        self["\n"] = END
+        self["\n"] = self.end
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
             found = self.model.tokenize(piece.translate(self.spelling))
-            ids = struct.pack(f"<{len(found)}I", *[x.id for x in found])
+            ids = struct.pack(f"<{len(found)}{self.form}", *[x.id for x in found])
         self[piece] = ids
         self.held += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
 
-def _plain_words(spec: dict, library: object) -> Callable[[set[bytes]], dict[bytes, bytes]]:
+def _plain_words(spec: dict, library: object, width: int) -> Callable[[set[bytes]], dict[bytes, bytes]]:
     """A function that finds the ids of those words that consist of plain characters."""
     from tokenizers.pre_tokenizers import ByteLevel
 
@@ -93,7 +98,7 @@ def _plain_words(spec: dict, library: object) -> Callable[[set[bytes]], dict[byt
         return lambda words: {}
     added = [t["content"] for t in spec["added_tokens"]]
     plain, cut = re.compile(f"^{PLAIN}+$", re.MULTILINE).findall, regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
-    pieces = _Pieces(library.model, ByteLevel(add_prefix_space=False, use_regex=False))
+    pieces = _Pieces(library.model, ByteLevel(add_prefix_space=False, use_regex=False), width)
 
     def find(words: set[bytes]) -> dict[bytes, bytes]:
         if pieces.held > KNOWN_BYTES:
@@ -104,20 +109,21 @@ def _plain_words(spec: dict, library: object) -> Callable[[set[bytes]], dict[byt
             some = [x for x in some if not any(t in x for t in added)]
         text = "\n".join(some)
         ids = b"".join(map(pieces.__getitem__, cut(text.lower())))
-        return dict(zip(text.encode().split(b"\n"), ids.split(END), strict=True))
+        return dict(zip(text.encode().split(b"\n"), ids.split(pieces.end), strict=True))
 
     return find
 
 
-def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit numbers, without special tokens added.
+def encoder(path: str, width: int = 4) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids as little-endian numbers of ``width`` bytes, without special tokens added.
 
     What it remembers goes with it, so that idle Python workers hold no memory.
     """
     library, spec = _load(path)
+    kind = f"<u{width}"
 
     def plain(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, kind).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
     if not _splits_at_space(spec):
         return plain
@@ -125,7 +131,7 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     known: dict[bytes, bytes] = {}
     older: dict[bytes, bytes] = {}
     held = 0
-    plain_words = _plain_words(spec, library)
+    plain_words = _plain_words(spec, library, width)
 
     def learn(words: set[bytes]) -> dict[bytes, bytes]:
         found = plain_words(words)
@@ -133,7 +139,7 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         for k in range(0, len(rest), 1000):
             some = rest[k : k + 1000]
             all_ids = library.encode([x.decode() for x in some], is_pretokenized=True, add_special_tokens=False)
-            ids, of = np.array(all_ids.ids, "<u4"), np.array(all_ids.word_ids, np.int64)
+            ids, of = np.array(all_ids.ids, kind), np.array(all_ids.word_ids, np.int64)
             at = np.searchsorted(of, np.arange(len(some) + 1))
             found.update((x, ids[a:b].tobytes()) for x, a, b in zip(some, at[:-1], at[1:], strict=True))
         return found
