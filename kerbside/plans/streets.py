@@ -10,8 +10,11 @@ from pyspark.errors import AnalysisException
 
 from kerbside.functions import geometry as G
 from kerbside.functions import projection as P
+from kerbside.functions.text import to_long
 from kerbside.operators import streets as S
+from kerbside.operators.releases import CODES, NUMBERS, release_changes
 from kerbside.sources import tables
+from kerbside.sources.shapefile_sets import street_records
 
 # Equivalent SQL (DuckDB dialect, tables as views) for jobs whose result SQL states plainly.
 CLEAN_STREETS_SQL = """
@@ -217,3 +220,9 @@ def table_row_counts(spark: SparkSession, data_dir: str, names: list[str] | None
     if not counts:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return reduce(DataFrame.unionByName, counts)
+
+
+def street_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivered shapefile release changes for each segment, so that only those are rebuilt."""
+    release = street_records(tables.read_table(spark, data_dir, "street_shapefiles"), ["Segment_ID", *NUMBERS, *CODES])
+    return release_changes(release.withColumn("Segment_ID", to_long(F.col("Segment_ID"))), tables.streets(spark, data_dir))

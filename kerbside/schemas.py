@@ -118,6 +118,15 @@ COUNT_CSV_LINES = _fields(
     ("line", T.StringType()),
 )
 
+#: Whole files of delivered shapefile sets.
+STREET_SHAPEFILES = _fields(
+    ("set_id", T.LongType()),
+    ("name", T.StringType()),
+    ("shp", T.BinaryType()),
+    ("shx", T.BinaryType()),
+    ("dbf", T.BinaryType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "street_segments": STREET_SEGMENTS,
     "parcels": PARCELS,
@@ -127,4 +136,5 @@ TABLES: dict[str, T.StructType] = {
     "landuse_codes": LANDUSE_CODE_TABLE,
     "feature_lines": FEATURE_LINES,
     "count_csv_lines": COUNT_CSV_LINES,
+    "street_shapefiles": STREET_SHAPEFILES,
 }
