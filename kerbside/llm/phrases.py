@@ -3,8 +3,8 @@
 Texts are cut into pieces at punctuation and line breaks.  Every word begins a
 suffix of its piece, and a phrase occurs as often as suffixes begin with it.
 
-1. Single words and leading pairs are counted over all texts.  Those that
-   occur often enough set bits in a filter of fixed size.
+1. Hashes of leading words are counted over all texts.  Those that occur often
+   enough set bits in a filter of fixed size.
 2. Each slice of text sorts pointers to its suffixes by a three-way quicksort,
    first by language, then word by word.  Equal partitions are phrases and
    their sizes counts.  Before each further word, suffixes go whose leading
@@ -86,13 +86,14 @@ class Suffixes:
         for _ in range(LONGEST - 1):
             self.length[:-1] = np.where(joined, np.minimum(self.length[1:] + 1, LONGEST), 1)
         seed = np.array([zlib.crc32(x.encode()) for x in self.langs.to_pylist()] or [0], np.uint64)
-        self.first = mix(seed[self.lang.astype(np.int64)] * _STEP + self.hash)
-        #: Of the first two words, where there are two.
-        self.pair = mix(self.first * _STEP + np.append(self.hash[1:], self.hash[:1]))
+        #: A hash of language and first word, of the first two words, and so on; it only counts where a suffix is that long.
+        self.lead = [mix(seed[self.lang.astype(np.int64)] * _STEP + self.hash)]
+        for k in range(1, LONGEST):
+            self.lead.append(mix(self.lead[-1] * _STEP + np.roll(self.hash, -k)))
 
     def leads(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all single words and pairs, and how often each occurs."""
-        return np.unique(np.concatenate((self.first, self.pair[self.length > 1])), return_counts=True)
+        """Hashes of all phrases, and how often each occurs."""
+        return np.unique(np.concatenate([x[self.length > k] for k, x in enumerate(self.lead)]), return_counts=True)
 
     def spelled(self, at: np.ndarray, n: int) -> pa.Array:
         """The first ``n`` words of each suffix in ``at``, A-Z lowered, a space between them."""
@@ -108,12 +109,10 @@ class Suffixes:
 
         ``may`` tells of hashes whether their words may be frequent.
         """
-        often = may(self.pair) & (self.length > 1)
-        asked = [None, may(self.first), often, often & np.append(often[1:], False) & (self.length > 2)]
         order, begins = partition(self.lang, np.zeros(min(1, len(self.lang)), np.int64))
         for n in range(LONGEST + 1):
             if n:
-                kept = asked[n][order]
+                kept = may(self.lead[n - 1][order]) & (self.length[order] >= n)
                 run = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))[kept]
                 order = order[kept]
                 inner, begins = partition(self.hash[order + n - 1], np.flatnonzero(np.diff(run, prepend=-1)))
