@@ -71,11 +71,21 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self, lower: bool = True) -> np.ndarray:
-        """A 64-bit hash of each word; ``lower`` folds A-Z first."""
+        """A 64-bit hash of each word; ``lower`` folds A-Z first.
+
+        Worked out for about ``SLICE_BYTES`` at a time, as each byte takes some 40 more meanwhile.
+        """
         code = _BYTE_CODE[LOWER] if lower else _BYTE_CODE
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(code[self.data] * _power(_BASE, len(self.data)), out=total[1:])
-        return mix((total[self.end] - total[self.start]) * _power(_INVERSE, len(self.data) + 1)[self.start])
+        out, a = np.empty(len(self.start), np.uint64), 0
+        while a < len(out):
+            first = self.start[a]
+            b = max(a + 1, int(np.searchsorted(self.end, first + SLICE_BYTES, "right")))
+            start, end, data = self.start[a:b] - first, self.end[a:b] - first, self.data[first : self.end[b - 1]]
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(code[data] * _power(_BASE, len(data)), out=total[1:])
+            out[a:b] = mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start])
+            a = b
+        return out
 
 
 def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
