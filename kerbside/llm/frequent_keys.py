@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from kerbside.llm.text_arrays import slices
 
-RANGES = 64
+#: Counters of a range take 16 MB; a task counts several ranges, one after the other.
+RANGES, TASKS = 256, 64
 #: The filter has two to the power of this many bits: 16 MB.
 FILTER_BITS = 27
 _HIGH = (1 << 16) // RANGES
@@ -64,7 +65,7 @@ def frequent(docs: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray,
             yield bits()
 
     sent = docs.mapInArrow(send, "range int, high binary, low binary, n binary")
-    found = sent.repartition(RANGES, "range").sortWithinPartitions("range").mapInArrow(count, "range int, bits binary")
+    found = sent.repartition(TASKS, "range").sortWithinPartitions("range").mapInArrow(count, "range int, bits binary")
     held = np.zeros((RANGES, (1 << FILTER_BITS) // 8 // RANGES), np.uint8)
     for r in found.toArrow().to_pylist():
         held[r["range"]] = np.frombuffer(r["bits"], np.uint8)
