@@ -15,8 +15,8 @@ from kerbside.streaming import volume as SV
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests table as a stream (checkpointed, exactly-once sink) and return the sink."""
     base = output_dir(spark, data_dir, "score_stream")
-    query = SS.score_stream(spark, data_dir, saved_model(spark, data_dir), f"{base}/scored",
-                            f"{base}/checkpoint", glob="requests.parquet")
+    query = SS.score_stream(spark, tables.stream_path(data_dir, "requests"), saved_model(spark, data_dir), f"{base}/scored",
+                            f"{base}/checkpoint", glob="*")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/scored").select("request_id", "submitted_at", "level")
 
@@ -24,8 +24,8 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume profile current from a stream of counts; return the stored profile."""
     base = output_dir(spark, data_dir, "volume_profile_stream")
-    query = SV.profile_stream(spark, data_dir, f"{base}/profile", f"{base}/checkpoint",
-                              glob="traffic_counts.parquet")
+    query = SV.profile_stream(spark, tables.stream_path(data_dir, "traffic_counts"), f"{base}/profile", f"{base}/checkpoint",
+                              glob="*")
     query.awaitTermination()
     return SV.streamed_profile(spark, f"{base}/profile").select("SegmentID", "Season", "IsWeekend", "HH", "Vol", "n_counts")
 

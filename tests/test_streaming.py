@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import traffic as T
 from kerbside.plans import model as PM
 from kerbside.plans import scoring as SC
+from kerbside.plans import streams
 from kerbside.sources import tables
 from kerbside.streaming import scoring as SS
 from kerbside.streaming import volume as SV
@@ -96,3 +97,11 @@ def test_upsert_is_exact_and_retry_is_a_noop(spark, small_dir, tmp_path):
     assert _profile_rows(got) == _profile_rows(batch)
     sums = {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in got.collect()}
     assert sums == {(r.SegmentID, r.Season, r.IsWeekend, r.HH): r.vol_sum for r in batch.collect()}
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, small_dir, tmp_path):
+    for name in ("requests", "traffic_counts", "street_segments", "parcels"):
+        tables.read_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = {r.request_id: r.level for r in SC.score_ready_requests(spark, str(tmp_path)).collect()}
+    assert {r.request_id: r.level for r in streams.score_stream(spark, str(tmp_path)).collect()} == want
+    assert _profile_rows(streams.volume_profile_stream(spark, str(tmp_path))) == _profile_rows(streams.volume_profile_stream(spark, small_dir))
