@@ -4,9 +4,9 @@ The word that precedes a token is its context.  Each context is a restaurant
 whose customers are the words that follow it: customers of one word sit at one
 or more tables, and each table sends a customer to the parent, which all
 contexts share.  So a word's chance after a context mixes what was seen there
-with how many different contexts the word follows.  Pairs that occur fewer
-than ``LEAST`` times say little about their context: their customers go to the
-parent one by one.
+with how many different contexts the word follows.  Every pair is seated, once
+seen ones included: these always have one table, so only their number matters
+until chances are told.
 
 Seating is sampled by Gibbs: a word's customers in a restaurant leave together
 and are seated anew, given all others.  Chances depend on the number of their
@@ -21,7 +21,7 @@ that hold them, and answers are summed by row.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,11 +31,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.frequent_keys import frequent
 from kerbside.llm.tables import staged
 from kerbside.llm.text_arrays import mix, slices, words
 
-LEAST = 4
 #: Discount and strength of the context restaurants, and of their parent.
 DISCOUNT, STRENGTH = 0.7, 2.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 10.0
@@ -66,7 +64,6 @@ class Tokens:
         #: Texts begin after an end.
         self.before = np.append(_END, self.word[:-1])
         self.pair = _pair_key(self.before, self.word)
-        self.learn = np.asarray(batch.column("learn"))[self.row]
 
 
 def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,29 +72,18 @@ def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]) != 0)
 
 
-def _seen(docs: DataFrame) -> tuple[DataFrame, Callable[[np.ndarray], np.ndarray]]:
-    """How often each word (``before`` is 0) and each frequent pair occurs in the texts to learn from.
-
-    Also a function that tells of pairs whether they may be among these.
-    """
-    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        t = Tokens(batch)
-        return np.unique(t.pair[t.learn], return_counts=True)
-
-    may = frequent(docs, pairs, LEAST, SLICE_BYTES)
-
+def _seen(docs: DataFrame) -> DataFrame:
+    """How often each word (``before`` is null) and each pair occurs in the texts to learn from."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE_BYTES):
             t = Tokens(batch)
-            word, n = np.unique(t.word[t.learn], return_counts=True)
-            yield pa.record_batch([pa.array(np.zeros(len(word), np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["before", "word", "n"])
-            at = np.flatnonzero(t.learn & may(t.pair))
-            order, begins = _grouped(t.pair[at])
-            one = at[order[begins]]
-            yield pa.record_batch([pa.array(t.before[one].view(np.int64)), pa.array(t.word[one].view(np.int64)), pa.array(np.diff(begins, append=len(at)))], ["before", "word", "n"])
+            word, n = np.unique(t.word, return_counts=True)
+            yield pa.record_batch([pa.nulls(len(word), pa.int64()), pa.array(word.view(np.int64)), pa.array(n)], ["before", "word", "n"])
+            order, begins = _grouped(t.pair)
+            one = order[begins]
+            yield pa.record_batch([pa.array(t.before[one].view(np.int64)), pa.array(t.word[one].view(np.int64)), pa.array(np.diff(begins, append=len(order)))], ["before", "word", "n"])
 
-    counts = docs.where("learn").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    return staged(counts.where((F.col("n") >= LEAST) | (F.col("before") == 0))), may
+    return staged(docs.where("learn").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")))
 
 
 @cache
@@ -153,13 +139,15 @@ class Model:
     unknown_gain: float
     unknown_plain: float
     tokens: int
-    may: Callable[[np.ndarray], np.ndarray]
 
 
 def learn(docs: DataFrame) -> Model:
     """The model of the texts where ``learn`` holds."""
-    seen, may = _seen(docs)
-    words, pairs = seen.where("before = 0").select("word", F.col("n").alias("count")), seen.where("before <> 0").withColumn("tables", F.lit(1.0))
+    seen = _seen(docs)
+    words, every = seen.where("before is null").select("word", F.col("n").alias("count")), seen.where("before is not null").withColumn("tables", F.lit(1.0))
+    # A pair seen once has one table whatever the others do.
+    pairs, once = every.where("n > 1"), every.where("n = 1")
+    single = staged(once.groupBy("before").agg(F.sum("tables").alias("open")))
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     root_tables, room = float(kinds), ROOT_STRENGTH
 
@@ -178,9 +166,10 @@ def learn(docs: DataFrame) -> Model:
         return (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (kinds + 1)
 
     def contexts(pairs: DataFrame) -> DataFrame:
-        """``passed``: the weight of asking the parent, to which the customers of rare pairs went as well."""
-        held = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("seated"), F.sum("tables").alias("open")).join(words, "word")
-        passed = STRENGTH + DISCOUNT * F.col("open") + F.col("count") - F.col("seated")
+        """``passed``: the weight of asking the parent."""
+        opened = pairs.groupBy("before").agg(F.sum("tables").alias("open")).unionByName(single)
+        held = opened.groupBy(F.col("before").alias("word")).agg(F.sum("open").alias("open")).join(words, "word")
+        passed = STRENGTH + DISCOUNT * F.col("open")
         return held.select(F.col("word").alias("before"), passed.alias("passed"), (passed / (STRENGTH + F.col("count"))).alias("left"))
 
     for _ in range(ROUNDS):
@@ -199,11 +188,11 @@ def learn(docs: DataFrame) -> Model:
             before, word = (np.asarray(batch.column(c)).view(np.uint64) for c in ("before", "word"))
             yield pa.record_batch([pa.array(_pair_key(before, word).view(np.int64)), batch.column("gain"), pa.nulls(len(batch), pa.float64())], ["key", "gain", "plain"])
 
-    after = pairs.join(top.select("word", "chance"), "word").join(held, "before").select("before", "word", more.alias("gain")).mapInArrow(keyed, "key long, gain double, plain double")
-    return Model(alone.unionByName(after), math.log10(new() / room), -math.log10(total + kinds + 1), total, may)
+    after = pairs.unionByName(once).join(top.select("word", "chance"), "word").join(held, "before").select("before", "word", more.alias("gain")).mapInArrow(keyed, "key long, gain double, plain double")
+    return Model(alone.unionByName(after), math.log10(new() / room), -math.log10(total + kinds + 1), total)
 
 
-def _asked(docs: DataFrame, may: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _asked(docs: DataFrame) -> DataFrame:
     """The distinct words and pairs of each slice of text, with the rows that hold them, once for each time.
 
     The entry for the end of texts, which every text has, also tells the ids
@@ -212,9 +201,8 @@ def _asked(docs: DataFrame, may: Callable[[np.ndarray], np.ndarray]) -> DataFram
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(x.slice(a, MOST_ROWS) for x in slices(batches, size=SLICE_BYTES) for a in range(0, len(x), MOST_ROWS)):
             t, part = Tokens(batch), (TaskContext.get().partitionId() << 32) + k
-            for alone, key, at in ((True, t.word, np.arange(len(t.word))), (False, t.pair, np.flatnonzero(may(t.pair)))):
-                order, begins = _grouped(key[at])
-                at = at[order]
+            for alone, key in ((True, t.word), (False, t.pair)):
+                at, begins = _grouped(key)
                 one = key[at[begins]]
                 rows = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pa.array(t.row[at].astype(np.int16)))
                 ends = np.append(0, np.cumsum((one == _END) & alone)) * len(batch)
@@ -237,7 +225,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learn"))
     model = learn(docs)
-    found = _asked(docs, model.may).join(model.entries, "key", "left")
+    found = _asked(docs).join(model.entries, "key", "left")
     alone = F.col("alone")
     found = found.select(
         "slice", F.posexplode("rows").alias("at", "row"), F.get("ids", F.col("at")).alias("doc_id"), alone.cast("long").alias("token"), (alone & F.col("gain").isNotNull()).cast("long").alias("known"),

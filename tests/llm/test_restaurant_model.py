@@ -63,3 +63,12 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 3, 3), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 60_001, 60_001), (4, 2, 1)]
     assert not restaurant_model.score(docs.limit(0), F.lit(True)).collect()
     assert [r.score for r in restaurant_model.score(docs.where("doc_id = 4"), F.lit(False)).collect()] == [0.0]
+
+
+def test_pairs_seen_once_count(spark):
+    words = [f"w{k}" for k in range(60)]
+    known = [(k, f"{a} {b}") for k, (a, b) in enumerate(zip(words[::2], words[1::2], strict=True))]
+    docs = spark.createDataFrame([*known, (100, "w0 w1"), (101, "w0 w3")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in restaurant_model.score(docs, F.col("doc_id") < 100).collect()}
+    # Each word occurs once, so that only the pair tells the two texts apart.
+    assert got[100] > got[101] + 0.5
