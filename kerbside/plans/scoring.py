@@ -150,6 +150,9 @@ def described(enriched: DataFrame) -> DataFrame:
 
 def _score_located(spark: SparkSession, data_dir: str, located: DataFrame) -> DataFrame:
     """Score requests that have a ``record_no`` (or null) chosen; adds ``predicted_level``."""
+    # Read three times below; the search for streets runs once.
+    ensure_checkpoint_dir(spark)
+    located = located.checkpoint()
     parsed = R.parse_requests(tables.requests(spark, data_dir)).select("request_id", "Season", "HH", "IsWeekend")
     chosen = located.filter(F.col("record_no").isNotNull()).select("record_no")
     ids = S.clean_streets(tables.streets(spark, data_dir)).join(chosen, "record_no", "left_semi").select("Segment_ID")

@@ -28,3 +28,13 @@ def test_training_table_plan_prunes_and_pushes_down(spark, small_dir):
     assert "PushedFilters: [IsNotNull(SegmentID)" in plan
     counts_scan = [line for line in plan.split("\n") if "traffic_counts" in line and "ReadSchema" in line]
     assert counts_scan and all("WktGeom" not in line and "street:" not in line for line in counts_scan)
+
+
+def _logical_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_streets_are_searched_once_for_scoring(spark, small_dir):
+    # The search reads the requests too; what is left of them is the fields to score.
+    for job in (scoring.score_by_segment_id, scoring.score_locations):
+        assert _logical_plan(job(spark, small_dir)).count("Relation [request_id") == 1, job.__name__
