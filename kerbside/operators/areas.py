@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,26 +65,10 @@ def street_buffers(streets: DataFrame, radius: float = SP.DEFAULT_RADIUS, srid:
     return out.select("record_no", "Segment_ID", "buffer_area", buffer.alias("buffer"))
 
 
-def _clip_batches(radius: float, n: int):
-    """Areas of pairs that the buffer's edge cuts; those of whole parcels are known."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cut = pc.invert(batch.column("_whole"))
-            areas = batch.column("_area").fill_null(0.0).to_numpy().copy()
-            lines, regions = (Shapes.of(batch.column(c).filter(cut)) for c in ("_lf", "_rf"))
-            areas[cut.to_numpy(zero_copy_only=False)] = covered_areas(lines, regions, radius, n)
-            ids = ["record_no", "Segment_ID", "parcel_id", "LandUse"]
-            yield pa.record_batch([*map(batch.column, ids), pa.array(areas)], [*ids, "clipped_area"])
-    return run
-
-
 def clipped_parcel_areas(streets: DataFrame, parcels: DataFrame, radius: float = SP.DEFAULT_RADIUS,
                          srid: int = P.WEB_MERCATOR, scanlines: int = CLIP_SCANLINES) -> DataFrame:
     """Each intersecting street-parcel pair with the parcel area inside the street's buffer."""
-    pairs = SP.street_parcel_pairs(streets, parcels, radius, "intersects", srid, keep_geometry=True)
-    return pairs.mapInArrow(
-        _clip_batches(radius, scanlines),
-        "record_no bigint, Segment_ID bigint, parcel_id bigint, LandUse string, clipped_area double")
+    return SP.street_parcel_pairs(streets, parcels, radius, "intersects", srid, area=lambda lines, regions: covered_areas(lines, regions, radius, scanlines))
 
 
 def landuse_area_shares(clipped: DataFrame, key: str = "Segment_ID") -> DataFrame:

@@ -38,3 +38,8 @@ def test_streets_are_searched_once_for_scoring(spark, small_dir):
     # The search reads the requests too; what is left of them is the fields to score.
     for job in (scoring.score_by_segment_id, scoring.score_locations):
         assert _logical_plan(job(spark, small_dir)).count("Relation [request_id") == 1, job.__name__
+
+
+def test_cut_parcels_are_measured_where_they_are_matched(spark, small_dir):
+    for job in (landuse.clipped_parcel_areas, landuse.landuse_area_shares):
+        assert _logical_plan(job(spark, small_dir)).count("MapInArrow") == 1, job.__name__
