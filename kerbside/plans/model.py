@@ -72,14 +72,19 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return f"{model_dir(spark)}/traffic_level-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
 
 
-def train(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, dict]:
-    """Split, fit on the train rows, save to a new folder, reload and evaluate.
+def kept_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of all rows with a level, checkpointed."""
+    return split_rows(spark, data_dir).filter(F.col("level").isNotNull()).checkpoint()
+
+
+def train(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> tuple[PipelineModel, str, dict]:
+    """Split (unless a ``split`` is given), fit on the train rows, save to a new folder, reload and evaluate.
 
     Returns the fitted model, where it is saved, and the evaluation (n_train,
     n_test, accuracy) of the reloaded one.  The evaluation is stored last: a
     model without one is unfinished.
     """
-    split = split_rows(spark, data_dir).filter(F.col("level").isNotNull()).checkpoint()
+    split = kept_split(spark, data_dir) if split is None else split
     train_rows, test_rows = split.filter("split = 'train'"), split.filter("split = 'test'")
     path = f"{model_root(spark, data_dir)}/{uuid.uuid4().hex}"
     model = M.fit_model(train_rows)
@@ -112,7 +117,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every kind of classifier on the train rows, rate it on the test rows, and save the most accurate."""
-    split = split_rows(spark, data_dir).filter(F.col("level").isNotNull()).checkpoint()
+    split = kept_split(spark, data_dir)
     train_rows, test_rows = split.filter("split = 'train'"), split.filter("split = 'test'")
     models = {name: M.fit_model(train_rows, classifier=name) for name in sorted(M.CLASSIFIERS)}
     rated = {name: M.rate(model, test_rows) for name, model in models.items()}
@@ -126,11 +131,8 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every labelled row with the fitted model and with a copy reloaded from
     storage; count rows per (before, after) level pair."""
-    model, path, _ = train(spark, data_dir)
-    reloaded = PipelineModel.load(path)
-    rows = labelled_rows(spark, data_dir).filter(F.col("level").isNotNull())
-    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    before = M.predict(model, rows).select("_row", F.col(M.PREDICTION).alias("level_before"))
-    after = M.predict(reloaded, rows).select("_row", F.col(M.PREDICTION).alias("level_after"))
-    return before.join(after, "_row").groupBy("level_before", "level_after").agg(
-        F.count(F.lit(1)).alias("n"))
+    rows = kept_split(spark, data_dir)
+    model, path, _ = train(spark, data_dir, rows)
+    before = M.predict(model, rows).withColumnRenamed(M.PREDICTION, "level_before")
+    both = M.predict(PipelineModel.load(path), before).withColumnRenamed(M.PREDICTION, "level_after")
+    return both.groupBy("level_before", "level_after").agg(F.count(F.lit(1)).alias("n"))

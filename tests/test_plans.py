@@ -2,7 +2,7 @@
 
 import pytest
 
-from kerbside.plans import features, landuse, scoring, traffic
+from kerbside.plans import features, landuse, model, scoring, traffic
 
 PLANNED = [
     landuse.landuse_pairs_intersects, landuse.landuse_pairs_contains, landuse.landuse_pairs_vertex,
@@ -43,3 +43,11 @@ def test_streets_are_searched_once_for_scoring(spark, small_dir):
 def test_cut_parcels_are_measured_where_they_are_matched(spark, small_dir):
     for job in (landuse.clipped_parcel_areas, landuse.landuse_area_shares):
         assert _logical_plan(job(spark, small_dir)).count("MapInArrow") == 1, job.__name__
+
+
+def test_a_round_trip_builds_its_rows_once(spark, small_dir, monkeypatch):
+    built = []
+    build = model.build_training_table
+    monkeypatch.setattr(model, "build_training_table", lambda *a: built.append(a) or build(*a))
+    assert model.model_roundtrip(spark, small_dir).where("level_before <> level_after").isEmpty()
+    assert len(built) == 1
