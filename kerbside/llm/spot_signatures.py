@@ -54,7 +54,12 @@ def signatures(text: pa.Array) -> list[np.ndarray]:
 @F.arrow_udf(StringType())
 def _fingerprint(text: pa.Array) -> pa.Array:
     batch = pa.record_batch([text], ["text"])
-    return pa.array([base64.b64encode(s.tobytes()).decode() for b in slices(iter([batch])) for s in signatures(b.column("text"))], pa.string())
+    return pa.array([encoded(s.tobytes()) for b in slices(iter([batch])) for s in signatures(b.column("text"))], pa.string())
+
+
+def encoded(chains: bytes) -> str:
+    """A fingerprint from its chain hashes, as they lie in memory."""
+    return base64.b64encode(chains).decode()
 
 
 def fingerprint(text: Column) -> Column:
@@ -65,7 +70,7 @@ def fingerprint(text: Column) -> Column:
     return _fingerprint(text.cast("string"))
 
 
-def _jaccard(a: bytes, b: bytes, least: float) -> float:
+def jaccard(a: bytes, b: bytes, least: float = 0.0) -> float:
     """Shared part of two fingerprints; 0 without looking where their sizes rule ``least`` out."""
     if a == b:
         return 1.0
@@ -88,7 +93,7 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     @F.arrow_udf("double")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
         decoded = ((base64.b64decode(x.as_py() or "") for x in c) for c in (a, b))
-        return pa.array([_jaccard(x, y, least) for x, y in zip(*decoded, strict=True)], pa.float64())
+        return pa.array([jaccard(x, y, least) for x, y in zip(*decoded, strict=True)], pa.float64())
 
     return alike(a, b)
 
