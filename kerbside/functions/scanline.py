@@ -19,8 +19,10 @@ import numpy as np
 
 from kerbside.functions.segments import Shapes, chunks
 
-#: Edges times scanlines that are held at once.
-MAX_CUTS = 1_000_000
+#: Places on scanlines that are held at once; more don't fit in a core's cache.
+MAX_CUTS = 100_000
+#: An even number above that of all ring edges met on the scanlines held at once.
+COVER = 1 << 40
 
 
 def _linear_range(k, c, lo, hi):
@@ -60,50 +62,77 @@ def capsule_intervals(y: np.ndarray, edges: np.ndarray, r: float) -> tuple[np.nd
     return np.where(body, np.minimum(out_lo, lo), out_lo), np.where(body, np.maximum(out_hi, hi), out_hi)
 
 
-def _span(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest y of each shape, of which all have edges."""
+def _span(shapes: Shapes, axis: tuple[int, int] = (1, 3)) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest y (or x) of each shape, of which all have edges."""
     first = np.cumsum(shapes.counts) - shapes.counts
-    y = shapes.edges[:, [1, 3]]
-    return np.minimum.reduceat(y.min(axis=1), first), np.maximum.reduceat(y.max(axis=1), first)
+    a, b = shapes.edges.T[list(axis)]
+    return np.minimum.reduceat(np.minimum(a, b), first), np.maximum.reduceat(np.maximum(a, b), first)
 
 
-def _covered(lines: Shapes, regions: Shapes | None, r: float, n: int) -> np.ndarray:
+def _scanlines(lines: Shapes, regions: Shapes | None, r: float, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shape's ``n`` scanlines begin, and the space between them (0 where there is nothing to cover)."""
     low, high = _span(lines)
     low, high = low - r, high + r
     if regions is not None:
         bottom, top = _span(regions)
         low, high = np.maximum(low, bottom), np.minimum(high, top)
-    step = np.maximum(high - low, 0.0) / n
-    k = np.arange(n)
+    return low, np.maximum(high - low, 0.0) / n
+
+
+def _crossed(regions: Shapes, low: np.ndarray, step: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first scanline that each edge may cross, and how many; most edges of a large lot cross few."""
+    y, of = regions.edges.T[[1, 3]], regions.owner
+    space = np.where(step > 0, step, np.inf)[of]
+    first = np.clip(np.floor((np.minimum(*y) - low[of]) / space - 0.5), 0, n).astype(np.int64)
+    last = np.clip(np.ceil((np.maximum(*y) - low[of]) / space - 0.5), -1, n - 1).astype(np.int64)
+    return first, np.where(step[of] > 0, np.maximum(last - first + 1, 0), 0)
+
+
+def _near(lines: Shapes, regions: Shapes, r: float) -> np.ndarray:
+    """The line edges that may come within ``r`` of their line's region, by the boxes around both."""
+    near = np.ones(len(lines.edges), bool)
+    for axis in ((0, 2), (1, 3)):
+        low, high = _span(regions, axis)
+        a, b = lines.edges.T[list(axis)]
+        near &= (np.minimum(a, b) - r <= high[lines.owner]) & (np.maximum(a, b) + r >= low[lines.owner])
+    return near
 
-    def scan(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
-        """The number and the y of each scanline, a row for each edge."""
-        of = shapes.owner[:, None]
-        return of * n + k, low[of] + (k + 0.5) * step[of]
 
-    row, y = scan(lines)
-    lo, hi = capsule_intervals(y, lines.edges, r)
+def _covered(lines: Shapes, regions: Shapes | None, r: float, n: int, low: np.ndarray, step: np.ndarray,
+             first: np.ndarray | None, crossed: np.ndarray | None) -> np.ndarray:
+    of = lines.owner[:, None]
+    k = np.arange(n)
+    lo, hi = capsule_intervals(low[of] + (k + 0.5) * step[of], lines.edges, r)
     met = hi > lo
-    rows, xs = [row[met], row[met]], [lo[met], hi[met]]
-    covers = [np.ones(met.sum(), np.int64), np.full(met.sum(), -1)]
-    turns = np.zeros(2 * met.sum(), np.int64)
+    row = (of * n + k)[met]
+    rows, xs = [row, row], [lo[met], hi[met]]
+    # A running sum holds how many capsules cover a place, in units of COVER, and how many rings were crossed.
+    turns = [np.full(len(row), COVER), np.full(len(row), -COVER)]
     if regions is not None:
-        row, y = scan(regions)
-        ax, ay, bx, by = regions.edges.T[:, :, None]
-        at = (ay > y) != (by > y)
+        edge = np.repeat(np.arange(len(crossed)), crossed)
+        k = np.arange(len(edge)) - np.repeat(np.cumsum(crossed) - crossed - first, crossed)
+        of = regions.owner[edge]
+        y = low[of] + (k + 0.5) * step[of]
+        ax, ay, bx, by = regions.edges.T
+        at = (ay[edge] > y) != (by[edge] > y)
+        edge, y = edge[at], y[at]
         with np.errstate(divide="ignore", invalid="ignore"):
-            x = ax + (y - ay) * (bx - ax) / (by - ay)
-        rows, xs, covers = [*rows, row[at]], [*xs, x[at]], [*covers, np.zeros(at.sum(), np.int64)]
-        turns = np.append(turns, np.ones(at.sum(), np.int64))
+            slope = (bx - ax) / (by - ay)
+        rows, xs = [*rows, (of * n + k)[at]], [*xs, ax[edge] + (y - ay[edge]) * slope[edge]]
+        turns.append(np.ones(len(edge), np.int64))
     rows, xs = np.concatenate(rows), np.concatenate(xs)
-    order = np.lexsort((xs, rows))
+    if not len(rows):
+        return np.zeros(len(low))
+    # Nothing is covered beyond the ends of the buffers, so x fits between two numbers of scanlines.
+    left, right = (xs[: 2 * len(row)].min(), xs[: 2 * len(row)].max()) if len(row) else (0.0, 0.0)
+    xs = np.clip(xs, left, right)
+    order = np.argsort(rows + (xs - left) / (2 * (right - left) or 1.0), kind="stable")
     rows, xs = rows[order], xs[order]
-    # Both sums return to where they were at the end of each scanline: rings are closed.
-    inside = np.cumsum(np.concatenate(covers)[order]) > 0
-    if regions is not None:
-        inside &= np.cumsum(turns[order]) % 2 == 1
+    # The sum returns to an even number at the end of each scanline: rings are closed.
+    seen = np.cumsum(np.concatenate(turns)[order])
+    inside = (seen & 1 == 1) & (seen >= COVER) if regions is not None else seen >= COVER
     length = np.where(inside[:-1] & (rows[1:] == rows[:-1]), np.diff(xs), 0.0)
-    return np.bincount(rows[:-1] // n, weights=length, minlength=len(lines)) * step
+    return np.bincount(rows[:-1] // n, weights=length, minlength=len(low)) * step
 
 
 def covered_areas(lines: Shapes, regions: Shapes | None, r: float, n: int) -> np.ndarray:
@@ -112,10 +141,28 @@ def covered_areas(lines: Shapes, regions: Shapes | None, r: float, n: int) -> np
     Shapes without edges have none.
     """
     out = np.zeros(len(lines))
-    some = np.flatnonzero((lines.counts > 0) & (True if regions is None else regions.counts > 0))
-    kept = np.isin(np.arange(len(lines)), some)
+    kept = (lines.counts > 0) & (True if regions is None else regions.counts > 0)
+    some = np.flatnonzero(kept)
+    if not len(some):
+        return out
+    # Numbers are small and precise when each line begins at 0.
     lines, regions = lines.where(kept), None if regions is None else regions.where(kept)
-    cuts = n * (lines.counts + (0 if regions is None else regions.counts))
-    for a, b in chunks(cuts, MAX_CUTS):
-        out[some[a:b]] = _covered(lines.between(a, b), None if regions is None else regions.between(a, b), r, n)
+    start = np.tile(lines.edges[np.cumsum(lines.counts) - lines.counts, :2], 2)
+    lines = Shapes(lines.edges - start[lines.owner], lines.counts)
+    if regions is not None:
+        regions = Shapes(regions.edges - start[regions.owner], regions.counts)
+    low, step = _scanlines(lines, regions, r, n)
+    first = crossed = None
+    ends, cuts = np.zeros(len(some) + 1, np.int64), np.zeros(len(some), np.int64)
+    if regions is not None:
+        near = _near(lines, regions, r)
+        lines = Shapes(lines.edges[near], np.bincount(lines.owner[near], minlength=len(some)))
+        first, crossed = _crossed(regions, low, step, n)
+        ends = np.append(0, np.cumsum(regions.counts))
+        cuts = np.add.reduceat(crossed, ends[:-1])
+    for a, b in chunks(n * lines.counts + cuts, MAX_CUTS):
+        part = slice(ends[a], ends[b])
+        out[some[a:b]] = _covered(
+            lines.between(a, b), None if regions is None else regions.between(a, b), r, n, low[a:b], step[a:b],
+            None if first is None else first[part], None if crossed is None else crossed[part])
     return out

@@ -132,3 +132,18 @@ def test_areas_of_a_batch_equal_those_of_single_pairs(monkeypatch):
     box = np.array([[-1e4, -1e4, -1e4, 1e4], [-1e4, 1e4, 1e4, 1e4], [1e4, 1e4, 1e4, -1e4], [1e4, -1e4, -1e4, -1e4]])
     assert np.allclose(scanline.covered_areas(Shapes.stack(lines), Shapes.stack([box] * 60), 90.0, 64), whole)
     assert (single <= whole * 1.02 + 1).all()
+
+
+def test_edges_of_a_large_lot_meet_few_scanlines():
+    turn = np.linspace(0, 2 * np.pi, 2001)
+    ring = 50 * np.column_stack([np.cos(turn), np.sin(turn)])
+    lot, street = (Shapes.stack([x]) for x in (np.hstack([ring[:-1], ring[1:]]), np.array([[-10.0, 0.0, 10.0, 0.0]])))
+    low, step = scanline._scanlines(street, lot, 150.0, 256)
+    assert scanline._crossed(lot, low, step, 256)[1].sum() < 4 * 2000
+    assert scanline.covered_areas(street, lot, 150.0, 256) == pytest.approx([np.pi * 50 ** 2], rel=1e-3)
+
+
+def test_the_circle_test_of_a_pair_runs_once(spark, small_dir):
+    found = PL.landuse_pairs_intersects(spark, small_dir)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert not any("_circle" in x for x in plan if "Join Inner" in x)
