@@ -17,13 +17,13 @@ Usage::
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from kerbside.sources import files
+
 NULL_SHAPE, POINT, POLYLINE, POLYGON = 0, 1, 3, 5
 HEADER_BYTES = 100
 DEFAULT_RECORDS_PER_PARTITION = 20000
@@ -31,7 +31,7 @@ DEFAULT_RECORDS_PER_PARTITION = 20000
 
 def dbf_fields(path: str) -> list[tuple[str, str, int, int]]:
     """(name, type, length, decimals) of each field of a dBase file."""
-    with open(path, "rb") as f:
+    with files.opened(path) as f:
         head = f.read(32)
         header_len = struct.unpack("<H", head[8:10])[0]
         raw = f.read(header_len - 32)
@@ -99,6 +99,12 @@ def decode_shape(content: bytes, srid: int):
     return (kind, srid, parts)
 
 
+def set_paths(path: str) -> list[str]:
+    """The sets in a folder, or the one that ``path`` names, without the endings of their files."""
+    found = files.names(path, ".shp")
+    return [f"{path.rstrip('/')}/{name[:-4]}" for name in found] or [path.removesuffix(".shp")]
+
+
 class ShapefilePartition(InputPartition):
     def __init__(self, base: str, start: int, count: int):
         super().__init__((base, start, count))
@@ -111,13 +117,11 @@ class ShapefileReader(DataSourceReader):
         self.fields = fields
 
     def partitions(self):
-        path = self.options["path"]
         per = int(self.options.get("records_per_partition", DEFAULT_RECORDS_PER_PARTITION))
-        bases = sorted(p[:-4] for p in glob.glob(os.path.join(path, "*.shp"))) if os.path.isdir(path) \
-            else [path[:-4] if path.endswith(".shp") else path]
         out = []
-        for base in bases:
-            n = (os.path.getsize(base + ".shx") - HEADER_BYTES) // 8
+        for base in set_paths(self.options["path"]):
+            held, at = files.store(base + ".shx")
+            n = (held.get_file_info(at).size - HEADER_BYTES) // 8
             out += [ShapefilePartition(base, s, min(per, n - s)) for s in range(0, n, per)]
         return out
 
@@ -127,8 +131,8 @@ class ShapefileReader(DataSourceReader):
         box = [float(v) for v in mask.split(",")] if mask else None
         all_fields = dbf_fields(partition.base + ".dbf")
         wanted = [f for f in all_fields if f[0] in self.fields]
-        with open(partition.base + ".shx", "rb") as shx, open(partition.base + ".shp", "rb") as shp, \
-                open(partition.base + ".dbf", "rb") as dbf:
+        with files.opened(partition.base + ".shx") as shx, files.opened(partition.base + ".shp") as shp, \
+                files.opened(partition.base + ".dbf") as dbf:
             shx.seek(HEADER_BYTES + 8 * partition.start)
             index = struct.unpack(f">{2 * partition.count}i", shx.read(8 * partition.count))
             head = dbf.read(32)
@@ -169,10 +173,7 @@ class ShapefileDataSource(DataSource):
         return "shapefile"
 
     def _fields(self):
-        path = self.options["path"]
-        first = sorted(glob.glob(os.path.join(path, "*.dbf")))[0] if os.path.isdir(path) \
-            else (path[:-4] if path.endswith(".shp") else path) + ".dbf"
-        fields = dbf_fields(first)
+        fields = dbf_fields(set_paths(self.options["path"])[0] + ".dbf")
         chosen = self.options.get("fields")
         if chosen:
             keep = [c.strip() for c in chosen.split(",")]
