@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from kerbside.llm.prefix_codes import Codebook, code_lengths
 from kerbside.llm.ranges import ordered_ranges
 from kerbside.llm.tables import staged
-from kerbside.llm.text_arrays import slices
+from kerbside.llm.text_arrays import binary_parts, slices
 from kerbside.llm.word_tokens import encoder, id_width
 
 #: A block closes once it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 17
+#: So much text is encoded at once: the more it is, the more words in it are met again.
+TEXT_BYTES = 8_000_000
 BLOCKS = "part int, block int, first_id long, doc_ids array<long>, lengths array<long>, packed binary"
 
 
@@ -34,7 +36,7 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int, width: int = 4) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = encoder(tokenizer, width), np.array([end_id], f"<u{width}").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             ids = ids_of([x or "" for x in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"])
 
@@ -46,11 +48,10 @@ def _counts(width: int) -> Callable:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for x in batch.column("ids"):
-                n = np.bincount(np.frombuffer(x.as_buffer(), f"<u{width}"))
-                if len(n) > len(total):
-                    total, n = n, total
-                total[: len(n)] += n
+            n = np.bincount(binary_parts(batch.column("ids"))[0].view(f"<u{width}"))
+            if len(n) > len(total):
+                total, n = n, total
+            total[: len(n)] += n
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Memory for the words met last, and as much for pieces of words.  When it is full they become the
@@ -81,7 +83,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            found = self.model.tokenize(piece.translate(self.spelling))
+            found = self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelling))
             ids = struct.pack(f"<{len(found)}{self.form}", *[x.id for x in found])
         self[piece] = ids
         self.held += ENTRY_BYTES + len(piece) + len(ids)
@@ -146,16 +148,30 @@ def encoder(path: str, width: int = 4) -> Callable[[list[str]], list[bytes]]:
 
     def by_word(texts: list[str]) -> list[bytes]:
         nonlocal known, older, held
-        split = [x.encode().split() for x in texts]
-        used = set().union(*split)
-        missing = used.difference(known)
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        every = split.flatten().dictionary_encode()
+        # No word holds a line end.  Before or after white space at an end of a text lies an empty word, without ids.
+        row = pa.ListArray.from_arrays(pa.array([0, len(every.dictionary)], pa.int32()), every.dictionary)
+        words = pc.binary_join(row, "\n").cast(pa.binary())[0].as_py().split(b"\n") if len(every) else []
+        ids = list(map(known.get, words))
+        missing = {x for x, found in zip(words, ids, strict=True) if found is None}
         new = {x: older[x] for x in missing.intersection(older)}
-        new |= learn(missing.difference(new))
+        new |= learn(missing.difference(new, [b""])) | {b"": b""}
+        ids = [new[x] if found is None else found for x, found in zip(words, ids, strict=True)]
         held += _held(new)
         if held > KNOWN_BYTES:
-            known, older = {x: known[x] for x in used.intersection(known)}, known
-            held = _held(known) + _held(new)
-        known.update(new)
-        return [b"".join(map(known.__getitem__, x)) for x in split]
+            known, older = dict(zip(words, ids, strict=True)), known
+            held = _held(known)
+        else:
+            known.update(new)
+        # Each word's ids are copied from where they stand among those of the distinct words.
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+        of = every.indices.to_numpy()
+        ends = np.append(0, np.cumsum(size[of]))
+        at = np.arange(ends[-1])
+        at += np.repeat((np.cumsum(size) - size)[of] - ends[:-1], size[of])
+        found = np.frombuffer(b"".join(ids), kind)[at].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * width).tolist()
+        return [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     return by_word

@@ -68,3 +68,10 @@ def test_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, odd_dir
         monkeypatch.setattr(word_tokens, "KNOWN_BYTES", most)
         ids_of = word_tokens.encoder(path)
         assert [x for k in range(0, len(texts), 7) for x in ids_of(texts[k : k + 7])] == whole
+
+
+def test_texts_with_nothing_but_white_space_have_no_ids():
+    ids_of = word_tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert ids_of([]) == [] and ids_of([""]) == [b""] and ids_of([" ", "\x0b\n", ""]) == [b"", b"", b""]
+    one = ids_of(["word"])[0]
+    assert one and ids_of([" word", "", "word\x0c", "\tword  word\n"]) == [one, b"", one, one + one]
